@@ -239,3 +239,64 @@ def alert_once(
         & (lag_us <= F.lit(lateness_s * 1_000_000))
     )
     return first_by_arrival(qualifying, columns=columns)
+
+
+def _floor_div(x: Column, step: int) -> Column:
+    return (x - F.pmod(x, F.lit(step))) / F.lit(step)
+
+
+def poll_loop_replay(
+    scored: DataFrame,
+    start: Column,
+    poll_duration_s: float = 0.5,
+    every_s: int = POLL_EVERY_SECONDS,
+    lookback_s: int = LOOKBACK_SECONDS,
+    k: int = TOP_K,
+    index_delay_s: float = 0.0,
+) -> DataFrame:
+    """Replay the alert poller's real loop against the index as it grows.
+
+    Poll ``n`` runs at ``start + n * (poll_duration + every)``: each poll starts
+    ``every_s`` after the previous one finished. A message is in the index
+    from ``arrival + index_delay`` until the id's next message replaces it.
+    Each poll reports the newest ``k`` flagged documents whose event time is
+    at most ``lookback`` before the poll (future-dated ones included).
+
+    A message version can only be seen by the polls between its own arrival
+    and the earlier of its replacement and ``event_time + lookback``, so each
+    version maps to a bounded run of poll numbers; no poll is materialised
+    without a candidate.
+    """
+    period = int(round((poll_duration_s + every_s) * 1_000_000))
+    delay = int(round(index_delay_s * 1_000_000))
+    order = Window.partitionBy(KEY).orderBy("arrival", "partition", "offset")
+    versions = scored.filter(F.col(KEY).isNotNull()).select(
+        KEY, "arrival", "partition", "offset", "is_suspicious_rule", "event_time", "user_id", "amount", "currency", "location"
+    )
+    versions = versions.withColumn("_next", F.lead("arrival").over(order))
+    s0 = F.unix_micros(start)
+    visible_from = F.unix_micros("arrival") + F.lit(delay) - s0
+    replaced_at = F.unix_micros("_next") + F.lit(delay) - s0 - F.lit(1)
+    too_old_at = F.unix_micros("event_time") + F.lit(lookback_s * 1_000_000) - s0
+    until = F.least(F.coalesce(replaced_at, too_old_at), too_old_at)
+    first_poll = _floor_div(visible_from + F.lit(period - 1), period).cast("long")
+    last_poll = _floor_div(until, period).cast("long")
+    seen = versions.filter(F.col("is_suspicious_rule") & F.col("event_time").isNotNull()).select(
+        "*", first_poll.alias("_lo"), last_poll.alias("_hi")
+    ).filter((F.col("_hi") >= F.col("_lo")) & (F.col("_hi") >= 0))
+    polls = seen.select(
+        F.explode(F.sequence(F.greatest(F.col("_lo"), F.lit(0).cast("long")), F.col("_hi"))).alias("poll"), *versions.columns[:-1]
+    )
+    w = Window.partitionBy("poll").orderBy(*newest_first())
+    ranked = polls.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return ranked.select(
+        "poll",
+        F.timestamp_micros(s0 + F.col("poll") * F.lit(period)).alias("polled_at"),
+        F.col("rank").cast("int").alias("rank"),
+        KEY,
+        "event_time",
+        "user_id",
+        "amount",
+        "currency",
+        "location",
+    )

@@ -150,3 +150,17 @@ def alert_once(spark: SparkSession, tables_dir: str, lateness_s: int = 60) -> Da
         "currency",
         "location",
     )
+
+
+def alert_poll_loop_replay(
+    spark: SparkSession,
+    tables_dir: str,
+    poll_duration_s: float = 0.5,
+    every_s: int = POLL_EVERY_SECONDS,
+    lookback_s: int = LOOKBACK_SECONDS,
+    k: int = TOP_K,
+) -> DataFrame:
+    """Replay the poller's drifting loop from the first arrival against the growing index."""
+    scored = scored_messages(spark, tables_dir)
+    start = scored.agg(F.min("arrival")).scalar()
+    return alerts.poll_loop_replay(scored, start, poll_duration_s, every_s, lookback_s, k)

@@ -99,3 +99,13 @@ def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = ingest.decode_transactions(read_table(spark, tables_dir, "tx_messages"))
     rule_table = read_table(spark, tables_dir, "rule_defs")
     return rules.rule_hit_counts(decoded, rule_table)
+
+
+def learned_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message with an id scored by user spending profiles learned from the stored history."""
+    from txsentry.operators import risk
+
+    scored = scored_messages(spark, tables_dir).filter(F.col("transaction_id").isNotNull())
+    scored = scored.select("partition", "offset", "arrival", "transaction_id", "user_id", "amount", "currency",
+                           "location", "merchant_id", "event_time", "is_suspicious_rule")
+    return risk.score(scored, read_table(spark, tables_dir, "tx_history"))

@@ -88,18 +88,15 @@ def minute_flag_counts_stream(spark: SparkSession, tables_dir: str, root: str |
 
     root = root or run_folder(spark, "minute_flag_counts_stream")
     scored = scoring.score_messages(read_transaction_stream(spark, source or table_source(tables_dir)))
-    run_until_idle([state.start_upserts(state.minute_flag_counts(scored), root, "minute_counts")])
+    run_until_idle([state.start_update_stream(state.minute_flag_counts(scored), root, "minute_counts")])
     return state.read_upserts(spark, root, "minute_counts", state.MINUTE_COUNTS, ["minute"])
 
 
 def user_running_totals_stream(spark: SparkSession, tables_dir: str, root: str | None = None, source: dict | None = None) -> DataFrame:
     """Per-user running totals over each id's first valid message; return the final totals."""
-    from txsentry.operators import ingest as scoring
-
     root = root or run_folder(spark, "user_running_totals_stream")
-    decoded = scoring.decode_transactions(read_transaction_stream(spark, source or table_source(tables_dir)))
-    run_until_idle([state.start_upserts(state.user_running_totals(decoded), root, "user_totals")])
-    return state.read_upserts(spark, root, "user_totals", state.USER_TOTALS, ["user_id"])
+    run_until_idle(state.user_running_totals_stream(spark, source or table_source(tables_dir), root))
+    return state.read_user_totals(spark, root)
 
 
 def alert_stream_service(

@@ -4,24 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from txsentry.config import ALERT_LATENESS_SECONDS, AMOUNT_THRESHOLD, LOOKBACK_SECONDS, POLL_EVERY_SECONDS, TOP_K
+from txsentry.functions.ordering import arrival_key
 from txsentry.functions.time import utc_date
 from txsentry.operators import alerts, ingest
 from txsentry.sources.topic import read_transaction_stream
 from txsentry.sources.webhook import WebhookSender, deliver_alerts
 from txsentry.streaming.batches import latest_per_key, read_batches, write_batch
 from txsentry.streaming.state import first_messages
-from txsentry.executors import ship_package_code
-
-ship_package_code()
 
 QUALIFYING = T.StructType(
     [
@@ -102,7 +97,8 @@ def start_alert_service(
     scored = ingest.score_messages(read_transaction_stream(spark, source), threshold)
     w = (
         alert_stream(scored, threshold, lateness_s)
-        .writeStream.foreachBatch(AlertSink(root, sender))
+        .writeStream.outputMode("update")
+        .foreachBatch(AlertSink(root, sender))
         .option("checkpointLocation", os.path.join(root, "checkpoints", "alerts"))
         .queryName("alert_service")
     )
@@ -118,91 +114,61 @@ def read_alerts(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # The poller's report as a stream.
 #
-# Stage one keeps, per transaction id, its latest message (by arrival) in the
-# state store and emits candidate changes: a retraction of the previous
-# version when it was a candidate, and the new version when it is one.
-# Stage two, per micro-batch, recomputes only the ticks those changes touch,
-# from the change log partitioned by event date, and records each touched
-# tick's top ``k``. A tick is reported when it first gets candidates and
-# again whenever a later message changes it; its last report is current.
+# A streaming aggregation keeps, per transaction id, its latest message (by
+# arrival) and the set of event times its candidate versions ever had; copies
+# of one message share an event time, so the set stays tiny. Each micro-batch
+# emits the ids whose latest message changed. The sink writes, per event date
+# those versions touched, the id's current state there (a candidate, or a
+# tombstone), then re-ranks only the ticks those event times fall in, reading
+# only the change-log folders of their dates. A tick is reported when it first
+# gets candidates and again whenever a later message changes it; its last
+# report is current.
 # ---------------------------------------------------------------------------
 
-CHANGE = T.StructType(
+CHANGE_LOG = T.StructType(
     [
         T.StructField("transaction_id", T.StringType()),
         T.StructField("event_time", T.TimestampType()),
         T.StructField("user_id", T.IntegerType()),
         T.StructField("amount", T.DoubleType()),
         T.StructField("put", T.BooleanType()),
+        T.StructField("event_date", T.DateType()),
     ]
 )
 
-LATEST = T.StructType(
-    [
-        T.StructField("arrival_us", T.LongType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("candidate", T.BooleanType()),
-        T.StructField("event_time_us", T.LongType()),
-        T.StructField("user_id", T.IntegerType()),
-        T.StructField("amount", T.DoubleType()),
-    ]
-)
-
-_KEY = ["arrival_us", "partition", "offset"]
-
-
-def _track_latest(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    for chunk in chunks:
-        top = chunk.sort_values(_KEY, kind="mergesort").tail(1)
-        if best is None or tuple(top.iloc[0][_KEY]) > tuple(best.iloc[0][_KEY]):
-            best = top
-    if best is None:
-        return
-    row = best.iloc[0]
-    prev = state.get if state.exists else None
-    if prev is not None and tuple(prev[:3]) >= (int(row["arrival_us"]), int(row["partition"]), int(row["offset"])):
-        return
-    candidate = bool(row["is_suspicious_rule"]) and not pd.isna(row["event_time_us"])
-    out = []
-    if prev is not None and prev[3]:
-        out.append((key[0], pd.Timestamp(prev[4], unit="us", tz="UTC"), prev[5], prev[6], False))
-    if candidate:
-        out.append((key[0], pd.Timestamp(int(row["event_time_us"]), unit="us", tz="UTC"),
-                    None if pd.isna(row["user_id"]) else int(row["user_id"]),
-                    None if pd.isna(row["amount"]) else float(row["amount"]), True))
-    state.update((
-        int(row["arrival_us"]), int(row["partition"]), int(row["offset"]), candidate,
-        None if pd.isna(row["event_time_us"]) else int(row["event_time_us"]),
-        None if pd.isna(row["user_id"]) else int(row["user_id"]),
-        None if pd.isna(row["amount"]) else float(row["amount"]),
-    ))
-    if out:
-        yield pd.DataFrame(out, columns=CHANGE.fieldNames())
-
 
 def candidate_changes(scored: DataFrame) -> DataFrame:
-    """Streaming: per id, retractions and insertions of poll candidates as its latest message changes."""
-    rows = scored.filter(F.col("transaction_id").isNotNull()).select(
+    """Streaming (update mode): ids whose latest message changed, with every candidate event time they had."""
+    candidate = F.col("is_suspicious_rule") & F.col("event_time").isNotNull()
+    stamped = scored.select(
         "transaction_id",
-        F.unix_micros("arrival").alias("arrival_us"),
+        "arrival",
         "partition",
         "offset",
-        "is_suspicious_rule",
-        F.unix_micros("event_time").alias("event_time_us"),
+        "event_time",
         "user_id",
         "amount",
+        candidate.alias("_candidate"),
+        F.current_timestamp().alias("_seen_at"),
     )
-    return rows.groupBy("transaction_id").applyInPandasWithState(
-        _track_latest, CHANGE, LATEST, "append", GroupStateTimeout.NoTimeout
+    agg = stamped.groupBy("transaction_id").agg(
+        F.max_by(
+            F.struct("event_time", "user_id", "amount", "_candidate", "_seen_at"), arrival_key()
+        ).alias("_latest"),
+        F.max("_seen_at").alias("_touched"),
+        F.collect_set(F.when(F.col("_candidate"), F.col("event_time"))).alias("candidate_times"),
+    )
+    changed = agg.filter(F.col("transaction_id").isNotNull() & (F.col("_latest._seen_at") == F.col("_touched")))
+    return changed.select(
+        "transaction_id",
+        F.col("_latest.event_time").alias("event_time"),
+        F.col("_latest.user_id").alias("user_id"),
+        F.col("_latest.amount").alias("amount"),
+        F.col("_latest._candidate").alias("candidate"),
+        "candidate_times",
     )
 
 
-CHANGE_LOG = T.StructType(
-    list(CHANGE.fields) + [T.StructField("event_date", T.DateType()), T.StructField("seq", T.IntegerType())]
-)
-
 REPORT = T.StructType(
     [
         T.StructField("tick", T.TimestampType()),
@@ -216,7 +182,7 @@ REPORT = T.StructType(
 
 
 class WindowReportSink:
-    """foreachBatch: log candidate changes by event date, then re-rank the ticks they touch."""
+    """foreachBatch: record each changed id's state per event date, then re-rank the ticks it touches."""
 
     def __init__(self, root: str, lookback_s: int, every_s: int, k: int):
         self.changes = os.path.join(root, "candidate_changes")
@@ -227,19 +193,28 @@ class WindowReportSink:
         spark = batch.sparkSession
         if batch.isEmpty():
             return
-        changes = (
-            batch.withColumn("event_date", utc_date(F.col("event_time")))
-            .withColumn("seq", F.when(F.col("put"), F.lit(1)).otherwise(F.lit(0)))
-            .persist()
-        )
+        batch = batch.persist()
         try:
-            write_batch(changes, self.changes, batch_id)
-            touched = alerts.explode_ticks(changes.select("event_time"), self.lookback_s, self.every_s)
+            times = batch.select("transaction_id", F.explode("candidate_times").alias("t"))
+            dates = times.select("transaction_id", utc_date(F.col("t")).alias("event_date")).distinct()
+            current = batch.filter("candidate").select(
+                "transaction_id", "event_time", "user_id", "amount", utc_date(F.col("event_time")).alias("_d")
+            )
+            records = dates.join(current, on="transaction_id", how="left").select(
+                "transaction_id",
+                F.when(F.col("_d") == F.col("event_date"), F.col("event_time")).alias("event_time"),
+                F.when(F.col("_d") == F.col("event_date"), F.col("user_id")).alias("user_id"),
+                F.when(F.col("_d") == F.col("event_date"), F.col("amount")).alias("amount"),
+                F.coalesce(F.col("_d") == F.col("event_date"), F.lit(False)).alias("put"),
+                "event_date",
+            )
+            write_batch(records, self.changes, batch_id)
+            touched = alerts.explode_ticks(times.select(F.col("t").alias("event_time")), self.lookback_s, self.every_s)
             touched = touched.select("tick").distinct().persist()
             self._report(spark, touched, batch_id)
             touched.unpersist()
         finally:
-            changes.unpersist()
+            batch.unpersist()
 
     def _report(self, spark: SparkSession, touched: DataFrame, batch_id: int) -> None:
         # The dates whose change-log folders can hold candidates of the touched
@@ -249,11 +224,13 @@ class WindowReportSink:
         span = sorted({d for day in days for d in (day, day - dt.timedelta(days=1))})
         log = read_batches(spark, self.changes, CHANGE_LOG)
         log = log.filter(F.col("event_date").isin(span) & (F.col("batch_id") <= batch_id))
-        current = latest_per_key(log, ["transaction_id", "event_date"], ["batch_id", "seq"]).filter(F.col("put"))
+        current = latest_per_key(log, ["transaction_id", "event_date"], ["batch_id"]).filter(F.col("put"))
         ranked = alerts.rank_poll_ticks(
             current.select("transaction_id", "event_time", "user_id", "amount"), self.lookback_s, self.every_s, self.k
         ).join(touched, on="tick", how="left_semi")
-        marks = touched.select("tick", F.lit(None).cast("int").alias("rank"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in REPORT.fields[2:]])
+        marks = touched.select(
+            "tick", *[F.lit(None).cast(f.dataType).alias(f.name) for f in REPORT.fields[1:]]
+        )
         write_batch(ranked.select(*REPORT.fieldNames()).unionByName(marks), self.reports, batch_id)
 
 
@@ -271,7 +248,8 @@ def start_alert_windows(
     scored = ingest.score_messages(read_transaction_stream(spark, source), threshold)
     w = (
         candidate_changes(scored)
-        .writeStream.foreachBatch(WindowReportSink(root, lookback_s, every_s, k))
+        .writeStream.outputMode("update")
+        .foreachBatch(WindowReportSink(root, lookback_s, every_s, k))
         .option("checkpointLocation", os.path.join(root, "checkpoints", "alert_windows"))
         .queryName("alert_windows")
     )

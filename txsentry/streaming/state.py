@@ -3,28 +3,23 @@
 The first-message step keeps one small state entry per transaction id in
 Spark's state store (checkpointed with the query), so a resend days later
 is still recognised, and the result does not depend on where micro-batches
-are cut or on restarts.
+are cut or on restarts. All of it runs as built-in streaming aggregations,
+inside the JVM.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from txsentry.functions.money import to_cents
+from txsentry.functions.ordering import arrival_key
 from txsentry.functions.time import floor_timestamp
 from txsentry.operators import constraints, ingest
 from txsentry.sources.topic import read_transaction_stream
 from txsentry.streaming.batches import latest_per_key, read_batches, run_until_idle, write_batch
-from txsentry.executors import ship_package_code
-
-ship_package_code()
 
 ORDER = ["arrival", "partition", "offset"]
 
@@ -43,65 +38,61 @@ FIRST_MESSAGE = T.StructType(
     ]
 )
 
-SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
-def _first_unseen(columns: list[str]):
-    """State function: emit a key's earliest row of the batch, once per key ever.
-
-    The key's rows arrive in Arrow-sized chunks and only the earliest row
-    so far is kept, so a key with very many copies needs no more memory
-    than one chunk.
+def first_messages(decoded: DataFrame, schema: T.StructType = FIRST_MESSAGE, key: str = "transaction_id") -> DataFrame:
+    """Streaming (update mode): each id's first message, emitted in the micro-batch that first sees it.
+
+    A streaming aggregation keeps, per id, the earliest message in arrival
+    order in Spark's state store, together with the time of the micro-batch
+    that contributed it. A row is emitted only when that earliest message came
+    in the current micro-batch, so resends and revisions, however late, emit
+    nothing. The aggregation combines copies of an id on the map side before
+    the shuffle, so a heavily resent id costs one row per task.
     """
+    fields = [c for c in schema.fieldNames() if c != key]
+    carried = list(dict.fromkeys(fields + ORDER))
+    stamped = decoded.select(key, *carried, F.current_timestamp().alias("_seen_at"))
+    agg = stamped.groupBy(key).agg(
+        F.min_by(F.struct(*[F.col(c) for c in fields], F.col("_seen_at")), arrival_key()).alias("_first"),
+        F.max("_seen_at").alias("_touched"),
+    )
+    fresh = agg.filter(F.col(key).isNotNull() & (F.col("_first._seen_at") == F.col("_touched")))
+    return fresh.select(*[F.col(f"_first.{c}").alias(c) if c != key else F.col(key) for c in schema.fieldNames()])
 
-    def fn(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in chunks:
-                pass
-            return
-        best = None
-        for chunk in chunks:
-            head = chunk.sort_values(ORDER, kind="mergesort").head(1)
-            if best is None or tuple(head.iloc[0][ORDER]) < tuple(best.iloc[0][ORDER]):
-                best = head
-        if best is None:
-            return
-        state.update((True,))
-        yield best[columns]
 
-    return fn
+class BatchLog:
+    """foreachBatch writer: each micro-batch's rows into its own ``batch_id`` partition."""
 
+    def __init__(self, root: str):
+        self.root = root
 
-def first_messages(decoded: DataFrame, schema: T.StructType = FIRST_MESSAGE, key: str = "transaction_id") -> DataFrame:
-    """Streaming: each id's first message, passed on once; null ids are not passed on.
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            write_batch(batch, self.root, batch_id)
 
-    Within a micro-batch the earliest message in arrival order wins;
-    across batches an id already passed on is dropped, however late.
-    """
-    columns = schema.fieldNames()
-    needed = list(dict.fromkeys(columns + ORDER))
-    rows = decoded.filter(F.col(key).isNotNull()).select(*needed)
-    return rows.groupBy(key).applyInPandasWithState(
-        _first_unseen(columns), schema, SEEN, "append", GroupStateTimeout.NoTimeout
+
+def start_update_stream(df: DataFrame, root: str, name: str, writer=None, trigger: str | None = None):
+    """Start an update-mode query whose micro-batches go to ``writer`` (default: a batch log)."""
+    w = (
+        df.writeStream.outputMode("update")
+        .foreachBatch(writer or BatchLog(os.path.join(root, name)))
+        .option("checkpointLocation", os.path.join(root, "checkpoints", name))
+        .queryName(name)
     )
+    if trigger:
+        w = w.trigger(processingTime=trigger)
+    return w.start()
 
 
 def dedup_transactions(spark: SparkSession, source: dict, root: str) -> list:
-    """Start the deduplicating stream: first message per id into an exactly-once Parquet sink."""
+    """Start the deduplicating stream: each id's first message, logged per micro-batch."""
     decoded = ingest.decode_transactions(read_transaction_stream(spark, source))
-    firsts = first_messages(decoded)
-    q = (
-        firsts.writeStream.format("parquet")
-        .option("path", os.path.join(root, "first_messages"))
-        .option("checkpointLocation", os.path.join(root, "checkpoints", "dedup"))
-        .queryName("dedup")
-        .start()
-    )
-    return [q]
+    return [start_update_stream(first_messages(decoded), root, "first_messages")]
 
 
 def read_dedup(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(FIRST_MESSAGE).parquet(os.path.join(root, "first_messages"))
+    """The deduplicated messages: per id, its latest emitted first message."""
+    log = read_batches(spark, os.path.join(root, "first_messages"), FIRST_MESSAGE)
+    return latest_per_key(log, ["transaction_id"], ["batch_id"]).select(*FIRST_MESSAGE.fieldNames())
 
 
 MINUTE_COUNTS = T.StructType(
@@ -148,28 +139,6 @@ def minute_flag_counts(scored: DataFrame) -> DataFrame:
     )
 
 
-class UpsertLog:
-    """foreachBatch writer of an update-mode aggregation: each batch's changed rows as a version."""
-
-    def __init__(self, root: str):
-        self.root = root
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, self.root, batch_id)
-
-
-def start_upserts(df: DataFrame, root: str, name: str, trigger: str | None = None):
-    w = (
-        df.writeStream.outputMode("update")
-        .foreachBatch(UpsertLog(os.path.join(root, name)))
-        .option("checkpointLocation", os.path.join(root, "checkpoints", name))
-        .queryName(name)
-    )
-    if trigger:
-        w = w.trigger(processingTime=trigger)
-    return w.start()
-
-
 def read_upserts(spark: SparkSession, root: str, name: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     """The table an upsert log describes: per key, the version of the latest batch."""
     versions = read_batches(spark, os.path.join(root, name), schema)
@@ -187,14 +156,7 @@ USER_TOTALS = T.StructType(
 )
 
 
-def user_running_totals(decoded: DataFrame) -> DataFrame:
-    """Streaming per-user totals over each id's first valid message.
-
-    The first-message step holds one entry per id; the aggregation holds one
-    per user. Both live in the checkpointed state store.
-    """
-    valid = constraints.valid_transactions(decoded)
-    firsts = first_messages(valid)
+def _user_totals(firsts: DataFrame) -> DataFrame:
     scored = ingest.flag_suspicious(ingest.with_event_time(firsts))
     return scored.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("transactions"),
@@ -202,3 +164,37 @@ def user_running_totals(decoded: DataFrame) -> DataFrame:
         F.sum(to_cents(F.col("amount"))).cast("decimal(30,2)").alias("total_amount"),
         F.max("event_time").alias("last_event_time"),
     )
+
+
+class UserTotalsSink:
+    """foreachBatch: log the batch's new first messages and the per-user change they make.
+
+    The per-batch rows of ``user_deltas`` are what a live dashboard adds to
+    its running totals. The totals themselves are read from the logged first
+    messages, so they stay exact even if a late message turns out to be an
+    id's first.
+    """
+
+    def __init__(self, root: str):
+        self.firsts = os.path.join(root, "first_valid_messages")
+        self.deltas = os.path.join(root, "user_deltas")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        write_batch(batch, self.firsts, batch_id)
+        write_batch(_user_totals(batch), self.deltas, batch_id)
+
+
+def user_running_totals_stream(spark: SparkSession, source: dict, root: str) -> list:
+    """Start the per-user running totals over each id's first valid message."""
+    decoded = ingest.decode_transactions(read_transaction_stream(spark, source))
+    firsts = first_messages(constraints.valid_transactions(decoded))
+    return [start_update_stream(firsts, root, "user_totals", UserTotalsSink(root))]
+
+
+def read_user_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: transactions, flagged, decimal total and latest event time of the counted messages."""
+    log = read_batches(spark, os.path.join(root, "first_valid_messages"), FIRST_MESSAGE)
+    firsts = latest_per_key(log, ["transaction_id"], ["batch_id"]).select(*FIRST_MESSAGE.fieldNames())
+    return _user_totals(firsts).select(*USER_TOTALS.fieldNames())

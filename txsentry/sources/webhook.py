@@ -72,7 +72,7 @@ def _deliver_partition(sender: WebhookSender | None, sleep=None):
         for pdf in batches:
             rows = []
             for tid, payload in zip(pdf["transaction_id"], pdf["alert_json"]):
-                log.warning("ALERT %s", payload)
+                log.info("ALERT %s", payload)
                 if sender is None:
                     continue
                 delivery = random.getrandbits(62)

@@ -74,10 +74,12 @@ class AlertSink:
         self.sender = sender
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+        # Persist first: every action on a micro-batch would otherwise run the
+        # stateful plan again.
         batch = batch.persist()
         try:
+            if batch.isEmpty():
+                return
             write_batch(batch, os.path.join(self.root, "alerts"), batch_id)
             write_batch(deliver_alerts(batch, self.sender), os.path.join(self.root, "deliveries"), batch_id)
         finally:
@@ -191,10 +193,10 @@ class WindowReportSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch.isEmpty():
-            return
         batch = batch.persist()
         try:
+            if batch.isEmpty():
+                return
             times = batch.select("transaction_id", F.explode("candidate_times").alias("t"))
             dates = times.select("transaction_id", utc_date(F.col("t")).alias("event_date")).distinct()
             current = batch.filter("candidate").select(

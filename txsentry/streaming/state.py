@@ -66,8 +66,7 @@ class BatchLog:
         self.root = root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            write_batch(batch, self.root, batch_id)
+        write_batch(batch, self.root, batch_id)
 
 
 def start_update_stream(df: DataFrame, root: str, name: str, writer=None, trigger: str | None = None):
@@ -180,10 +179,12 @@ class UserTotalsSink:
         self.deltas = os.path.join(root, "user_deltas")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        write_batch(batch, self.firsts, batch_id)
-        write_batch(_user_totals(batch), self.deltas, batch_id)
+        batch = batch.persist()
+        try:
+            write_batch(batch, self.firsts, batch_id)
+            write_batch(_user_totals(batch), self.deltas, batch_id)
+        finally:
+            batch.unpersist()
 
 
 def user_running_totals_stream(spark: SparkSession, source: dict, root: str) -> list:

@@ -48,12 +48,18 @@ def decode_transactions(messages: DataFrame, value: str = "value", arrival: str
     """
     body = "_body"
     passthrough = [c for c in messages.columns if c not in (arrival, value)]
-    return messages.select(
+    # The parsed struct comes out of a one-element explode. Catalyst pushes a
+    # filter through a projection by inlining the projected expression, so a
+    # filter on three decoded fields placed after a plain projection would
+    # parse each body three more times; it cannot push a filter on generated
+    # columns below the generator, so every body is parsed exactly once.
+    parsed = messages.select(
         *passthrough,
         F.col(arrival).alias("arrival"),
         F.col(value).alias("value"),
-        parse_body(F.col(value)).alias(body),
-    ).select(
+        F.explode(F.array(parse_body(F.col(value)))).alias(body),
+    )
+    return parsed.select(
         *passthrough,
         "arrival",
         "value",

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txsentry.functions.time import seconds_between, utc_date
+from txsentry.operators.ranking import exact_percentiles
 
 
 def unique_posts(attempts: DataFrame) -> DataFrame:
@@ -80,11 +81,9 @@ def delivery_latency(attempts: DataFrame) -> DataFrame:
         utc_date(F.col("first_success")).alias("day"),
         seconds_between(F.col("first_success"), payload_event_time(F.col("payload"))).alias("latency_s"),
     )
-    return latency.groupBy("day").agg(
-        F.count(F.lit(1)).alias("alerts"),
-        F.percentile(F.col("latency_s"), [0.5, 0.95]).alias("_ps"),
-        F.max("latency_s").alias("max_s"),
-    ).select("day", "alerts", F.col("_ps")[0].alias("p50_s"), F.col("_ps")[1].alias("p95_s"), "max_s")
+    agg = latency.groupBy("day").agg(F.count(F.lit(1)).alias("alerts"), F.max("latency_s").alias("max_s"))
+    ps = exact_percentiles(latency, ["day"], "latency_s", [0.5, 0.95], ["p50_s", "p95_s"])
+    return agg.join(ps, on="day", how="left").select("day", "alerts", "p50_s", "p95_s", "max_s")
 
 
 def retry_failed_webhooks(attempts: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txsentry.config import AMOUNT_THRESHOLD, MAX_CURRENCY_CHARS, MAX_ID_CHARS, MAX_LOCATION_CHARS
@@ -12,6 +12,7 @@ from txsentry.functions.literals import instant
 from txsentry.functions.money import to_cents
 from txsentry.functions.time import utc_date
 from txsentry.operators.keys import first_written
+from txsentry.operators.ranking import rank_within
 from txsentry.schemas import HISTORY_COLUMNS
 
 
@@ -47,10 +48,9 @@ def by_user(history: DataFrame, user_id: int) -> DataFrame:
 def user_suspicious_in_range(history: DataFrame, user_id: int, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """One user's flagged rows in ``[start, end)``, ranked newest first (ties by id)."""
     rows = only_suspicious(in_time_range(by_user(history, user_id), start, end))
-    # One user's rows in one task: the ranking needs a total order, and the
-    # rows were cut to one user and a time range first.
-    w = Window.partitionBy("user_id").orderBy(F.col("datetime").desc(), F.col("transaction_id").asc())
-    return rows.withColumn("rank", F.row_number().over(w).cast("int"))
+    # A heavy user's rows can be a large share of the table, so the ranking is
+    # a distributed sort rather than a window over one task.
+    return rank_within(rows, [], [F.col("datetime").desc(), F.col("transaction_id").asc()])
 
 
 def count_rows(df: DataFrame, name: str = "rows") -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txsentry.functions.time import floor_timestamp, utc_date
+from txsentry.operators.ranking import exact_percentiles
 
 MONEY_SUM = "decimal(30,2)"
 
@@ -106,19 +107,18 @@ def merchant_daily_activity(history: DataFrame) -> DataFrame:
 def amount_quantiles_by_currency(history: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99)) -> DataFrame:
     """Exact amount distribution per stored currency: count, min, percentiles, max.
 
-    Percentiles interpolate linearly at position ``p * (n - 1)``.
+    Percentiles interpolate linearly at position ``p * (n - 1)``. One currency
+    usually holds most rows, so the percentiles come from ``exact_percentiles``,
+    which does not hold a large group in one task.
     """
-    ps = F.percentile(F.col("amount"), list(quantiles))
     names = [f"p{round(q * 100):d}" for q in quantiles]
     agg = history.groupBy("currency").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("amount").alias("min_amount"),
-        ps.alias("_ps"),
         F.max("amount").alias("max_amount"),
     )
-    return agg.select(
-        "currency", "rows", "min_amount", *[F.col("_ps")[i].alias(n) for i, n in enumerate(names)], "max_amount"
-    )
+    ps = exact_percentiles(history, ["currency"], "amount", quantiles, names)
+    return agg.join(ps, on="currency", how="left").select("currency", "rows", "min_amount", *names, "max_amount")
 
 
 def threshold_sweep(history: DataFrame, thresholds: Sequence[float]) -> DataFrame:
@@ -161,16 +161,10 @@ def with_lag(history: DataFrame) -> DataFrame:
 
 def ingest_performance(history: DataFrame) -> DataFrame:
     """Per storage minute: rows stored and exact lag percentiles (median, 95th) and maximum."""
-    return (
-        with_lag(history)
-        .groupBy("minute")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.percentile(F.col("lag_ms"), [0.5, 0.95]).alias("_ps"),
-            F.max("lag_ms").alias("max_lag_ms"),
-        )
-        .select("minute", "rows", F.col("_ps")[0].alias("p50_lag_ms"), F.col("_ps")[1].alias("p95_lag_ms"), "max_lag_ms")
-    )
+    lags = with_lag(history)
+    agg = lags.groupBy("minute").agg(F.count(F.lit(1)).alias("rows"), F.max("lag_ms").alias("max_lag_ms"))
+    ps = exact_percentiles(lags, ["minute"], "lag_ms", [0.5, 0.95], ["p50_lag_ms", "p95_lag_ms"])
+    return agg.join(ps, on="minute", how="left").select("minute", "rows", "p50_lag_ms", "p95_lag_ms", "max_lag_ms")
 
 
 # Rank accuracy of the approximate percentiles: relative error 1 / APPROX_ACCURACY.

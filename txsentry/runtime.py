@@ -62,6 +62,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return _LOCAL_FALLBACK[app]
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the checkpoint root when the context has no folder yet."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(checkpoint_root(spark), "txsentry", "rdd-checkpoints"))
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job, under the checkpoint root."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")

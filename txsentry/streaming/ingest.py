@@ -29,7 +29,8 @@ from pyspark.sql import types as T
 from txsentry.config import AMOUNT_THRESHOLD, HISTORY_TRIGGER
 from txsentry.functions.literals import instant
 from txsentry.operators import constraints, ingest
-from txsentry.operators.keys import new_transactions
+from txsentry.functions.time import utc_date
+from txsentry.operators.keys import first_transactions
 from txsentry.schemas import HISTORY, HISTORY_COLUMNS, INDEX_DOCUMENT_COLUMNS
 from txsentry.sources.topic import read_transaction_stream
 from txsentry.streaming.batches import latest_per_key, read_batches, run_until_idle, write_batch
@@ -158,6 +159,7 @@ class HistorySink:
     layout: Layout
     threshold: float = AMOUNT_THRESHOLD
     now: dt.datetime | None = None
+    same_date_duplicates: bool = False
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -172,21 +174,41 @@ class HistorySink:
             n_in = scored.count()
             n_bad = _observed_count(quarantined, "n")
             valid = scored.filter(F.size("reasons") == 0).drop("reasons")
-            earlier = read_batches(spark, self.layout.history, HISTORY).filter(F.col("batch_id") != batch_id)
-            known = self.stored.select("transaction_id").unionByName(earlier.select("transaction_id"))
             cols = ["arrival", "partition", "offset", "user_id", "amount", "currency", "timestamp", "location",
                     "merchant_id", "event_time", "is_suspicious_rule"]
-            fresh = new_transactions(valid, known, columns=cols)
+            firsts = first_transactions(valid, columns=cols).persist()
+            fresh = firsts.join(self._already_stored(spark, firsts, batch_id), on="transaction_id", how="left_anti")
             clock = instant(self.now) if self.now else F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
             rows = constraints.to_history_rows(fresh, now=clock)
             written = Observation(f"history_out_{batch_id}")
             write_batch(rows.observe(written, F.count(F.lit(1)).alias("n")), self.layout.history, batch_id)
+            firsts.unpersist()
             n_out = _observed_count(written, "n")
             write_batch(_metrics_row(spark, "history", n_in, n_out, n_bad), self.layout.metrics, batch_id)
             log.info("history batch %s: received %s, appended %s, quarantined %s", batch_id, n_in, n_out, n_bad)
         finally:
             scored.unpersist()
 
+    def _already_stored(self, spark: SparkSession, firsts: DataFrame, batch_id: int) -> DataFrame:
+        """Ids of this batch that the store already holds.
+
+        The store is probed with the batch's ids (a semi join the adaptive
+        planner broadcasts when the batch is measured small), so only the id
+        column of the store is scanned and nothing of it is shuffled. With
+        ``same_date_duplicates`` (resends keep their event time) and a store
+        laid out by ``event_date``, only the batch's dates are read.
+        """
+        ids = firsts.select("transaction_id")
+        earlier = read_batches(spark, self.layout.history, HISTORY).filter(F.col("batch_id") != batch_id)
+        stores = [self.stored, earlier]
+        if self.same_date_duplicates:
+            days = [r[0] for r in firsts.select(utc_date(F.col("event_time"))).distinct().collect()]
+            stores = [
+                s.filter(F.col("event_date").isin(days)) if "event_date" in s.columns else s for s in stores
+            ]
+        known = stores[0].select("transaction_id").unionByName(stores[1].select("transaction_id"))
+        return known.join(ids, on="transaction_id", how="left_semi").distinct()
+
 
 @dataclass
 class IndexSink:

@@ -44,3 +44,14 @@ def test_rank_within_matches_window(spark):
     assert got == want
     whole = {r["id"]: r["rank"] for r in ranking.rank_within(df, [], order).collect()}
     assert sorted(whole.values()) == list(range(1, 2001))
+
+
+def test_next_in_group_both_paths(spark):
+    rng = random.Random(11)
+    rows = [(rng.choice(["hot"] * 8 + ["x", "y"]), i, rng.randint(0, 100)) for i in range(1500)]
+    df = spark.createDataFrame(rows, "g string, o int, v int").repartition(6)
+    a = {r["o"]: r["n"] for r in ranking.next_in_group(df, "g", ["o"], "v", "n").collect()}
+    b = {r["o"]: r["n"] for r in ranking.next_in_group(df, "g", ["o"], "v", "n", single_task_limit=0).collect()}
+    assert a == b
+    last = {g: max(o for gg, o, _ in rows if gg == g) for g in ("hot", "x", "y")}
+    assert all(a[o] is None for o in last.values())

@@ -25,6 +25,7 @@ from txsentry.config import (
 from txsentry.functions.literals import instant
 from txsentry.operators.ingest import JSON_WRITE_OPTIONS
 from txsentry.operators.keys import first_by_arrival, last_by_arrival
+from txsentry.operators.ranking import next_in_group
 
 KEY = "transaction_id"
 
@@ -269,11 +270,10 @@ def poll_loop_replay(
     """
     period = int(round((poll_duration_s + every_s) * 1_000_000))
     delay = int(round(index_delay_s * 1_000_000))
-    order = Window.partitionBy(KEY).orderBy("arrival", "partition", "offset")
     versions = scored.filter(F.col(KEY).isNotNull()).select(
         KEY, "arrival", "partition", "offset", "is_suspicious_rule", "event_time", "user_id", "amount", "currency", "location"
     )
-    versions = versions.withColumn("_next", F.lead("arrival").over(order))
+    versions = next_in_group(versions, KEY, ["arrival", "partition", "offset"], "arrival", "_next")
     s0 = F.unix_micros(start)
     visible_from = F.unix_micros("arrival") + F.lit(delay) - s0
     replaced_at = F.unix_micros("_next") + F.lit(delay) - s0 - F.lit(1)

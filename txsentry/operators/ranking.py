@@ -107,3 +107,32 @@ def _distributed_percentiles(
         at = F.lit(float(q)) * (F.first("_n") - 1)
         aggs.append((lo + (hi - lo) * (at - F.floor(at))).alias(names[i]))
     return picked.groupBy(*groups).agg(*aggs)
+
+
+def next_in_group(
+    df: DataFrame,
+    group: str,
+    order: Sequence[str],
+    value: str,
+    name: str,
+    single_task_limit: int = SINGLE_TASK_LIMIT,
+) -> DataFrame:
+    """Add ``name``: ``value`` of the next row of the same group in ``order`` (null for the last).
+
+    With every group within ``single_task_limit`` rows this is a window
+    ``lead``. Otherwise rows are placed by the distributed sort and each row
+    is joined to the row one position later, which spreads a huge group over
+    every task.
+    """
+    largest = df.groupBy(group).count().agg(F.max("count")).first()[0] or 0
+    if largest <= single_task_limit:
+        w = Window.partitionBy(group).orderBy(*order)
+        return df.withColumn(name, F.lead(value).over(w))
+    positioned = global_positions(df, [F.col(group), *[F.col(c) for c in order]])
+    following = positioned.select(
+        (F.col("_pos") - 1).alias("_pos"), F.col(group).alias("_next_group"), F.col(value).alias("_next_value")
+    )
+    joined = positioned.join(following, on="_pos", how="left")
+    return joined.withColumn(
+        name, F.when(F.col("_next_group") == F.col(group), F.col("_next_value"))
+    ).drop("_pos", "_next_group", "_next_value")

@@ -53,6 +53,30 @@ def user_suspicious_in_range(history: DataFrame, user_id: int, start: dt.datetim
     return rank_within(rows, [], [F.col("datetime").desc(), F.col("transaction_id").asc()])
 
 
+def lookup_history(
+    history: DataFrame,
+    start: dt.datetime | None = None,
+    end: dt.datetime | None = None,
+    user_id: int | None = None,
+    suspicious: bool | None = None,
+) -> DataFrame:
+    """The lookups the history is laid out for, combined: time range, user and stored flag.
+
+    Every given condition applies; plain column predicates reach the Parquet
+    scan, and a date-partitioned store reads only the dates of the range.
+    """
+    out = history
+    if start is not None or end is not None:
+        lo = start or dt.datetime(1, 1, 1, tzinfo=dt.timezone.utc)
+        hi = end or dt.datetime(9999, 12, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
+        out = in_time_range(out, lo, hi)
+    if user_id is not None:
+        out = by_user(out, user_id)
+    if suspicious is not None:
+        out = out.filter(F.col("is_suspicious_rule") == F.lit(bool(suspicious)))
+    return out
+
+
 def count_rows(df: DataFrame, name: str = "rows") -> DataFrame:
     """One row holding the row count."""
     return df.agg(F.count(F.lit(1)).alias(name))

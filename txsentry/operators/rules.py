@@ -71,6 +71,22 @@ def apply_rules(decoded: DataFrame, rule_list: list[Rule]) -> DataFrame:
     return decoded.withColumn("fired", fired_rules(rule_list)).withColumn("flagged", F.size("fired") > 0)
 
 
+def apply_column_rules(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """Evaluate rules given as named boolean columns, in the given order.
+
+    Adds ``fired`` (names of the rules whose column is true; null counts as
+    not firing) and ``flagged``. The amount rule is
+    ``{"amount_over_threshold": col("amount") > 30000}``.
+    """
+    if not rules:
+        fired = F.array().cast("array<string>")
+    else:
+        fired = F.array_compact(
+            F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules.items()])
+        )
+    return df.withColumn("fired", fired).withColumn("flagged", F.size("fired") > 0)
+
+
 def rule_hit_counts(decoded: DataFrame, rule_table: DataFrame) -> DataFrame:
     """Per rule, the messages it fires on and the distinct transaction ids among them.
 

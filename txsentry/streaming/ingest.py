@@ -32,6 +32,7 @@ from txsentry.operators import constraints, ingest
 from txsentry.functions.time import utc_date
 from txsentry.operators.keys import first_transactions
 from txsentry.schemas import HISTORY, HISTORY_COLUMNS, INDEX_DOCUMENT_COLUMNS
+from txsentry.sources.stores import append_new_rows
 from txsentry.sources.topic import read_transaction_stream
 from txsentry.streaming.batches import latest_per_key, read_batches, run_until_idle, write_batch
 
@@ -160,6 +161,7 @@ class HistorySink:
     threshold: float = AMOUNT_THRESHOLD
     now: dt.datetime | None = None
     same_date_duplicates: bool = False
+    store: dict[str, Any] | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -183,6 +185,12 @@ class HistorySink:
             written = Observation(f"history_out_{batch_id}")
             write_batch(rows.observe(written, F.count(F.lit(1)).alias("n")), self.layout.history, batch_id)
             firsts.unpersist()
+            if self.store is not None:
+                # Also append to an external history table (for example over
+                # JDBC); ids it already holds are skipped, so a replayed
+                # batch adds nothing, and a write error fails the batch.
+                appended = read_batches(spark, self.layout.history, HISTORY).filter(F.col("batch_id") == batch_id)
+                append_new_rows(appended.select(*HISTORY_COLUMNS), self.store)
             n_out = _observed_count(written, "n")
             write_batch(_metrics_row(spark, "history", n_in, n_out, n_bad), self.layout.metrics, batch_id)
             log.info("history batch %s: received %s, appended %s, quarantined %s", batch_id, n_in, n_out, n_bad)
@@ -283,6 +291,7 @@ class PipelineConfig:
     threshold: float = AMOUNT_THRESHOLD
     now: dt.datetime | None = None
     console_out: TextIO | None = None
+    history_store: dict[str, Any] | None = None
     sinks: tuple[str, ...] = ("history", "index", "console")
     extra: dict[str, Any] = field(default_factory=dict)
 
@@ -297,7 +306,7 @@ def _start(df: DataFrame, writer, name: str, checkpoint: str, trigger: str | Non
 def start_history(spark: SparkSession, config: PipelineConfig):
     layout = Layout(config.root)
     stored = config.stored_history if config.stored_history is not None else spark.createDataFrame([], HISTORY)
-    sink = HistorySink(stored, layout, config.threshold, config.now)
+    sink = HistorySink(stored, layout, config.threshold, config.now, store=config.history_store)
     messages = read_transaction_stream(spark, config.source)
     return _start(messages, sink, "history", layout.checkpoint("history"), config.history_trigger)
 

@@ -171,22 +171,44 @@ def ingest_performance(history: DataFrame) -> DataFrame:
 APPROX_ACCURACY = 10_000
 
 
+def approx_percentiles(
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    quantiles: Sequence[float],
+    names: Sequence[str],
+    accuracy: int = APPROX_ACCURACY,
+) -> DataFrame:
+    """Per group: approximate percentiles that are always values of the group.
+
+    The sketch (``percentile_approx``, fixed size per group) works in doubles,
+    which cannot hold every BIGINT or DECIMAL(20,2) exactly; each estimate is
+    therefore moved to the group's nearest actual value, in one more pass
+    joined with one row per group.
+    """
+    estimates = df.groupBy(*groups).agg(
+        F.percentile_approx(F.col(value).cast("double"), list(quantiles), accuracy).alias("_ps")
+    )
+    targets = estimates.select(*groups, *[F.col("_ps")[i].alias(f"_e{i}") for i in range(len(quantiles))])
+    joined = df.select(*groups, value).join(targets, on=list(groups))
+    return joined.groupBy(*groups).agg(
+        *[
+            F.min_by(F.col(value), F.abs(F.col(value).cast("double") - F.col(f"_e{i}"))).alias(name)
+            for i, name in enumerate(names)
+        ]
+    )
+
+
 def ingest_performance_approx(history: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Per storage minute: rows, approximate lag median and 95th percentile, exact maximum.
 
     The percentile sketch has a fixed size per group, so a huge minute costs
     no more memory than a small one.
     """
-    return (
-        with_lag(history)
-        .groupBy("minute")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.percentile_approx(F.col("lag_ms"), [0.5, 0.95], accuracy).alias("_ps"),
-            F.max("lag_ms").alias("max_lag_ms"),
-        )
-        .select("minute", "rows", F.col("_ps")[0].alias("p50_lag_ms"), F.col("_ps")[1].alias("p95_lag_ms"), "max_lag_ms")
-    )
+    lags = with_lag(history)
+    agg = lags.groupBy("minute").agg(F.count(F.lit(1)).alias("rows"), F.max("lag_ms").alias("max_lag_ms"))
+    ps = approx_percentiles(lags, ["minute"], "lag_ms", [0.5, 0.95], ["p50_lag_ms", "p95_lag_ms"], accuracy)
+    return agg.join(ps, on="minute", how="left").select("minute", "rows", "p50_lag_ms", "p95_lag_ms", "max_lag_ms")
 
 
 def approx_amount_quantiles(
@@ -194,11 +216,9 @@ def approx_amount_quantiles(
 ) -> DataFrame:
     """Per stored currency: exact count and approximate amount percentiles (values of the group)."""
     names = [f"p{round(q * 100):d}" for q in quantiles]
-    agg = history.groupBy("currency").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.percentile_approx(F.col("amount"), list(quantiles), accuracy).alias("_ps"),
-    )
-    return agg.select("currency", "rows", *[F.col("_ps")[i].alias(n) for i, n in enumerate(names)])
+    counts = history.groupBy("currency").agg(F.count(F.lit(1)).alias("rows"))
+    ps = approx_percentiles(history, ["currency"], "amount", quantiles, names, accuracy)
+    return counts.join(ps, on="currency", how="left").select("currency", "rows", *names)
 
 
 def approx_distinct_users_daily(history: DataFrame, rsd: float = 0.01) -> DataFrame:

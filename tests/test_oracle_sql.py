@@ -32,6 +32,7 @@ CASES = {
     ),
     "threshold_sweep": (report_jobs.threshold_sweep, report_jobs.THRESHOLD_SWEEP_SQL),
     "ingest_performance": (report_jobs.ingest_performance, report_jobs.INGEST_PERFORMANCE_SQL),
+    "velocity_alerts": (report_jobs.velocity_alerts, report_jobs.VELOCITY_ALERTS_SQL),
     "index_history_reconcile": (audit_jobs.index_history_reconcile, audit_jobs.INDEX_HISTORY_RECONCILE_SQL),
     "webhook_delivery_summary": (audit_jobs.webhook_delivery_summary, audit_jobs.WEBHOOK_DELIVERY_SUMMARY_SQL),
     "duplicate_deliveries": (audit_jobs.duplicate_deliveries, audit_jobs.DUPLICATE_DELIVERIES_SQL),

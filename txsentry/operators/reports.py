@@ -240,3 +240,40 @@ def heavy_merchants(history: DataFrame, share: float = 0.01) -> DataFrame:
     counts = flagged.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("flagged"))
     total = flagged.agg(F.count(F.lit(1))).scalar()
     return counts.filter(F.col("flagged") >= F.lit(share) * total)
+
+
+def velocity_alerts(
+    history: DataFrame,
+    length: str = "10 minutes",
+    slide: str = "1 minute",
+    max_payments: int = 5,
+) -> DataFrame:
+    """A user rule beside the amount rule: too many payments by one user in a short time.
+
+    Per user and stored currency, sliding event-time windows of ``length``
+    every ``slide``; windows holding more than ``max_payments`` payments are
+    reported with their count, decimal total and rule-flagged count. Each
+    payment falls in ``length / slide`` windows, a fixed fan-out, and the
+    grouped counts combine on the map side, so a very active user is spread
+    over all tasks.
+    """
+    w = F.window(F.col("datetime"), length, slide)
+    return (
+        history.filter(F.col("datetime").isNotNull())
+        .groupBy("user_id", "currency", w.alias("w"))
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            F.sum("amount").cast(MONEY_SUM).alias("total_amount"),
+            F.count_if(_flagged()).alias("flagged"),
+        )
+        .filter(F.col("payments") > max_payments)
+        .select(
+            "user_id",
+            "currency",
+            F.col("w.start").alias("window_start"),
+            F.col("w.end").alias("window_end"),
+            "payments",
+            "total_amount",
+            "flagged",
+        )
+    )

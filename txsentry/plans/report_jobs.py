@@ -176,3 +176,22 @@ def approx_distinct_users_daily(spark: SparkSession, tables_dir: str) -> DataFra
 def approx_top_merchants(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Merchants holding at least one percent of stored suspicious transactions."""
     return reports.heavy_merchants(_history(spark, tables_dir), share)
+
+
+def velocity_alerts(spark: SparkSession, tables_dir: str, max_payments: int = 5) -> DataFrame:
+    """Users paying more than ``max_payments`` times within 10 minutes (windows every minute), per currency."""
+    return reports.velocity_alerts(_history(spark, tables_dir), max_payments=max_payments)
+
+
+VELOCITY_ALERTS_SQL = """
+WITH w AS (
+  SELECT user_id, currency, amount, is_suspicious_rule,
+         epoch(datetime)::BIGINT // 60 * 60 - k * 60 AS start_s
+  FROM tx_history, range(0, 10) AS r(k)
+  WHERE datetime IS NOT NULL
+)
+SELECT user_id, currency, to_timestamp(start_s) AS window_start, to_timestamp(start_s + 600) AS window_end,
+       CAST(count(*) AS BIGINT) AS payments, CAST(sum(amount) AS DECIMAL(30,2)) AS total_amount,
+       CAST(count(*) FILTER (WHERE is_suspicious_rule) AS BIGINT) AS flagged
+FROM w GROUP BY user_id, currency, start_s HAVING count(*) > 5
+"""

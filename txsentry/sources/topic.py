@@ -13,7 +13,6 @@ Two kinds of source are supported, chosen by ``source["format"]``:
 
 from __future__ import annotations
 
-import os
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession

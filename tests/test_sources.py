@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from txsentry.operators import history as hist
 from txsentry.operators import ingest, rules
-from txsentry.plans import history_jobs, stream_jobs
+from txsentry.plans import alert_jobs, history_jobs, stream_jobs
 from txsentry.sources import stores
 from txsentry.sources.tables import read_table
 from txsentry.sources.webhook import WebhookSender, deliver_alerts
@@ -135,3 +135,22 @@ def test_column_rules(spark):
     assert [r["fired"] for r in out] == [["amount_over_threshold", "usd"], ["usd"], [], ["amount_over_threshold"]]
     assert [r["flagged"] for r in out] == [True, True, False, True]
     assert math.isnan(out[3]["amount"])
+
+
+def test_backfill_appends_once(spark, tables_dir, scratch):
+    store = {"format": "parquet", "path": os.path.join(scratch, "recovered")}
+    first = history_jobs.backfill_history_from_index(spark, tables_dir, store=store).count()
+    assert first > 0
+    again = history_jobs.backfill_history_from_index(spark, tables_dir, store=store).count()
+    assert again == first
+    stored = {r[0] for r in read_table(spark, tables_dir, "tx_history").select("transaction_id").collect()}
+    recovered = {r[0] for r in stores.read_store(spark, store).select("transaction_id").collect()}
+    assert stored.isdisjoint(recovered)
+
+
+def test_poll_service_logs_every_alert(spark, scratch):
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    root = os.path.join(scratch, "poll")
+    alerts = alert_jobs.alert_poll_service(spark, small, root=root)
+    assert alerts.count() == alert_jobs.alert_windows(spark, small).count()
+    assert spark.read.parquet(os.path.join(root, "deliveries")).count() == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from txsentry.functions.literals import utc
 from txsentry.operators import alerts
 from txsentry.operators.keys import latest_transactions
 from txsentry.plans.ingest_jobs import scored_messages
+from txsentry.runtime import run_folder
+from txsentry.sources.webhook import WebhookSender, deliver_alerts
 from txsentry.sources.tables import read_table
 
 # "Now" of the message topic, and of the search index.
@@ -130,10 +133,24 @@ def alert_poll_service(
     every_s: int = POLL_EVERY_SECONDS,
     k: int = TOP_K,
     threshold: float = AMOUNT_THRESHOLD,
+    webhook_url: str | None = None,
+    root: str | None = None,
 ) -> DataFrame:
-    """The poller's alerts: one alert message per reported (tick, transaction)."""
+    """The poller's alerts: one alert message per reported (tick, transaction), logged and delivered.
+
+    The alerts are written once to a run folder; every alert is then logged
+    and, when a webhook is set, posted with a timeout and bounded retries (a
+    failed post affects only its own alert). The delivery log lands beside
+    the alerts. Returns the alerts.
+    """
+    root = root or run_folder(spark, "alert_poll_service")
     ranked = alerts.alert_windows(scored_messages(spark, tables_dir, threshold), lookback_s, every_s, k)
-    return ranked.select("tick", "rank", *alerts.alert_columns(threshold))
+    shaped = ranked.select("tick", "rank", *alerts.alert_columns(threshold)).withColumn("alert_json", alerts.alert_json())
+    shaped.write.mode("errorifexists").parquet(os.path.join(root, "alerts"))
+    stored = spark.read.parquet(os.path.join(root, "alerts"))
+    sender = WebhookSender(webhook_url) if webhook_url else None
+    deliver_alerts(stored, sender).write.mode("errorifexists").parquet(os.path.join(root, "deliveries"))
+    return stored.drop("alert_json")
 
 
 def alert_once(spark: SparkSession, tables_dir: str, lateness_s: int = 60) -> DataFrame:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txsentry.operators import audits, deliveries, ingest
+from txsentry.runtime import run_folder
 from txsentry.sources.tables import read_table
+from txsentry.sources.webhook import WebhookSender, deliver_alerts
 
 
 def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,9 +125,21 @@ FROM l GROUP BY day
 """
 
 
-def retry_failed_webhooks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alerts never delivered successfully, with the payload to send again."""
-    return deliveries.retry_failed_webhooks(_attempts(spark, tables_dir))
+def retry_failed_webhooks(
+    spark: SparkSession, tables_dir: str, webhook_url: str | None = None, delivery_log: str | None = None
+) -> DataFrame:
+    """Alerts never delivered successfully, with the payload to send again.
+
+    With ``webhook_url`` set, every payload is posted again (transaction id as
+    idempotency key, bounded retries) and each post is appended to a delivery
+    log like the one the table came from.
+    """
+    failed = deliveries.retry_failed_webhooks(_attempts(spark, tables_dir))
+    if webhook_url:
+        log_dir = delivery_log or os.path.join(run_folder(spark, "retry_failed_webhooks"), "deliveries")
+        posts = deliver_alerts(failed.select("transaction_id", F.col("payload").alias("alert_json")), WebhookSender(webhook_url))
+        posts.write.mode("append").parquet(log_dir)
+    return failed
 
 
 RETRY_FAILED_WEBHOOKS_SQL = """

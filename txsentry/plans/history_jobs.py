@@ -13,8 +13,8 @@ from txsentry.operators import ingest
 from txsentry.operators.constraints import valid_transactions
 from txsentry.operators.keys import first_transactions, latest_transactions, new_transactions
 from txsentry.runtime import run_folder
-from txsentry.schemas import HISTORY_COLUMNS
-from txsentry.sources import topic
+from txsentry.schemas import HISTORY, HISTORY_COLUMNS
+from txsentry.sources import stores, topic
 from txsentry.sources.tables import read_table
 
 # Parameters of the standard lookups.
@@ -153,17 +153,25 @@ STORE_HISTORY_BY_DATE_SQL = "SELECT *, CAST(timezone('UTC', datetime) AS DATE) A
 
 
 def backfill_history_from_index(
-    spark: SparkSession, tables_dir: str, target: str | None = None, now: dt.datetime | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    store: dict | None = None,
+    now: dt.datetime | None = None,
 ) -> DataFrame:
-    """Recover rows lost with failed batches from the index, append them, and return them.
+    """Recover rows lost with failed batches from the index and append them to a history store.
 
-    A second run against the grown history recovers nothing.
+    The history is the stored table plus ``store`` (a Parquet or JDBC target
+    that receives recovered rows; by default a new folder). Existing rows are
+    never touched, and a second run against the same store appends nothing.
+    Returns the rows the store holds.
     """
-    out = target or os.path.join(run_folder(spark, "backfill_history_from_index"), "recovered")
-    base = read_table(spark, tables_dir, "tx_history")
-    recovered = hist.backfill_from_index(read_table(spark, tables_dir, "index_log"), base, now)
-    recovered.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    store = store or {"format": "parquet", "path": os.path.join(run_folder(spark, "backfill_history_from_index"), "recovered")}
+    known = read_table(spark, tables_dir, "tx_history").select("transaction_id")
+    if stores.store_exists(spark, store):
+        known = known.unionByName(stores.read_store(spark, store).select("transaction_id"))
+    recovered = hist.backfill_from_index(read_table(spark, tables_dir, "index_log"), known, now)
+    stores.append_new_rows(recovered, store)
+    return stores.read_store(spark, store, HISTORY).select(*HISTORY_COLUMNS)
 
 
 def replay_to_topic(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

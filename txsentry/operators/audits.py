@@ -15,12 +15,16 @@ from txsentry.schemas import TRANSACTION_FIELDS
 
 
 def resend_audit(decoded: DataFrame) -> DataFrame:
-    """Per id sent more than once: messages, distinct raw bodies, first and last arrival, partitions."""
+    """Per id sent more than once: messages, distinct raw bodies, first and last arrival, partitions.
+
+    Bodies are compared by their SHA-256 digest, so the distinct count moves
+    32 bytes per message through the shuffle instead of the whole body.
+    """
     return (
         decoded.groupBy("transaction_id")
         .agg(
             F.count(F.lit(1)).alias("messages"),
-            F.count_distinct("value").alias("distinct_bodies"),
+            F.count_distinct(F.sha2(F.col("value"), 256)).alias("distinct_bodies"),
             F.min("arrival").alias("first_arrival"),
             F.max("arrival").alias("last_arrival"),
             F.count_distinct("partition").alias("partitions"),

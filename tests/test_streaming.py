@@ -178,3 +178,14 @@ def test_alert_windows_stream_equals_batch(spark, small_dir, scratch):
     want = alert_jobs.alert_windows(spark, small_dir)
     key = lambda df: sorted((r["tick"], r["rank"], r["transaction_id"]) for r in df.collect())
     assert key(got) == key(want)
+
+
+def test_replay_reads_a_topic_table_stored_as_a_folder(spark, small_dir, scratch):
+    folder = os.path.join(scratch, "tables")
+    spark.read.parquet(os.path.join(small_dir, "tx_messages.parquet")).repartition(3).write.parquet(
+        os.path.join(folder, "tx_messages.parquet")
+    )
+    spark.read.parquet(os.path.join(small_dir, "tx_history.parquet")).write.parquet(os.path.join(folder, "tx_history.parquet"))
+    got = stream_jobs.dedup_transaction_stream(spark, folder, root=os.path.join(scratch, "d"))
+    want = stream_jobs.dedup_transaction_stream(spark, small_dir, root=os.path.join(scratch, "d2"))
+    assert _ids(got) == _ids(want) and got.count() > 0

@@ -26,7 +26,7 @@ from txsentry.streaming.batches import run_until_idle
 def _config(spark: SparkSession, tables_dir: str, root: str, sinks, console_out: TextIO | None = None,
             source: dict | None = None) -> ingest.PipelineConfig:
     return ingest.PipelineConfig(
-        source=source or table_source(tables_dir),
+        source=source or table_source(spark, tables_dir),
         root=root,
         stored_history=read_table(spark, tables_dir, "tx_history"),
         sinks=tuple(sinks),
@@ -77,14 +77,14 @@ def batch_metrics(spark: SparkSession, tables_dir: str, root: str | None = None,
 def dedup_transaction_stream(spark: SparkSession, tables_dir: str, root: str | None = None, source: dict | None = None) -> DataFrame:
     """Pass on each transaction id's first message once; return what was passed on."""
     root = root or run_folder(spark, "dedup_transaction_stream")
-    run_until_idle(state.dedup_transactions(spark, source or table_source(tables_dir), root))
+    run_until_idle(state.dedup_transactions(spark, source or table_source(spark, tables_dir), root))
     return state.read_dedup(spark, root)
 
 
 def minute_flag_counts_stream(spark: SparkSession, tables_dir: str, root: str | None = None, source: dict | None = None) -> DataFrame:
     """Live per-minute message, flagged and flagged-id counts; return the final counts."""
     root = root or run_folder(spark, "minute_flag_counts_stream")
-    scored = scoring.score_messages(read_transaction_stream(spark, source or table_source(tables_dir)))
+    scored = scoring.score_messages(read_transaction_stream(spark, source or table_source(spark, tables_dir)))
     run_until_idle([state.start_update_stream(state.minute_flag_counts(scored), root, "minute_counts")])
     return state.read_upserts(spark, root, "minute_counts", state.MINUTE_COUNTS, ["minute"])
 
@@ -92,7 +92,7 @@ def minute_flag_counts_stream(spark: SparkSession, tables_dir: str, root: str |
 def user_running_totals_stream(spark: SparkSession, tables_dir: str, root: str | None = None, source: dict | None = None) -> DataFrame:
     """Per-user running totals over each id's first valid message; return the final totals."""
     root = root or run_folder(spark, "user_running_totals_stream")
-    run_until_idle(state.user_running_totals_stream(spark, source or table_source(tables_dir), root))
+    run_until_idle(state.user_running_totals_stream(spark, source or table_source(spark, tables_dir), root))
     return state.read_user_totals(spark, root)
 
 
@@ -107,7 +107,7 @@ def alert_stream_service(
     """Continuous alerting over the topic: one alert per transaction, logged and delivered."""
     root = root or run_folder(spark, "alert_stream_service")
     sender = WebhookSender(webhook_url) if webhook_url else None
-    run_until_idle(alerting.start_alert_service(spark, source or table_source(tables_dir), root, sender, threshold))
+    run_until_idle(alerting.start_alert_service(spark, source or table_source(spark, tables_dir), root, sender, threshold))
     return alerting.read_alerts(spark, root).select(
         "transaction_id", "title", "user_id", "amount", "currency", "location", "timestamp", "reason"
     )
@@ -116,5 +116,5 @@ def alert_stream_service(
 def alert_windows_stream(spark: SparkSession, tables_dir: str, root: str | None = None, source: dict | None = None) -> DataFrame:
     """The poll report as a stream; return every tick's current report."""
     root = root or run_folder(spark, "alert_windows_stream")
-    run_until_idle(alerting.start_alert_windows(spark, source or table_source(tables_dir), root))
+    run_until_idle(alerting.start_alert_windows(spark, source or table_source(spark, tables_dir), root))
     return alerting.read_window_reports(spark, root)

@@ -45,11 +45,22 @@ def read_transaction_stream(spark: SparkSession, source: dict[str, Any]) -> Data
     raise ValueError(f"unknown topic source format: {kind}")
 
 
-def table_source(base_dir: str, name: str = "tx_messages") -> dict[str, Any]:
-    """A replay source over a stored topic table ``<base>/<name>.parquet``."""
+def table_source(spark: SparkSession, base_dir: str, name: str = "tx_messages") -> dict[str, Any]:
+    """A replay source over a stored topic table ``<base>/<name>.parquet``, a file or a folder of files."""
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    if is_directory(spark, path):
+        return {"format": "parquet", "path": path}
     return {"format": "parquet", "path": base_dir, "glob": f"{name}.parquet"}
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a folder, on whatever file system it lives."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def history_messages(history: DataFrame) -> DataFrame:
     """Stored history rows as keyed topic messages.
 

@@ -1,4 +1,4 @@
-"""Brute-force reference versions of the message-topic queries, in plain Python.
+"""Brute-force versions of the message-topic queries, in plain Python.
 
 Each message is decoded here by Python's own JSON parser with the typing
 rules of the decoder, so these results do not depend on Spark at all.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txsentry.config import AMOUNT_THRESHOLD
 from txsentry.operators import ingest as scoring
-from txsentry.runtime import run_folder
+from txsentry.runtime import default_state_partitions, run_folder
 from txsentry.schemas import HISTORY_COLUMNS
 from txsentry.sources.tables import read_table
 from txsentry.sources.topic import read_transaction_stream, table_source
@@ -31,6 +31,7 @@ def _config(spark: SparkSession, tables_dir: str, root: str, sinks, console_out:
         stored_history=read_table(spark, tables_dir, "tx_history"),
         sinks=tuple(sinks),
         console_out=console_out,
+        shuffle_partitions=default_state_partitions(spark),
     )
 
 
@@ -77,7 +78,7 @@ def batch_metrics(spark: SparkSession, tables_dir: str, root: str | None = None,
 def dedup_transaction_stream(spark: SparkSession, tables_dir: str, root: str | None = None, source: dict | None = None) -> DataFrame:
     """Pass on each transaction id's first message once; return what was passed on."""
     root = root or run_folder(spark, "dedup_transaction_stream")
-    run_until_idle(state.dedup_transactions(spark, source or table_source(spark, tables_dir), root))
+    run_until_idle(state.dedup_transactions(spark, source or table_source(spark, tables_dir), root, default_state_partitions(spark)))
     return state.read_dedup(spark, root)
 
 
@@ -85,14 +86,16 @@ def minute_flag_counts_stream(spark: SparkSession, tables_dir: str, root: str |
     """Live per-minute message, flagged and flagged-id counts; return the final counts."""
     root = root or run_folder(spark, "minute_flag_counts_stream")
     scored = scoring.score_messages(read_transaction_stream(spark, source or table_source(spark, tables_dir)))
-    run_until_idle([state.start_update_stream(state.minute_flag_counts(scored), root, "minute_counts")])
+    run_until_idle([state.start_update_stream(
+        state.minute_flag_counts(scored), root, "minute_counts", state_partitions=default_state_partitions(spark)
+    )])
     return state.read_upserts(spark, root, "minute_counts", state.MINUTE_COUNTS, ["minute"])
 
 
 def user_running_totals_stream(spark: SparkSession, tables_dir: str, root: str | None = None, source: dict | None = None) -> DataFrame:
     """Per-user running totals over each id's first valid message; return the final totals."""
     root = root or run_folder(spark, "user_running_totals_stream")
-    run_until_idle(state.user_running_totals_stream(spark, source or table_source(spark, tables_dir), root))
+    run_until_idle(state.user_running_totals_stream(spark, source or table_source(spark, tables_dir), root, default_state_partitions(spark)))
     return state.read_user_totals(spark, root)
 
 
@@ -107,7 +110,9 @@ def alert_stream_service(
     """Continuous alerting over the topic: one alert per transaction, logged and delivered."""
     root = root or run_folder(spark, "alert_stream_service")
     sender = WebhookSender(webhook_url) if webhook_url else None
-    run_until_idle(alerting.start_alert_service(spark, source or table_source(spark, tables_dir), root, sender, threshold))
+    run_until_idle(alerting.start_alert_service(
+        spark, source or table_source(spark, tables_dir), root, sender, threshold, state_partitions=default_state_partitions(spark)
+    ))
     return alerting.read_alerts(spark, root).select(
         "transaction_id", "title", "user_id", "amount", "currency", "location", "timestamp", "reason"
     )
@@ -116,5 +121,7 @@ def alert_stream_service(
 def alert_windows_stream(spark: SparkSession, tables_dir: str, root: str | None = None, source: dict | None = None) -> DataFrame:
     """The poll report as a stream; return every tick's current report."""
     root = root or run_folder(spark, "alert_windows_stream")
-    run_until_idle(alerting.start_alert_windows(spark, source or table_source(spark, tables_dir), root))
+    run_until_idle(alerting.start_alert_windows(
+        spark, source or table_source(spark, tables_dir), root, state_partitions=default_state_partitions(spark)
+    ))
     return alerting.read_window_reports(spark, root)

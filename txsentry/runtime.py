@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -73,3 +75,27 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job, under the checkpoint root."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return os.path.join(checkpoint_root(spark), "txsentry", job, f"{stamp}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Set ``spark.sql.shuffle.partitions`` while a streaming query starts.
+
+    A stateful query fixes its number of state partitions from this setting
+    at its first start (later runs keep what the checkpoint recorded), so it
+    is sized per query instead of by the session's general default.
+    """
+    if not n:
+        yield
+        return
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(int(n)))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def default_state_partitions(spark: SparkSession) -> int:
+    """One state partition per core of the cluster."""
+    return max(1, int(spark.sparkContext.defaultParallelism))

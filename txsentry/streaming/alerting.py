@@ -13,6 +13,7 @@ from txsentry.config import ALERT_LATENESS_SECONDS, AMOUNT_THRESHOLD, LOOKBACK_S
 from txsentry.functions.ordering import arrival_key
 from txsentry.functions.time import utc_date
 from txsentry.operators import alerts, ingest
+from txsentry.runtime import shuffle_partitions
 from txsentry.sources.topic import read_transaction_stream
 from txsentry.sources.webhook import WebhookSender, deliver_alerts
 from txsentry.streaming.batches import latest_per_key, read_batches, write_batch
@@ -94,6 +95,7 @@ def start_alert_service(
     threshold: float = AMOUNT_THRESHOLD,
     lateness_s: int = ALERT_LATENESS_SECONDS,
     trigger: str | None = None,
+    state_partitions: int | None = None,
 ):
     """Start continuous alerting over the topic."""
     scored = ingest.score_messages(read_transaction_stream(spark, source), threshold)
@@ -106,7 +108,8 @@ def start_alert_service(
     )
     if trigger:
         w = w.trigger(processingTime=trigger)
-    return [w.start()]
+    with shuffle_partitions(spark, state_partitions):
+        return [w.start()]
 
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -245,6 +248,7 @@ def start_alert_windows(
     k: int = TOP_K,
     threshold: float = AMOUNT_THRESHOLD,
     trigger: str | None = None,
+    state_partitions: int | None = None,
 ):
     """Start the streaming poll report."""
     scored = ingest.score_messages(read_transaction_stream(spark, source), threshold)
@@ -257,7 +261,8 @@ def start_alert_windows(
     )
     if trigger:
         w = w.trigger(processingTime=trigger)
-    return [w.start()]
+    with shuffle_partitions(spark, state_partitions):
+        return [w.start()]
 
 
 def read_window_reports(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ import datetime as dt
 import logging
 import os
 import sys
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Any, TextIO
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,6 +31,7 @@ from txsentry.functions.literals import instant
 from txsentry.operators import constraints, ingest
 from txsentry.functions.time import utc_date
 from txsentry.operators.keys import first_transactions
+from txsentry.runtime import shuffle_partitions
 from txsentry.schemas import HISTORY, HISTORY_COLUMNS, INDEX_DOCUMENT_COLUMNS
 from txsentry.sources.stores import append_new_rows
 from txsentry.sources.topic import read_transaction_stream
@@ -293,14 +294,15 @@ class PipelineConfig:
     console_out: TextIO | None = None
     history_store: dict[str, Any] | None = None
     sinks: tuple[str, ...] = ("history", "index", "console")
-    extra: dict[str, Any] = field(default_factory=dict)
+    shuffle_partitions: int | None = None
 
 
-def _start(df: DataFrame, writer, name: str, checkpoint: str, trigger: str | None):
+def _start(df: DataFrame, writer, name: str, checkpoint: str, trigger: str | None, partitions: int | None = None):
     w = df.writeStream.queryName(name).foreachBatch(writer).option("checkpointLocation", checkpoint)
     if trigger:
         w = w.trigger(processingTime=trigger)
-    return w.start()
+    with shuffle_partitions(df.sparkSession, partitions):
+        return w.start()
 
 
 def start_history(spark: SparkSession, config: PipelineConfig):
@@ -308,20 +310,22 @@ def start_history(spark: SparkSession, config: PipelineConfig):
     stored = config.stored_history if config.stored_history is not None else spark.createDataFrame([], HISTORY)
     sink = HistorySink(stored, layout, config.threshold, config.now, store=config.history_store)
     messages = read_transaction_stream(spark, config.source)
-    return _start(messages, sink, "history", layout.checkpoint("history"), config.history_trigger)
+    return _start(messages, sink, "history", layout.checkpoint("history"), config.history_trigger, config.shuffle_partitions)
 
 
 def start_index(spark: SparkSession, config: PipelineConfig):
     layout = Layout(config.root)
     messages = read_transaction_stream(spark, config.source)
-    return _start(messages, IndexSink(layout, config.threshold), "index", layout.checkpoint("index"), config.index_trigger)
+    return _start(
+        messages, IndexSink(layout, config.threshold), "index", layout.checkpoint("index"), config.index_trigger, config.shuffle_partitions
+    )
 
 
 def start_console(spark: SparkSession, config: PipelineConfig):
     layout = Layout(config.root)
     messages = read_transaction_stream(spark, config.source)
     sink = ConsoleSink(layout, config.console_out, config.threshold)
-    return _start(messages, sink, "console", layout.checkpoint("console"), config.console_trigger)
+    return _start(messages, sink, "console", layout.checkpoint("console"), config.console_trigger, config.shuffle_partitions)
 
 
 _STARTERS = {"history": start_history, "index": start_index, "console": start_console}

@@ -18,6 +18,7 @@ from txsentry.functions.money import to_cents
 from txsentry.functions.ordering import arrival_key
 from txsentry.functions.time import floor_timestamp
 from txsentry.operators import constraints, ingest
+from txsentry.runtime import shuffle_partitions
 from txsentry.sources.topic import read_transaction_stream
 from txsentry.streaming.batches import latest_per_key, read_batches, write_batch
 
@@ -69,7 +70,9 @@ class BatchLog:
         write_batch(batch, self.root, batch_id)
 
 
-def start_update_stream(df: DataFrame, root: str, name: str, writer=None, trigger: str | None = None):
+def start_update_stream(
+    df: DataFrame, root: str, name: str, writer=None, trigger: str | None = None, state_partitions: int | None = None
+):
     """Start an update-mode query whose micro-batches go to ``writer`` (default: a batch log)."""
     w = (
         df.writeStream.outputMode("update")
@@ -79,13 +82,14 @@ def start_update_stream(df: DataFrame, root: str, name: str, writer=None, trigge
     )
     if trigger:
         w = w.trigger(processingTime=trigger)
-    return w.start()
+    with shuffle_partitions(df.sparkSession, state_partitions):
+        return w.start()
 
 
-def dedup_transactions(spark: SparkSession, source: dict, root: str) -> list:
+def dedup_transactions(spark: SparkSession, source: dict, root: str, state_partitions: int | None = None) -> list:
     """Start the deduplicating stream: each id's first message, logged per micro-batch."""
     decoded = ingest.decode_transactions(read_transaction_stream(spark, source))
-    return [start_update_stream(first_messages(decoded), root, "first_messages")]
+    return [start_update_stream(first_messages(decoded), root, "first_messages", state_partitions=state_partitions)]
 
 
 def read_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -187,11 +191,11 @@ class UserTotalsSink:
             batch.unpersist()
 
 
-def user_running_totals_stream(spark: SparkSession, source: dict, root: str) -> list:
+def user_running_totals_stream(spark: SparkSession, source: dict, root: str, state_partitions: int | None = None) -> list:
     """Start the per-user running totals over each id's first valid message."""
     decoded = ingest.decode_transactions(read_transaction_stream(spark, source))
     firsts = first_messages(constraints.valid_transactions(decoded))
-    return [start_update_stream(firsts, root, "user_totals", UserTotalsSink(root))]
+    return [start_update_stream(firsts, root, "user_totals", UserTotalsSink(root), state_partitions=state_partitions)]
 
 
 def read_user_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ import brute
 from txsentry.plans import alert_jobs, history_jobs, stream_jobs
 from txsentry.sources.topic import read_transaction_stream
 from txsentry.streaming import alerting, ingest, state
+from txsentry.sources.tables import read_table
 from txsentry.streaming.batches import run_until_idle
 
 
@@ -189,3 +190,36 @@ def test_replay_reads_a_topic_table_stored_as_a_folder(spark, small_dir, scratch
     got = stream_jobs.dedup_transaction_stream(spark, folder, root=os.path.join(scratch, "d"))
     want = stream_jobs.dedup_transaction_stream(spark, small_dir, root=os.path.join(scratch, "d2"))
     assert _ids(got) == _ids(want) and got.count() > 0
+
+
+class _FailOnce(ingest.HistorySink):
+    """A history sink that fails its first micro-batch after quarantining, as a crash would."""
+
+    failed = False
+
+    def __call__(self, batch, batch_id):
+        if not _FailOnce.failed:
+            super().__call__(batch, batch_id)
+            _FailOnce.failed = True
+            raise RuntimeError("made-up failure after the batch was written")
+        super().__call__(batch, batch_id)
+
+
+def test_failure_mid_batch_then_restart_keeps_ids_once(spark, small_dir, scratch):
+    topic = os.path.join(scratch, "topic")
+    _split_topic(small_dir, topic, 3)
+    root = os.path.join(scratch, "run")
+    layout = ingest.Layout(root)
+    stored = read_table(spark, small_dir, "tx_history")
+    messages = read_transaction_stream(spark, _source(topic))
+    first = ingest._start(messages, _FailOnce(stored, layout), "history", layout.checkpoint("history"), None, 4)
+    with pytest.raises(Exception):
+        run_until_idle([first])
+    # Batch 0 was written but its offsets were not committed: it is replayed.
+    config = stream_jobs._config(spark, small_dir, root, ("history",), source=_source(topic))
+    ingest.run_pipeline(spark, config, until_idle=True)
+    appended = ingest.appended_history(spark, root)
+    assert appended.count() == appended.select("transaction_id").distinct().count()
+    assert _ids(appended) == _ids(history_jobs.new_transactions_job(spark, small_dir))
+    rejected = ingest.quarantined(spark, root)
+    assert rejected.count() == rejected.select("partition", "offset").distinct().count()

@@ -211,6 +211,7 @@ class HistorySink:
         earlier = read_batches(spark, self.layout.history, HISTORY).filter(F.col("batch_id") != batch_id)
         stores = [self.stored, earlier]
         if self.same_date_duplicates:
+            # At most one entry per calendar day in the batch.
             days = [r[0] for r in firsts.select(utc_date(F.col("event_time"))).distinct().collect()]
             stores = [
                 s.filter(F.col("event_date").isin(days)) if "event_date" in s.columns else s for s in stores

@@ -223,3 +223,12 @@ def test_failure_mid_batch_then_restart_keeps_ids_once(spark, small_dir, scratch
     assert _ids(appended) == _ids(history_jobs.new_transactions_job(spark, small_dir))
     rejected = ingest.quarantined(spark, root)
     assert rejected.count() == rejected.select("partition", "offset").distinct().count()
+
+
+def test_backfill_with_available_now_ends_by_itself(spark, small_dir, scratch):
+    root = os.path.join(scratch, "b")
+    config = stream_jobs._config(spark, small_dir, root, ("history", "index"))
+    config.available_now = True
+    queries = ingest.run_pipeline(spark, config)
+    assert all(not q.isActive for q in queries)
+    assert _ids(ingest.appended_history(spark, root)) == _ids(history_jobs.new_transactions_job(spark, small_dir))

@@ -26,13 +26,16 @@ def _zero_money() -> Column:
     return F.lit(0).cast(MONEY_SUM)
 
 
-def transaction_overview(history: DataFrame) -> DataFrame:
-    """Per UTC day and stored currency: rows, decimal total, flagged rows and flagged share.
+def transaction_overview(history: DataFrame, bucket: str = "day") -> DataFrame:
+    """Per time bucket and stored currency: rows, decimal total, flagged rows and flagged share.
 
-    Rows without an event time form the group with a null day.
+    ``bucket`` is "day" (a UTC date column ``day``) or "hour" / "minute"
+    (a timestamp column named after the unit). Rows without an event time
+    form the group with a null bucket.
     """
+    key = utc_date(F.col("datetime")) if bucket == "day" else floor_timestamp(F.col("datetime"), bucket)
     return (
-        history.groupBy(utc_date(F.col("datetime")).alias("day"), "currency")
+        history.groupBy(key.alias(bucket), "currency")
         .agg(
             F.count(F.lit(1)).alias("transactions"),
             F.sum("amount").cast(MONEY_SUM).alias("total_amount"),

@@ -296,11 +296,22 @@ class PipelineConfig:
     history_store: dict[str, Any] | None = None
     sinks: tuple[str, ...] = ("history", "index", "console")
     shuffle_partitions: int | None = None
-
-
-def _start(df: DataFrame, writer, name: str, checkpoint: str, trigger: str | None, partitions: int | None = None):
+    available_now: bool = False
+
+
+def _start(
+    df: DataFrame,
+    writer,
+    name: str,
+    checkpoint: str,
+    trigger: str | None,
+    partitions: int | None = None,
+    available_now: bool = False,
+):
     w = df.writeStream.queryName(name).foreachBatch(writer).option("checkpointLocation", checkpoint)
-    if trigger:
+    if available_now:
+        w = w.trigger(availableNow=True)
+    elif trigger:
         w = w.trigger(processingTime=trigger)
     with shuffle_partitions(df.sparkSession, partitions):
         return w.start()
@@ -311,14 +322,18 @@ def start_history(spark: SparkSession, config: PipelineConfig):
     stored = config.stored_history if config.stored_history is not None else spark.createDataFrame([], HISTORY)
     sink = HistorySink(stored, layout, config.threshold, config.now, store=config.history_store)
     messages = read_transaction_stream(spark, config.source)
-    return _start(messages, sink, "history", layout.checkpoint("history"), config.history_trigger, config.shuffle_partitions)
+    return _start(
+        messages, sink, "history", layout.checkpoint("history"), config.history_trigger, config.shuffle_partitions,
+        config.available_now,
+    )
 
 
 def start_index(spark: SparkSession, config: PipelineConfig):
     layout = Layout(config.root)
     messages = read_transaction_stream(spark, config.source)
     return _start(
-        messages, IndexSink(layout, config.threshold), "index", layout.checkpoint("index"), config.index_trigger, config.shuffle_partitions
+        messages, IndexSink(layout, config.threshold), "index", layout.checkpoint("index"), config.index_trigger,
+        config.shuffle_partitions, config.available_now,
     )
 
 
@@ -326,7 +341,10 @@ def start_console(spark: SparkSession, config: PipelineConfig):
     layout = Layout(config.root)
     messages = read_transaction_stream(spark, config.source)
     sink = ConsoleSink(layout, config.console_out, config.threshold)
-    return _start(messages, sink, "console", layout.checkpoint("console"), config.console_trigger, config.shuffle_partitions)
+    return _start(
+        messages, sink, "console", layout.checkpoint("console"), config.console_trigger, config.shuffle_partitions,
+        config.available_now,
+    )
 
 
 _STARTERS = {"history": start_history, "index": start_index, "console": start_console}
@@ -337,9 +355,19 @@ def run_pipeline(spark: SparkSession, config: PipelineConfig, until_idle: bool =
 
     As a service (``until_idle=False``) it blocks until any query ends, stops
     the others, and re-raises a failure. For replays it processes what is
-    available and stops. Returns the queries.
+    available and stops; with ``config.available_now`` every query reads what
+    is available in bounded batches and ends by itself (a backfill). Returns
+    the queries.
     """
     queries = [_STARTERS[s](spark, config) for s in config.sinks]
+    if config.available_now:
+        try:
+            for q in queries:
+                q.awaitTermination()
+        finally:
+            for q in queries:
+                q.stop()
+        return queries
     if until_idle:
         run_until_idle(queries)
         return queries

@@ -55,3 +55,8 @@ def test_per_key_picks_combine_before_the_shuffle(spark, tables_dir):
 def test_rules_compile_to_one_projection(spark, tables_dir):
     p = plan(ingest_jobs.apply_rules(spark, tables_dir))
     assert "Join" not in p and "Exchange" not in p
+
+
+def test_recent_question_filters_the_topic_with_a_broadcast(spark, tables_dir):
+    p = plan(alert_jobs.recent_suspicious(spark, tables_dir))
+    assert "BroadcastHashJoin" in p and "LeftSemi" in p

@@ -24,7 +24,7 @@ from txsentry.config import (
 )
 from txsentry.functions.literals import instant
 from txsentry.operators.ingest import JSON_WRITE_OPTIONS
-from txsentry.operators.keys import first_by_arrival, last_by_arrival
+from txsentry.operators.keys import first_by_arrival, last_by_arrival, restrict_to_keys
 from txsentry.operators.ranking import next_in_group
 
 KEY = "transaction_id"
@@ -82,12 +82,11 @@ def recent_suspicious(
 
     Only ids with at least one flagged message in range can qualify, so those
     few ids are found first and only their messages are shuffled to pick each
-    id's last version, rather than shuffling the whole topic. The semi join
-    is planned at run time: it becomes a broadcast only when the id set is
-    measured to be small.
+    id's last version, rather than shuffling the whole topic. The id set is
+    counted before it is broadcast, with a regular join beyond the limit.
     """
-    hit_ids = within_lookback(scored, as_of, lookback_s).filter(F.col(KEY).isNotNull()).select(KEY).distinct()
-    latest = last_by_arrival(scored.join(hit_ids, on=KEY, how="left_semi"), columns=CANDIDATE_FIELDS)
+    hit_ids = within_lookback(scored, as_of, lookback_s).filter(F.col(KEY).isNotNull())
+    latest = last_by_arrival(restrict_to_keys(scored, hit_ids, KEY), columns=CANDIDATE_FIELDS)
     return top_recent(latest, as_of, lookback_s, k)
 
 

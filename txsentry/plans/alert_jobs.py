@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from txsentry.config import AMOUNT_THRESHOLD, LOOKBACK_SECONDS, POLL_EVERY_SECONDS, TOP_K
 from txsentry.functions.literals import utc
 from txsentry.operators import alerts
-from txsentry.operators.keys import latest_transactions
+from txsentry.operators.keys import latest_transactions, restrict_to_keys
 from txsentry.plans.ingest_jobs import scored_messages
 from txsentry.runtime import run_folder
 from txsentry.sources.webhook import WebhookSender, deliver_alerts
@@ -81,8 +81,8 @@ def recent_alerts_endpoint(
     Reading sends no alerts, and a failed read raises.
     """
     log = read_table(spark, tables_dir, "index_log")
-    hit_ids = alerts.within_lookback(log, as_of, lookback_s).select("transaction_id").distinct()
-    latest = latest_transactions(log.join(hit_ids, on="transaction_id", how="left_semi"))
+    hit_ids = alerts.within_lookback(log, as_of, lookback_s)
+    latest = latest_transactions(restrict_to_keys(log, hit_ids))
     ranked = alerts.top_recent(latest, as_of, lookback_s, k)
     return alerts.recent_alerts_answer(ranked, INDEX_FIELDS)
 

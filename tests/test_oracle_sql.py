@@ -3,9 +3,10 @@
 import pytest
 
 from frames import compare, duckdb_rows, spark_rows
-from txsentry.plans import audit_jobs, history_jobs, report_jobs
+from txsentry.plans import alert_jobs, audit_jobs, history_jobs, report_jobs
 
 CASES = {
+    "recent_alerts_endpoint": (alert_jobs.recent_alerts_endpoint, alert_jobs.RECENT_ALERTS_ENDPOINT_SQL),
     "only_suspicious": (history_jobs.only_suspicious, history_jobs.ONLY_SUSPICIOUS_SQL),
     "history_by_time_range": (history_jobs.history_by_time_range, history_jobs.HISTORY_BY_TIME_RANGE_SQL),
     "history_by_user": (history_jobs.history_by_user, history_jobs.HISTORY_BY_USER_SQL),

@@ -87,6 +87,25 @@ def recent_alerts_endpoint(
     return alerts.recent_alerts_answer(ranked, INDEX_FIELDS)
 
 
+RECENT_ALERTS_ENDPOINT_SQL = """
+WITH latest AS (
+  SELECT * FROM index_log
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY seq DESC) = 1
+), kept AS (
+  SELECT * FROM latest
+  WHERE is_suspicious_rule AND event_time >= TIMESTAMPTZ '2025-03-13 23:59:00+00'
+  ORDER BY event_time DESC, transaction_id ASC
+  LIMIT 20
+)
+SELECT CAST(count(*) AS BIGINT) AS count,
+       coalesce(list({'transaction_id': transaction_id, 'user_id': user_id, 'amount': amount, 'currency': currency,
+                      'timestamp': timestamp, 'location': location, 'merchant_id': merchant_id,
+                      'is_suspicious_rule': is_suspicious_rule, 'event_time': event_time}
+                     ORDER BY event_time DESC, transaction_id ASC), []) AS alerts
+FROM kept
+"""
+
+
 WINDOW_COLUMNS = ["tick", "rank", "transaction_id", "event_time", "user_id", "amount"]
 
 

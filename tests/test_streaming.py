@@ -232,3 +232,18 @@ def test_backfill_with_available_now_ends_by_itself(spark, small_dir, scratch):
     queries = ingest.run_pipeline(spark, config)
     assert all(not q.isActive for q in queries)
     assert _ids(ingest.appended_history(spark, root)) == _ids(history_jobs.new_transactions_job(spark, small_dir))
+
+
+def test_history_sink_with_date_partitioned_store(spark, small_dir, scratch):
+    """When resends keep their event time, probing only the batch's dates gives the same rows."""
+    from txsentry.operators import history as hist
+
+    by_date = os.path.join(scratch, "by_date")
+    hist.write_by_date(read_table(spark, small_dir, "tx_history"), by_date)
+    stored = spark.read.parquet(by_date)
+    root = os.path.join(scratch, "run")
+    layout = ingest.Layout(root)
+    sink = ingest.HistorySink(stored, layout, same_date_duplicates=True)
+    messages = read_transaction_stream(spark, {"format": "parquet", "path": small_dir, "glob": "tx_messages.parquet"})
+    run_until_idle([ingest._start(messages, sink, "history", layout.checkpoint("history"), None, 4)])
+    assert _ids(ingest.appended_history(spark, root)) == _ids(history_jobs.new_transactions_job(spark, small_dir))

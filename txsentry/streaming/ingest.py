@@ -30,7 +30,7 @@ from txsentry.config import AMOUNT_THRESHOLD, HISTORY_TRIGGER
 from txsentry.functions.literals import instant
 from txsentry.operators import constraints, ingest
 from txsentry.functions.time import utc_date
-from txsentry.operators.keys import first_transactions
+from txsentry.operators.keys import BROADCAST_KEYS, first_transactions
 from txsentry.runtime import shuffle_partitions
 from txsentry.schemas import HISTORY, HISTORY_COLUMNS, INDEX_DOCUMENT_COLUMNS
 from txsentry.sources.stores import append_new_rows
@@ -201,13 +201,16 @@ class HistorySink:
     def _already_stored(self, spark: SparkSession, firsts: DataFrame, batch_id: int) -> DataFrame:
         """Ids of this batch that the store already holds.
 
-        The store is probed with the batch's ids (a semi join the adaptive
-        planner broadcasts when the batch is measured small), so only the id
-        column of the store is scanned and nothing of it is shuffled. With
-        ``same_date_duplicates`` (resends keep their event time) and a store
-        laid out by ``event_date``, only the batch's dates are read.
+        The store is probed with the batch's ids: counted first, and broadcast
+        when there are at most ``BROADCAST_KEYS`` of them, so only the id column
+        of the store is scanned and nothing of it is shuffled (a larger batch
+        falls back to a shuffled semi join). With ``same_date_duplicates``
+        (resends keep their event time) and a store laid out by
+        ``event_date``, only the batch's dates are read.
         """
         ids = firsts.select("transaction_id")
+        if firsts.count() <= BROADCAST_KEYS:
+            ids = F.broadcast(ids)
         earlier = read_batches(spark, self.layout.history, HISTORY).filter(F.col("batch_id") != batch_id)
         stores = [self.stored, earlier]
         if self.same_date_duplicates:

@@ -1,6 +1,6 @@
 """Command line: run one job over a folder of tables and write its result.
 
-    spark-submit -m txsentry run recent_suspicious --tables /data/monitoring --out /reports/recent
+    spark-submit --py-files txsentry.zip txsentry/__main__.py run recent_suspicious --tables /data/monitoring --out /reports/recent
     python -m txsentry list
 """
 

@@ -9,6 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import brute
+from pyspark.sql import functions as F
+
+from txsentry.operators.ingest import decode_transactions
 from txsentry.plans import alert_jobs, audit_jobs, history_jobs, ingest_jobs
 
 AS_OF = dt.datetime(2025, 3, 31, tzinfo=dt.timezone.utc)
@@ -182,3 +185,55 @@ def test_rules(spark, case):
     for rule in rules:
         hit = [m for m in msgs if fires(rule, m)]
         assert counts[rule["rule_id"]] == (len(hit), len({m["transaction_id"] for m in hit if m["transaction_id"] is not None}))
+
+
+def test_event_time_flag_and_shapes(spark, case):
+    d, msgs = case
+    by_key = {(m["partition"], m["offset"]): m for m in msgs}
+    for r in ingest_jobs.with_event_time(spark, d).collect():
+        m = by_key[(r["partition"], r["offset"])]
+        want = m["event_time"]
+        got = None if r["event_time"] is None else _utc(r["event_time"])
+        assert got == want, (m["timestamp"], got, want)
+        assert r["event_date"] == (None if want is None else want.date())
+    for r in ingest_jobs.flag_suspicious(spark, d).collect():
+        assert r["is_suspicious_rule"] is by_key[(r["partition"], r["offset"])]["is_suspicious_rule"]
+
+    rows = ingest_jobs.to_history_rows(spark, d).collect()
+    valid = [m for m in msgs if not brute.reasons(m)]
+    assert len(rows) == len(valid)
+    for r in rows:
+        m = by_key[(r["partition"], r["offset"])]
+        assert r["amount"] == brute.to_cents(m["amount"])
+        assert r["is_suspicious_rule"] is m["is_suspicious_rule"]
+        assert (None if r["datetime"] is None else _utc(r["datetime"])) == m["event_time"]
+        assert _utc(r["created_at"]) == AS_OF
+
+    docs = ingest_jobs.to_index_documents(spark, d).collect()
+    assert len(docs) == sum(m["transaction_id"] is not None for m in msgs)
+    assert all(r["user_id"] == by_key[(r["partition"], r["offset"])]["user_id"] for r in docs)
+
+
+def test_alerts_and_encoding_round_trip(spark, case):
+    import json
+
+    d, msgs = case
+    by_key = {(m["partition"], m["offset"]): m for m in msgs}
+    alerts = ingest_jobs.build_alerts_job(spark, d).collect()
+    assert {(r["partition"], r["offset"]) for r in alerts} == {k for k, m in by_key.items() if m["is_suspicious_rule"]}
+    for r in alerts[:200]:
+        parsed = json.loads(r["alert_json"])
+        assert parsed["transaction_id"] == r["transaction_id"] and parsed["user_id"] == r["user_id"]
+        assert set(parsed) == {"title", "transaction_id", "user_id", "amount", "currency", "location", "timestamp", "reason"}
+        assert "30000" in r["reason"]
+
+    encoded = ingest_jobs.encode_transactions(spark, d)
+    clean = {k for k, m in by_key.items() if not m["corrupt"] and m["transaction_id"] is not None}
+    assert {(r["partition"], r["offset"]) for r in encoded.collect()} == clean
+    # The law: decoding the encoded body gives the fields back, not corrupt.
+    again = decode_transactions(encoded.withColumn("timestamp", F.current_timestamp())).collect()
+    for r in again:
+        m = by_key[(r["partition"], r["offset"])]
+        assert r["corrupt"] is False
+        for f in brute.FIELDS:
+            assert _same(r[f], m[f]), (f, r[f], m[f])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txsentry.functions.money import to_cents
 from txsentry.functions.ordering import arrival_key
 from txsentry.functions.time import trunc_div, utc_date
-from txsentry.operators.constraints import constraint_reasons
+from txsentry.operators.constraints import storable
 from txsentry.operators.ingest import suspicious
 from txsentry.operators.keys import latest_transactions
 from txsentry.schemas import TRANSACTION_FIELDS
@@ -92,7 +92,7 @@ def corrupt_message_summary(decoded: DataFrame) -> DataFrame:
         F.count_if(F.col("value").isNotNull() & empty_fields & ~F.col("corrupt")).alias("empty"),
         F.count_if(F.col("corrupt") & empty_fields).alias("unreadable"),
         F.count_if(F.col("corrupt") & ~empty_fields).alias("mistyped"),
-        F.count_if(F.size(constraint_reasons()) > 0).alias("rejected"),
+        F.count_if(~storable()).alias("rejected"),
     )
 
 

@@ -169,14 +169,15 @@ class HistorySink:
         if batch.isEmpty():
             write_batch(_metrics_row(spark, "history", 0, 0, 0), self.layout.metrics, batch_id)
             return
-        scored = constraints.with_reasons(ingest.score_messages(batch, self.threshold)).persist()
+        scored = ingest.score_messages(batch, self.threshold).withColumn("_ok", constraints.storable()).persist()
         try:
             quarantined = Observation(f"history_bad_{batch_id}")
-            rejected = scored.filter(F.size("reasons") > 0).select(*QUARANTINE.fieldNames())
+            rejected = scored.filter(~F.col("_ok")).withColumn("reasons", constraints.constraint_reasons())
+            rejected = rejected.select(*QUARANTINE.fieldNames())
             write_batch(rejected.observe(quarantined, F.count(F.lit(1)).alias("n")), self.layout.quarantine, batch_id)
             n_in = scored.count()
             n_bad = _observed_count(quarantined, "n")
-            valid = scored.filter(F.size("reasons") == 0).drop("reasons")
+            valid = scored.filter(F.col("_ok")).drop("_ok")
             cols = ["arrival", "partition", "offset", "user_id", "amount", "currency", "timestamp", "location",
                     "merchant_id", "event_time", "is_suspicious_rule"]
             firsts = first_transactions(valid, columns=cols).persist()

@@ -60,15 +60,26 @@ def fired_rules(rule_list: list[Rule], label: str = "name") -> Column:
     def value(rule: Rule) -> Column:
         return F.lit(rule.rule_name) if label == "name" else F.lit(rule.rule_id)
 
+    empty = F.array().cast("array<string>" if label == "name" else "array<bigint>")
     ordered = sorted(rule_list, key=lambda r: r.rule_id)
     if not ordered:
-        return F.array().cast("array<string>" if label == "name" else "array<bigint>")
-    return F.array_compact(F.array(*[F.when(r.condition(), value(r)) for r in ordered]))
+        return empty
+    # A concatenation of one-element arrays compiles to generated code, unlike
+    # filtering nulls out of one array with a lambda.
+    return F.concat(*[F.when(r.condition(), F.array(value(r))).otherwise(empty) for r in ordered])
+
+
+def any_rule(rule_list: list[Rule]) -> Column:
+    """True when at least one rule fires."""
+    cond = F.lit(False)
+    for r in rule_list:
+        cond = cond | r.condition()
+    return cond
 
 
 def apply_rules(decoded: DataFrame, rule_list: list[Rule]) -> DataFrame:
     """Add ``fired`` (names of firing rules) and ``flagged`` (any rule fired)."""
-    return decoded.withColumn("fired", fired_rules(rule_list)).withColumn("flagged", F.size("fired") > 0)
+    return decoded.withColumn("fired", fired_rules(rule_list)).withColumn("flagged", any_rule(rule_list))
 
 
 def apply_column_rules(df: DataFrame, rules: dict[str, Column]) -> DataFrame:

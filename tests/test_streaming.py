@@ -247,3 +247,39 @@ def test_history_sink_with_date_partitioned_store(spark, small_dir, scratch):
     messages = read_transaction_stream(spark, {"format": "parquet", "path": small_dir, "glob": "tx_messages.parquet"})
     run_until_idle([ingest._start(messages, sink, "history", layout.checkpoint("history"), None, 4)])
     assert _ids(ingest.appended_history(spark, root)) == _ids(history_jobs.new_transactions_job(spark, small_dir))
+
+
+def test_compacted_logs_read_the_same(spark, small_dir, scratch):
+    from txsentry.streaming import batches
+
+    topic = os.path.join(scratch, "topic")
+    _split_topic(small_dir, topic, 3)
+    root = os.path.join(scratch, "m")
+    before = stream_jobs.minute_flag_counts_stream(spark, small_dir, root=root, source=_source(topic))
+    want = sorted(map(tuple, before.collect()))
+    log = os.path.join(root, "minute_counts")
+    batches.compact_log(spark, log, state.MINUTE_COUNTS, ["minute"], ["batch_id"], upto=1)
+    assert batches.newest_snapshot(spark, log)[0] == 1
+    after = state.read_upserts(spark, root, "minute_counts", state.MINUTE_COUNTS, ["minute"])
+    assert sorted(map(tuple, after.collect())) == want
+
+
+def test_poll_report_stream_continues_after_compaction(spark, small_dir, scratch):
+    from txsentry.streaming import batches
+
+    topic = os.path.join(scratch, "topic")
+    paths = _split_topic(small_dir, topic, 4)
+    hidden = os.path.join(scratch, "later")
+    os.makedirs(hidden)
+    for p in paths[2:]:
+        os.rename(p, os.path.join(hidden, os.path.basename(p)))
+    root = os.path.join(scratch, "w")
+    stream_jobs.alert_windows_stream(spark, small_dir, root=root, source=_source(topic))
+    batches.compact_log(
+        spark, os.path.join(root, "candidate_changes"), alerting.CHANGE_LOG, ["transaction_id", "event_date"], ["batch_id"], upto=1
+    )
+    for p in paths[2:]:
+        os.rename(os.path.join(hidden, os.path.basename(p)), p)
+    got = stream_jobs.alert_windows_stream(spark, small_dir, root=root, source=_source(topic))
+    key = lambda df: sorted((r["tick"], r["rank"], r["transaction_id"]) for r in df.collect())
+    assert key(got) == key(alert_jobs.alert_windows(spark, small_dir))

@@ -16,7 +16,7 @@ from txsentry.operators import alerts, ingest
 from txsentry.runtime import shuffle_partitions
 from txsentry.sources.topic import read_transaction_stream
 from txsentry.sources.webhook import WebhookSender, deliver_alerts
-from txsentry.streaming.batches import latest_per_key, read_batches, write_batch
+from txsentry.streaming.batches import latest_per_key, read_batches, read_log, write_batch
 from txsentry.streaming.state import first_messages
 
 QUALIFYING = T.StructType(
@@ -227,7 +227,7 @@ class WindowReportSink:
         # per calendar day, so this list stays small.
         days = [r["d"] for r in touched.select(utc_date(F.col("tick")).alias("d")).distinct().collect()]
         span = sorted({d for day in days for d in (day, day - dt.timedelta(days=1))})
-        log = read_batches(spark, self.changes, CHANGE_LOG)
+        log = read_log(spark, self.changes, CHANGE_LOG)
         log = log.filter(F.col("event_date").isin(span) & (F.col("batch_id") <= batch_id))
         current = latest_per_key(log, ["transaction_id", "event_date"], ["batch_id"]).filter(F.col("put"))
         ranked = alerts.rank_poll_ticks(

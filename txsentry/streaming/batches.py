@@ -61,3 +61,55 @@ def run_until_idle(queries) -> None:
         err = q.exception()
         if err is not None:
             raise err
+
+
+SNAPSHOTS = "_snapshots"
+
+
+def _snapshot_root(root: str) -> str:
+    return f"{root.rstrip('/')}/{SNAPSHOTS}"
+
+
+def newest_snapshot(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """The newest complete snapshot of a batch log: (last batch it covers, folder)."""
+    base = _snapshot_root(root)
+    if not path_exists(spark, base):
+        return None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(base)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    best = None
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if not name.startswith("upto=") or not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        upto = int(name.split("=", 1)[1])
+        if best is None or upto > best[0]:
+            best = (upto, status.getPath().toString())
+    return best
+
+
+def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """A batch log as its newest snapshot plus every batch written after it."""
+    batches = read_batches(spark, root, schema)
+    snap = newest_snapshot(spark, root)
+    if snap is None:
+        return batches
+    upto, folder = snap
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(full).parquet(folder).unionByName(batches.filter(F.col("batch_id") > upto))
+
+
+def compact_log(
+    spark: SparkSession, root: str, schema: T.StructType, keys: list[str], order: list[str], upto: int
+) -> str:
+    """Snapshot the current row per key of batches up to ``upto`` into a new folder.
+
+    Readers then scan the snapshot and only the batches after it, instead of
+    every batch ever written. Nothing is deleted: older batch folders stay
+    until a retention policy removes them. Returns the snapshot folder.
+    """
+    current = latest_per_key(read_log(spark, root, schema).filter(F.col("batch_id") <= upto), keys, order)
+    folder = f"{_snapshot_root(root)}/upto={int(upto)}"
+    current.write.mode("errorifexists").parquet(folder)
+    return folder

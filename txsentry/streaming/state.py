@@ -20,7 +20,7 @@ from txsentry.functions.time import floor_timestamp
 from txsentry.operators import constraints, ingest
 from txsentry.runtime import shuffle_partitions
 from txsentry.sources.topic import read_transaction_stream
-from txsentry.streaming.batches import latest_per_key, read_batches, write_batch
+from txsentry.streaming.batches import latest_per_key, read_log, write_batch
 
 ORDER = ["arrival", "partition", "offset"]
 
@@ -94,7 +94,7 @@ def dedup_transactions(spark: SparkSession, source: dict, root: str, state_parti
 
 def read_dedup(spark: SparkSession, root: str) -> DataFrame:
     """The deduplicated messages: per id, its latest emitted first message."""
-    log = read_batches(spark, os.path.join(root, "first_messages"), FIRST_MESSAGE)
+    log = read_log(spark, os.path.join(root, "first_messages"), FIRST_MESSAGE)
     return latest_per_key(log, ["transaction_id"], ["batch_id"]).select(*FIRST_MESSAGE.fieldNames())
 
 
@@ -144,7 +144,7 @@ def minute_flag_counts(scored: DataFrame) -> DataFrame:
 
 def read_upserts(spark: SparkSession, root: str, name: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     """The table an upsert log describes: per key, the version of the latest batch."""
-    versions = read_batches(spark, os.path.join(root, name), schema)
+    versions = read_log(spark, os.path.join(root, name), schema)
     return latest_per_key(versions, keys, ["batch_id"]).select(*schema.fieldNames())
 
 
@@ -200,6 +200,6 @@ def user_running_totals_stream(spark: SparkSession, source: dict, root: str, sta
 
 def read_user_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per user: transactions, flagged, decimal total and latest event time of the counted messages."""
-    log = read_batches(spark, os.path.join(root, "first_valid_messages"), FIRST_MESSAGE)
+    log = read_log(spark, os.path.join(root, "first_valid_messages"), FIRST_MESSAGE)
     firsts = latest_per_key(log, ["transaction_id"], ["batch_id"]).select(*FIRST_MESSAGE.fieldNames())
     return _user_totals(firsts).select(*USER_TOTALS.fieldNames())

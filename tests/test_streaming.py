@@ -65,14 +65,16 @@ def test_history_stream_survives_restarts_and_batch_cuts(spark, small_dir, scrat
         os.rename(p, os.path.join(hidden, os.path.basename(p)))
     root = os.path.join(scratch, "run")
     stream_jobs.write_history_stream(spark, small_dir, root=root, source=_source(topic))
-    assert sorted(r["batch_id"] for r in ingest.batch_metrics(spark, root).collect()) == [0, 1]
+    history_batches = lambda: sorted(r["batch_id"] for r in ingest.batch_metrics(spark, root).collect() if r["sink"] == "history")
+    assert history_batches() == [0, 1]
     for p in paths[2:]:
         os.rename(os.path.join(hidden, os.path.basename(p)), p)
     again = stream_jobs.write_history_stream(spark, small_dir, root=root, source=_source(topic))
     assert _ids(again) == _ids(history_jobs.new_transactions_job(spark, small_dir))
     metrics = ingest.batch_metrics(spark, root).collect()
-    assert sorted(r["batch_id"] for r in metrics) == [0, 1, 2, 3]
-    assert sum(r["received"] for r in metrics) == pq.read_metadata(os.path.join(small_dir, "tx_messages.parquet")).num_rows
+    assert history_batches() == [0, 1, 2, 3]
+    received = sum(r["received"] for r in metrics if r["sink"] == "quarantine")
+    assert received == pq.read_metadata(os.path.join(small_dir, "tx_messages.parquet")).num_rows
     # Running again over the same input adds nothing.
     third = stream_jobs.write_history_stream(spark, small_dir, root=root, source=_source(topic))
     assert third.count() == again.count()

@@ -24,7 +24,7 @@ from txsentry.streaming.batches import run_until_idle
 
 
 def _config(spark: SparkSession, tables_dir: str, root: str, sinks, console_out: TextIO | None = None,
-            source: dict | None = None) -> ingest.PipelineConfig:
+            source: dict | None = None, history_mode: str = "probe") -> ingest.PipelineConfig:
     return ingest.PipelineConfig(
         source=source or table_source(spark, tables_dir),
         root=root,
@@ -32,6 +32,8 @@ def _config(spark: SparkSession, tables_dir: str, root: str, sinks, console_out:
         sinks=tuple(sinks),
         console_out=console_out,
         shuffle_partitions=default_state_partitions(spark),
+        history_mode=history_mode,
+        stored_history_source=table_source(spark, tables_dir, "tx_history"),
     )
 
 
@@ -39,15 +41,21 @@ def ingest_transactions(spark: SparkSession, tables_dir: str, root: str | None =
                         console_out: TextIO | None = None, source: dict | None = None) -> DataFrame:
     """Run the whole ingest application over the topic; return the history after the run."""
     root = root or run_folder(spark, "ingest_transactions")
-    ingest.run_pipeline(spark, _config(spark, tables_dir, root, ("history", "index", "console"), console_out, source), until_idle=True)
+    config = _config(spark, tables_dir, root, ("history", "index", "console"), console_out, source, history_mode="state")
+    ingest.run_pipeline(spark, config, until_idle=True)
     base = read_table(spark, tables_dir, "tx_history").select(*HISTORY_COLUMNS)
     return base.unionByName(ingest.appended_history(spark, root))
 
 
 def write_history_stream(spark: SparkSession, tables_dir: str, root: str | None = None, source: dict | None = None) -> DataFrame:
-    """Run the history sink alone; return the rows it appended."""
+    """Run the history sink alone; return the rows it appended.
+
+    The stored ids are streamed into the state store once, so each
+    micro-batch checks only its own ids.
+    """
     root = root or run_folder(spark, "write_history_stream")
-    ingest.run_pipeline(spark, _config(spark, tables_dir, root, ("history",), source=source), until_idle=True)
+    config = _config(spark, tables_dir, root, ("history",), source=source, history_mode="state")
+    ingest.run_pipeline(spark, config, until_idle=True)
     return ingest.appended_history(spark, root)
 
 

@@ -131,6 +131,10 @@ class Layout:
     def index_metrics(self) -> str:
         return self.path("index_metrics")
 
+    @property
+    def quarantine_metrics(self) -> str:
+        return self.path("quarantine_metrics")
+
     def checkpoint(self, sink: str) -> str:
         return self.path(os.path.join("checkpoints", sink))
 
@@ -301,6 +305,11 @@ class PipelineConfig:
     sinks: tuple[str, ...] = ("history", "index", "console")
     shuffle_partitions: int | None = None
     available_now: bool = False
+    # "probe": each micro-batch checks its ids against the stored history.
+    # "state": the stored ids are streamed into the state store once
+    # (needs ``stored_history_source``), so a micro-batch costs only its own lookups.
+    history_mode: str = "probe"
+    stored_history_source: dict[str, Any] | None = None
 
 
 def _start(
@@ -322,6 +331,17 @@ def _start(
 
 
 def start_history(spark: SparkSession, config: PipelineConfig):
+    if config.history_mode == "state":
+        from txsentry.streaming.history_state import start_stateful_history
+
+        if config.stored_history_source is None:
+            raise ValueError("history_mode='state' needs stored_history_source")
+        trigger = None if config.available_now else config.history_trigger
+        queries = start_stateful_history(
+            spark, config.source, config.stored_history_source, config.root, trigger, config.now,
+            config.history_store, config.shuffle_partitions, config.threshold, config.available_now,
+        )
+        return queries
     layout = Layout(config.root)
     stored = config.stored_history if config.stored_history is not None else spark.createDataFrame([], HISTORY)
     sink = HistorySink(stored, layout, config.threshold, config.now, store=config.history_store)
@@ -363,7 +383,10 @@ def run_pipeline(spark: SparkSession, config: PipelineConfig, until_idle: bool =
     is available in bounded batches and ends by itself (a backfill). Returns
     the queries.
     """
-    queries = [_STARTERS[s](spark, config) for s in config.sinks]
+    queries = []
+    for sink in config.sinks:
+        started = _STARTERS[sink](spark, config)
+        queries.extend(started if isinstance(started, list) else [started])
     if config.available_now:
         try:
             for q in queries:
@@ -396,7 +419,11 @@ def quarantined(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return read_batches(spark, Layout(root).metrics, METRICS)
+    """Per micro-batch metrics of the history sink and, in state mode, of its quarantine query."""
+    layout = Layout(root)
+    return read_batches(spark, layout.metrics, METRICS).unionByName(
+        read_batches(spark, layout.quarantine_metrics, METRICS)
+    )
 
 
 def printed_rows(spark: SparkSession, root: str) -> DataFrame:

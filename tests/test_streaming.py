@@ -1,6 +1,7 @@
 """Streaming jobs: equal to their batch definitions, whatever the batch cuts and restarts."""
 
 import datetime as dt
+import decimal
 import io
 import os
 from collections import Counter, defaultdict
@@ -285,3 +286,37 @@ def test_poll_report_stream_continues_after_compaction(spark, small_dir, scratch
     got = stream_jobs.alert_windows_stream(spark, small_dir, root=root, source=_source(topic))
     key = lambda df: sorted((r["tick"], r["rank"], r["transaction_id"]) for r in df.collect())
     assert key(got) == key(alert_jobs.alert_windows(spark, small_dir))
+
+
+def test_stateful_history_on_hand_built_messages(spark, scratch):
+    from txsentry.schemas import HISTORY, TOPIC_MESSAGE
+    from txsentry.streaming.history_state import start_stateful_history
+
+    t0 = dt.datetime(2025, 3, 20, tzinfo=dt.timezone.utc)
+
+    # Message bodies and the stored row below are made up for the test.
+    def body(tid, amount, currency="VND", user=1):
+        return ('{"transaction_id": "%s", "user_id": %d, "amount": %s, "currency": "%s", "timestamp": 1742428800000}'
+                % (tid, user, amount, currency)).encode()
+
+    rows = [
+        ("transactions", 0, 1, t0, 0, None, body("stored", 10)),
+        ("transactions", 0, 2, t0 + dt.timedelta(seconds=1), 0, None, body("b", 20)),
+        ("transactions", 1, 1, t0 + dt.timedelta(seconds=2), 0, None, body("b", 20)),
+        ("transactions", 0, 3, t0 + dt.timedelta(seconds=3), 0, None, body("c", 30, currency="TOO-LONG-CURRENCY")),
+        ("transactions", 0, 4, t0 + dt.timedelta(seconds=4), 0, None, body("c", 31)),
+        ("transactions", 0, 5, t0 + dt.timedelta(seconds=5), 0, None, b"not json"),
+        ("transactions", 1, 2, t0 + dt.timedelta(seconds=6), 0, None, body("b", 99999)),
+    ]
+    topic = os.path.join(scratch, "topic")
+    spark.createDataFrame(rows, TOPIC_MESSAGE).coalesce(1).write.parquet(topic)
+    hist_dir = os.path.join(scratch, "stored")
+    stored = [("stored", 1, decimal.Decimal("10.00"), "VND", 1742428800000, t0, None, None, False, t0)]
+    spark.createDataFrame(stored, HISTORY).write.parquet(hist_dir)
+    root = os.path.join(scratch, "run")
+    run_until_idle(start_stateful_history(spark, {"format": "parquet", "path": topic}, {"format": "parquet", "path": hist_dir}, root, trigger=None, state_partitions=2))
+    got = {r["transaction_id"]: r for r in ingest.appended_history(spark, root).collect()}
+    assert sorted(got) == ["b", "c"]
+    assert str(got["b"]["amount"]) == "20.00" and str(got["c"]["amount"]) == "31.00"
+    reasons = sorted(tuple(r["reasons"]) for r in ingest.quarantined(spark, root).collect())
+    assert reasons == [("currency_too_long",), ("null_id", "null_user", "null_amount", "null_currency", "null_timestamp")]

@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from txsentry.functions.literals import utc
 from txsentry.operators import history as hist

@@ -60,8 +60,10 @@ def score(
     users, merchants, locations = fit_profiles(history)
     x_all = _log_amount(F.col("amount"))
     pop = history.select(x_all.alias("x")).filter(F.col("x").isNotNull())
-    pop_mean = pop.agg(F.avg("x")).scalar()
-    pop_var = pop.agg(F.var_pop("x")).scalar()
+    # The population prior: one pass, one row to the driver.
+    prior = pop.agg(F.avg("x").alias("m"), F.var_pop("x").alias("v")).first()
+    pop_mean = F.lit(prior["m"] if prior["m"] is not None else 0.0)
+    pop_var = F.lit(prior["v"] if prior["v"] is not None else 1.0)
 
     k = F.lit(float(prior_weight))
     n = F.coalesce(F.col("n"), F.lit(0.0))

@@ -99,3 +99,8 @@ def shuffle_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
 def default_state_partitions(spark: SparkSession) -> int:
     """One state partition per core of the cluster."""
     return max(1, int(spark.sparkContext.defaultParallelism))
+
+
+def query_name(name: str) -> str:
+    """A streaming query name unique in the session (two runs of one job may be active at once)."""
+    return f"{name}-{uuid.uuid4().hex[:8]}"

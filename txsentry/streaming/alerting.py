@@ -13,7 +13,7 @@ from txsentry.config import ALERT_LATENESS_SECONDS, AMOUNT_THRESHOLD, LOOKBACK_S
 from txsentry.functions.ordering import arrival_key
 from txsentry.functions.time import utc_date
 from txsentry.operators import alerts, ingest
-from txsentry.runtime import shuffle_partitions
+from txsentry.runtime import query_name, shuffle_partitions
 from txsentry.sources.topic import read_transaction_stream
 from txsentry.sources.webhook import WebhookSender, deliver_alerts
 from txsentry.streaming.batches import latest_per_key, read_batches, read_log, write_batch
@@ -104,7 +104,7 @@ def start_alert_service(
         .writeStream.outputMode("update")
         .foreachBatch(AlertSink(root, sender))
         .option("checkpointLocation", os.path.join(root, "checkpoints", "alerts"))
-        .queryName("alert_service")
+        .queryName(query_name("alert_service"))
     )
     if trigger:
         w = w.trigger(processingTime=trigger)
@@ -257,7 +257,7 @@ def start_alert_windows(
         .writeStream.outputMode("update")
         .foreachBatch(WindowReportSink(root, lookback_s, every_s, k))
         .option("checkpointLocation", os.path.join(root, "checkpoints", "alert_windows"))
-        .queryName("alert_windows")
+        .queryName(query_name("alert_windows"))
     )
     if trigger:
         w = w.trigger(processingTime=trigger)

@@ -26,7 +26,7 @@ from txsentry.config import AMOUNT_THRESHOLD, HISTORY_TRIGGER
 from txsentry.functions.literals import instant
 from txsentry.functions.ordering import arrival_key
 from txsentry.operators import constraints, ingest
-from txsentry.runtime import shuffle_partitions
+from txsentry.runtime import query_name, shuffle_partitions
 from txsentry.schemas import HISTORY
 from txsentry.sources.stores import append_new_rows
 from txsentry.sources.topic import read_transaction_stream
@@ -135,13 +135,13 @@ def start_stateful_history(
         .writeStream.outputMode("update")
         .foreachBatch(StatefulHistorySink(layout, now, store))
         .option("checkpointLocation", layout.checkpoint("history_state"))
-        .queryName("history_state")
+        .queryName(query_name("history_state"))
     )
     quarantine = (
         read_transaction_stream(spark, source)
         .writeStream.foreachBatch(QuarantineSink(layout, threshold))
         .option("checkpointLocation", layout.checkpoint("quarantine"))
-        .queryName("quarantine")
+        .queryName(query_name("quarantine"))
     )
     if available_now:
         history = history.trigger(availableNow=True)

@@ -31,7 +31,7 @@ from txsentry.functions.literals import instant
 from txsentry.operators import constraints, ingest
 from txsentry.functions.time import utc_date
 from txsentry.operators.keys import BROADCAST_KEYS, first_transactions
-from txsentry.runtime import shuffle_partitions
+from txsentry.runtime import query_name, shuffle_partitions
 from txsentry.schemas import HISTORY, HISTORY_COLUMNS, INDEX_DOCUMENT_COLUMNS
 from txsentry.sources.stores import append_new_rows
 from txsentry.sources.topic import read_transaction_stream
@@ -321,7 +321,7 @@ def _start(
     partitions: int | None = None,
     available_now: bool = False,
 ):
-    w = df.writeStream.queryName(name).foreachBatch(writer).option("checkpointLocation", checkpoint)
+    w = df.writeStream.queryName(query_name(name)).foreachBatch(writer).option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)
     elif trigger:

@@ -18,7 +18,7 @@ from txsentry.functions.money import to_cents
 from txsentry.functions.ordering import arrival_key
 from txsentry.functions.time import floor_timestamp
 from txsentry.operators import constraints, ingest
-from txsentry.runtime import shuffle_partitions
+from txsentry.runtime import query_name, shuffle_partitions
 from txsentry.sources.topic import read_transaction_stream
 from txsentry.streaming.batches import latest_per_key, read_log, write_batch
 
@@ -78,7 +78,7 @@ def start_update_stream(
         df.writeStream.outputMode("update")
         .foreachBatch(writer or BatchLog(os.path.join(root, name)))
         .option("checkpointLocation", os.path.join(root, "checkpoints", name))
-        .queryName(name)
+        .queryName(query_name(name))
     )
     if trigger:
         w = w.trigger(processingTime=trigger)

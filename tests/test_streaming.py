@@ -319,3 +319,24 @@ def test_stateful_history_on_hand_built_messages(spark, scratch):
     assert str(got["b"]["amount"]) == "20.00" and str(got["c"]["amount"]) == "31.00"
     reasons = sorted(tuple(r["reasons"]) for r in ingest.quarantined(spark, root).collect())
     assert reasons == [("currency_too_long",), ("null_id", "null_user", "null_amount", "null_currency", "null_timestamp")]
+
+
+@pytest.fixture(scope="module")
+def odd_tables():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+def test_streams_equal_batch_on_odd_rows(spark, odd_tables, scratch):
+    topic = os.path.join(scratch, "topic")
+    _split_topic(odd_tables, topic, 3)
+    msgs = brute.load_messages(odd_tables)
+    got = stream_jobs.dedup_transaction_stream(spark, odd_tables, root=os.path.join(scratch, "d"), source=_source(topic))
+    want = {k: (m["partition"], m["offset"]) for k, m in brute.first_per_id(msgs).items()}
+    assert {r["transaction_id"]: (r["partition"], r["offset"]) for r in got.collect()} == want
+
+    windows = stream_jobs.alert_windows_stream(spark, odd_tables, root=os.path.join(scratch, "w"), source=_source(topic))
+    key = lambda df: sorted((r["tick"], r["rank"], r["transaction_id"]) for r in df.collect())
+    assert key(windows) == key(alert_jobs.alert_windows(spark, odd_tables))
+
+    appended = stream_jobs.write_history_stream(spark, odd_tables, root=os.path.join(scratch, "h"), source=_source(topic))
+    assert _ids(appended) == _ids(history_jobs.new_transactions_job(spark, odd_tables))

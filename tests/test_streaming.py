@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import brute
+from txsentry.operators import ingest as scoring
 from txsentry.plans import alert_jobs, history_jobs, stream_jobs
 from txsentry.sources.tables import read_table
 from txsentry.sources.topic import read_transaction_stream
@@ -340,3 +341,25 @@ def test_streams_equal_batch_on_odd_rows(spark, odd_tables, scratch):
 
     appended = stream_jobs.write_history_stream(spark, odd_tables, root=os.path.join(scratch, "h"), source=_source(topic))
     assert _ids(appended) == _ids(history_jobs.new_transactions_job(spark, odd_tables))
+
+
+def test_automatic_compaction_keeps_results(spark, small_dir, scratch):
+    from txsentry.streaming import batches
+    from txsentry.streaming.alerting import read_window_reports, start_alert_windows
+
+    topic = os.path.join(scratch, "topic")
+    _split_topic(small_dir, topic, 4)
+    root = os.path.join(scratch, "w")
+    run_until_idle(start_alert_windows(spark, _source(topic), root, state_partitions=4, compact_every=2))
+    assert batches.newest_snapshot(spark, os.path.join(root, "candidate_changes"))[0] == 3
+    key = lambda df: sorted((r["tick"], r["rank"], r["transaction_id"]) for r in df.collect())
+    assert key(read_window_reports(spark, root)) == key(alert_jobs.alert_windows(spark, small_dir))
+
+    mroot = os.path.join(scratch, "m")
+    scored = scoring.score_messages(read_transaction_stream(spark, _source(topic)))
+    log = state.BatchLog(os.path.join(mroot, "minute_counts"), keys=["minute"], compact_every=2)
+    run_until_idle([state.start_update_stream(state.minute_flag_counts(scored), mroot, "minute_counts", writer=log, state_partitions=4)])
+    assert batches.newest_snapshot(spark, os.path.join(mroot, "minute_counts"))[0] == 3
+    compacted = state.read_upserts(spark, mroot, "minute_counts", state.MINUTE_COUNTS, ["minute"])
+    plain = stream_jobs.minute_flag_counts_stream(spark, small_dir, root=os.path.join(scratch, "m2"), source=_source(topic))
+    assert sorted(map(tuple, compacted.collect())) == sorted(map(tuple, plain.collect()))

@@ -16,7 +16,7 @@ from txsentry.operators import alerts, ingest
 from txsentry.runtime import query_name, shuffle_partitions
 from txsentry.sources.topic import read_transaction_stream
 from txsentry.sources.webhook import WebhookSender, deliver_alerts
-from txsentry.streaming.batches import latest_per_key, read_batches, read_log, write_batch
+from txsentry.streaming.batches import latest_per_key, maybe_compact, read_batches, read_log, write_batch
 from txsentry.streaming.state import first_messages
 
 QUALIFYING = T.StructType(
@@ -189,10 +189,11 @@ REPORT = T.StructType(
 class WindowReportSink:
     """foreachBatch: record each changed id's state per event date, then re-rank the ticks it touches."""
 
-    def __init__(self, root: str, lookback_s: int, every_s: int, k: int):
+    def __init__(self, root: str, lookback_s: int, every_s: int, k: int, compact_every: int | None = None):
         self.changes = os.path.join(root, "candidate_changes")
         self.reports = os.path.join(root, "tick_reports")
         self.lookback_s, self.every_s, self.k = lookback_s, every_s, k
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -218,6 +219,9 @@ class WindowReportSink:
             touched = touched.select("tick").distinct().persist()
             self._report(spark, touched, batch_id)
             touched.unpersist()
+            maybe_compact(
+                spark, self.changes, CHANGE_LOG, ["transaction_id", "event_date"], ["batch_id"], batch_id, self.compact_every
+            )
         finally:
             batch.unpersist()
 
@@ -249,13 +253,14 @@ def start_alert_windows(
     threshold: float = AMOUNT_THRESHOLD,
     trigger: str | None = None,
     state_partitions: int | None = None,
+    compact_every: int | None = None,
 ):
     """Start the streaming poll report."""
     scored = ingest.score_messages(read_transaction_stream(spark, source), threshold)
     w = (
         candidate_changes(scored)
         .writeStream.outputMode("update")
-        .foreachBatch(WindowReportSink(root, lookback_s, every_s, k))
+        .foreachBatch(WindowReportSink(root, lookback_s, every_s, k, compact_every))
         .option("checkpointLocation", os.path.join(root, "checkpoints", "alert_windows"))
         .queryName(query_name("alert_windows"))
     )

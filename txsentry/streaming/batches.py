@@ -113,3 +113,24 @@ def compact_log(
     folder = f"{_snapshot_root(root)}/upto={int(upto)}"
     current.write.mode("errorifexists").parquet(folder)
     return folder
+
+
+def maybe_compact(
+    spark: SparkSession,
+    root: str,
+    schema: T.StructType,
+    keys: list[str],
+    order: list[str],
+    batch_id: int,
+    every: int | None,
+) -> None:
+    """Compact a log after every ``every``-th micro-batch (no-op when ``every`` is unset).
+
+    A replayed batch finds its snapshot already written and leaves it.
+    """
+    if not every or (batch_id + 1) % every:
+        return
+    snap = newest_snapshot(spark, root)
+    if snap is not None and snap[0] >= batch_id:
+        return
+    compact_log(spark, root, schema, keys, order, batch_id)

@@ -20,7 +20,7 @@ from txsentry.functions.time import floor_timestamp
 from txsentry.operators import constraints, ingest
 from txsentry.runtime import query_name, shuffle_partitions
 from txsentry.sources.topic import read_transaction_stream
-from txsentry.streaming.batches import latest_per_key, read_log, write_batch
+from txsentry.streaming.batches import latest_per_key, maybe_compact, read_log, write_batch
 
 ORDER = ["arrival", "partition", "offset"]
 
@@ -61,13 +61,21 @@ def first_messages(decoded: DataFrame, schema: T.StructType = FIRST_MESSAGE, key
 
 
 class BatchLog:
-    """foreachBatch writer: each micro-batch's rows into its own ``batch_id`` partition."""
+    """foreachBatch writer: each micro-batch's rows into its own ``batch_id`` partition.
 
-    def __init__(self, root: str):
+    With ``keys`` and ``compact_every`` the log is snapshotted (latest row per
+    key) after every ``compact_every``-th batch, so readers stay fast.
+    """
+
+    def __init__(self, root: str, keys: list[str] | None = None, compact_every: int | None = None):
         self.root = root
+        self.keys = keys
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, self.root, batch_id)
+        if self.keys and self.compact_every:
+            maybe_compact(batch.sparkSession, self.root, batch.schema, self.keys, ["batch_id"], batch_id, self.compact_every)
 
 
 def start_update_stream(

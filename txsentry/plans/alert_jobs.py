@@ -165,6 +165,7 @@ def alert_poll_service(
     root = root or run_folder(spark, "alert_poll_service")
     ranked = alerts.alert_windows(scored_messages(spark, tables_dir, threshold), lookback_s, every_s, k)
     shaped = ranked.select("tick", "rank", *alerts.alert_columns(threshold)).withColumn("alert_json", alerts.alert_json())
+    shaped = shaped.select("tick", "rank", "transaction_id", "title", *alerts.ALERT_FIELDS[2:], "alert_json")
     shaped.write.mode("errorifexists").parquet(os.path.join(root, "alerts"))
     stored = spark.read.parquet(os.path.join(root, "alerts"))
     sender = WebhookSender(webhook_url) if webhook_url else None

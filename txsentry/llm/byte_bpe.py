@@ -35,7 +35,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 
 # Words remembered by a Python worker before it starts anew.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 600_000
 
 
 def byte_characters() -> list[str]:
@@ -88,7 +88,7 @@ class _Spaced(dict):
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace():
             raise _RunOfSpace
-        ids = self[word] = self.encode(" " + word)
+        ids = self[word] = self.encode(word)
         return ids
 
 
@@ -105,15 +105,23 @@ class Encoder:
         self.words = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
         self.characters = dict(enumerate(byte_characters()))
         self.known: dict[str, bytes] = {}
-        self.spaced = _Spaced(self._word)
+        self.spaced = _Spaced(self._after_space)
 
     def _piece(self, piece: str) -> bytes:
         ids = self.known.get(piece)
         if ids is None:
             mapped = piece.encode().decode("latin-1").translate(self.characters)
-            ids = self.known[piece] = array("I", [t.id for t in self.tokenizer.model.tokenize(mapped)]).tobytes()
+            ids = self.known[piece] = self._merged(mapped)
         return ids
 
+    def _merged(self, mapped: str) -> bytes:
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(mapped)]).tobytes()
+
+    def _after_space(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():  # one piece, whose letters stand for themselves
+            return self._merged(self.characters[0x20] + word)
+        return self._word(" " + word)
+
     def _word(self, word: str) -> bytes:
         if max(word) < "ɐ":  # letters and digits that every Unicode version agrees on
             return b"".join(map(self._piece, self.pieces.findall(word)))

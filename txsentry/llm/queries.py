@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txsentry.llm import byte_bpe, exact_copies, sharding, token_files, warc
+from txsentry.llm import byte_bpe, exact_copies, near_copies, page_text, sharding, token_files, warc
 from txsentry.runtime import run_folder
 from txsentry.sources.tables import read_table
 
@@ -47,6 +47,17 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of near copies, and the one that stays."""
+    return near_copies.near_copy_groups(read_table(spark, tables_dir, "documents"))
+
+
+def main_texts_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page's main text and its length in characters."""
+    texts = page_text.extract_text(read_table(spark, tables_dir, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages to web archives, read the archives back, and report each page's record."""
     path = run_folder(spark, "archives")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txsentry.llm import byte_bpe, exact_copies, near_copies, page_text, sharding, token_files, warc
+from txsentry.llm import byte_bpe, decontamination, exact_copies, near_copies, page_text, sharding, token_files, toxicity, warc
 from txsentry.runtime import run_folder
 from txsentry.sources.tables import read_table
 
@@ -27,6 +27,16 @@ def token_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_files.token_positions(spark, path)
 
 
+def toxicity_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt without the labels of the held-out quarter."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    scorer = toxicity.fit_scorer(docs, labels.filter(~toxicity.is_held_out(F.col("doc_id"))))
+    scored = toxicity.with_toxicity(docs.select("doc_id", "text"), scorer, name="score")
+    return scored.select(
+        "doc_id", toxicity.is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    )
+
+
 def exact_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of equal texts, and the one that stays."""
     return exact_copies.exact_copy_groups(read_table(spark, tables_dir, "documents"))
@@ -47,6 +57,12 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document that holds an item of the benchmark, with the item."""
+    docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.benchmark_leaks(docs, benchmark).drop("text_hash")
+
+
 def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of near copies, and the one that stays."""
     return near_copies.near_copy_groups(read_table(spark, tables_dir, "documents"))

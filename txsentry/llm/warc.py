@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from txsentry.llm.storage import stored
+
 RECORD_END = "\r\n\r\n"
 
 # Longest block of one record; what is longer continues in further records.
@@ -83,11 +85,12 @@ def _base32(sha1: bytes) -> str:
 def with_revisits(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``payload``, ``digest`` and ``refers_to`` (null for a response; ``is_revisit`` tells)."""
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    keyed = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
+    keyed = pages.select("page_id", "url", payload.alias("payload"), F.unhex(F.sha1(payload)).alias("digest"))
     # Only payloads that several pages share have a row here.
     first = F.min(F.struct(F.col("page_id").isNull().alias("no_id"), F.col("page_id").alias("id")))
     shared = keyed.groupBy("digest").agg(first.alias("first"), F.count(F.lit(1)).alias("pages")).filter("pages > 1")
-    joined = keyed.join(shared.select("digest", "first"), "digest", "left")
+    # Written out, its size is known to the planner, which may then leave the payloads where they are.
+    joined = keyed.join(stored(shared.select("digest", "first"), "shared-payloads"), "digest", "left")
     is_first = F.col("first").isNotNull() & F.col("page_id").eqNullSafe(F.col("first.id"))
     # The first page may itself be repeated; then one of its rows is the response.
     copy = F.row_number().over(Window.partitionBy("digest").orderBy(F.col("url").asc_nulls_last()))
@@ -123,13 +126,13 @@ def _record(headers: list[tuple[str, object]], block: bytes) -> bytes:
     return f"WARC/1.1\r\n{lines}\r\n".encode() + block
 
 
-def page_records(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, is_revisit: bool, date: str) -> Iterator[bytes]:
+def page_records(page_id: int | None, url: str | None, payload: bytes, digest: bytes, refers_to: int | None, is_revisit: bool, date: str) -> Iterator[bytes]:
     """The records of one page: a revisit, or a response with its continuations."""
     record_id = f"<urn:uuid:{uuid.uuid4()}>"
     head = [
         ("WARC-Date", date),
         ("WARC-Target-URI", None if url is None else "".join(url.splitlines())),
-        ("WARC-Payload-Digest", f"sha1:{_base32(bytes.fromhex(digest))}"),
+        ("WARC-Payload-Digest", f"sha1:{_base32(digest)}"),
         ("Page-ID", page_id),
     ]
     if is_revisit:

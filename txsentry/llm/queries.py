@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txsentry.llm import byte_bpe, decontamination, exact_copies, near_copies, page_text, sharding, token_files, toxicity, warc
+from txsentry.llm import byte_bpe, decontamination, exact_copies, near_copies, page_text, repeated_passages, sharding, token_files, toxicity, warc
 from txsentry.runtime import run_folder
 from txsentry.sources.tables import read_table
 
@@ -57,6 +57,15 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of what is left."""
+    cut = repeated_passages.drop_repeated_passages(read_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def benchmark_leaks_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document that holds an item of the benchmark, with the item."""
     docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))

@@ -4,7 +4,8 @@ Texts become templates: numbers, the units after them, and names turn into
 typed placeholders. Windows of five template words of the benchmark are joined
 with those of the documents by hash. A document holds an item when it has at
 least three quarters of the item's windows, and when the slots agree: wherever
-the item repeats a value, the document repeats the value in its place.
+the item repeats a value, the document has that value too, or repeats the one
+it has in its place.
 
 Words are compared in lower case without the signs around them. A name is a
 capitalised word inside a sentence. Null and empty texts hold nothing. Items of
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txsentry.llm.storage import stored
@@ -41,30 +42,34 @@ _EDGE = re.compile(r"^[^\w$€£]+|[^\w%]+$")
 
 # What a word can be.
 EMPTY, PLAIN, NUMBER, UNIT = range(4)
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _PLACEHOLDER = {kind: xxhash.xxh3_64_intdigest(f"<{kind}>") for kind in ("number", "unit", "name")}
 
 
 class _Words(dict):
-    """Numbers for words, and what is known of each word by its number."""
+    """Numbers for words, and what is known of each word at its number."""
 
     def __init__(self) -> None:
-        self.value: list[int] = []
-        self.kind: list[int] = []
-        self.capital: list[bool] = []
-        self.ends: list[bool] = []
+        self.value = np.zeros(1 << 16, np.uint64)
+        self.kind = np.zeros(1 << 16, np.int8)
+        self.capital = np.zeros(1 << 16, bool)
+        self.ends = np.zeros(1 << 16, bool)
 
     def __missing__(self, word: str) -> int:
+        at = len(self)
+        if at == len(self.value):
+            for name, known in vars(self).items():
+                setattr(self, name, np.concatenate([known, np.zeros_like(known)]))
         bare = _EDGE.sub("", word)
         lower = bare.lower()
         number = _NUMBER.fullmatch(lower)
-        kind = EMPTY if not bare else NUMBER if number and (number[1] in ("", "%") or number[1] in UNITS) else UNIT if lower in UNITS else PLAIN
-        self.value.append(xxhash.xxh3_64_intdigest(lower))
-        self.kind.append(kind)
-        self.capital.append(bare[:1].isupper() and not bare[1:].isupper())
-        self.ends.append(word.rstrip("\"')]")[-1:] in (".", "!", "?", ":"))
-        at = self[word] = len(self.value) - 1
+        is_number = number and (number[1] in ("", "%") or number[1] in UNITS)
+        self.value[at] = xxhash.xxh3_64_intdigest(lower)
+        self.kind[at] = EMPTY if not bare else NUMBER if is_number else UNIT if lower in UNITS else PLAIN
+        self.capital[at] = bare[:1].isupper() and not bare[1:].isupper()
+        self.ends[at] = word.rstrip("\"')]")[-1:] in (".", "!", "?", ":")
+        self[word] = at
         return at
 
 
@@ -76,20 +81,19 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     global _words
     if len(_words) > REMEMBERED_WORDS:
         _words = _Words()
-    lines = (text or "").split()
-    at = [_words[word] for word in lines]
-    kind = np.array([_words.kind[i] for i in at], np.int8)
-    value = np.array([_words.value[i] for i in at], np.uint64)
-    capital = np.array([_words.capital[i] for i in at], bool)
-    starts = np.array([True, *(_words.ends[i] for i in at[:-1])][: len(at)], bool)
+    words = (text or "").split()
+    at = np.fromiter(map(_words.__getitem__, words), np.int64, len(words))
+    kind, value = _words.kind[at], _words.value[at]
+    starts = np.concatenate([[True], _words.ends[at]])[: len(at)]
+    name = _words.capital[at] & ~starts & (kind == PLAIN)
     real = kind != EMPTY
-    kind, value, name = kind[real], value[real], (capital & ~starts & (kind == PLAIN))[real]
+    kind, value, name = kind[real], value[real], name[real]
     after_number = np.concatenate([[False], kind[:-1] == NUMBER])[: len(kind)]
-    words = value.copy()
-    words[kind == NUMBER] = _PLACEHOLDER["number"]
-    words[(kind == UNIT) & after_number] = _PLACEHOLDER["unit"]
-    words[name] = _PLACEHOLDER["name"]
-    return words, value, words != value
+    placed = value.copy()
+    placed[kind == NUMBER] = _PLACEHOLDER["number"]
+    placed[(kind == UNIT) & after_number] = _PLACEHOLDER["unit"]
+    placed[name] = _PLACEHOLDER["name"]
+    return placed, value, placed != value
 
 
 def windows(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,21 +138,23 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.xxhash64("text"), "text").distinct()
     known = stored(_window_rows(items, "item_id long, item_text long, hash long, item_value long, slot boolean"), "benchmark-windows")
+    known = known.withColumn("repeated", F.col("slot") & (F.count(F.lit(1)).over(Window.partitionBy("item_id", "item_text", "item_value", "slot")) > 1))
     sizes = known.groupBy("item_id", "item_text").agg(F.count_distinct("hash").alias("windows"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col), text_col)
     found = _window_rows(texts, "id long, text_hash long, hash long, value long, doc_slot boolean").join(known, "hash")
-    values = F.when(F.col("slot"), F.col("item_value"))
-    pairs = F.when(F.col("slot"), F.struct("item_value", "value"))
+    values = F.when(F.col("repeated"), F.col("item_value"))
+    verbatim = F.when(F.col("repeated") & (F.col("item_value") == F.col("value")), F.col("item_value"))
+    pairs = F.when(F.col("repeated"), F.struct("item_value", "value"))
     changed = F.when(F.col("slot") & (F.col("item_value") != F.col("value")), F.col("item_value"))
     matches = found.groupBy("id", "text_hash", "item_id", "item_text").agg(
         F.size(F.collect_set("hash")).alias("matched"),
         F.size(F.collect_set(values)).alias("values"),
+        F.size(F.collect_set(verbatim)).alias("verbatim"),
         F.size(F.collect_set(pairs)).alias("pairs"),
         F.size(F.collect_set(changed)).alias("reworded_slots"),
     )
-    held = matches.join(sizes, ["item_id", "item_text"]).filter(
-        (100 * F.col("matched") >= SHARE_PERCENT * F.col("windows")) & (100 * F.col("values") >= SHARE_PERCENT * F.col("pairs"))
-    )
+    agree = (F.col("verbatim") == F.col("values")) | (100 * F.col("values") >= SHARE_PERCENT * F.col("pairs"))
+    held = matches.join(sizes, ["item_id", "item_text"]).filter(agree & (100 * F.col("matched") >= SHARE_PERCENT * F.col("windows")))
     share = F.col("matched") / F.col("windows")
     return held.select(F.col("id").alias(id_col), "item_id", share.alias("share"), "reworded_slots", "text_hash")
 

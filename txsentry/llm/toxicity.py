@@ -54,7 +54,7 @@ LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâäæçèéêëìíîïñòóôöù
 SYMBOLS = 64
 BORDER = 0
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 
 _SYMBOL = np.zeros(1 << 16, np.int64)
 for _n, _letter in enumerate(LETTERS, 1):

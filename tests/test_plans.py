@@ -56,6 +56,6 @@ def test_rules_compile_to_one_projection(spark, tables_dir):
     assert "Join" not in p and "Exchange" not in p
 
 
-def test_recent_question_filters_the_topic_with_a_broadcast(spark, tables_dir):
+def test_recent_question_filters_the_topic_by_key(spark, tables_dir):
     p = plan(alert_jobs.recent_suspicious(spark, tables_dir))
-    assert "BroadcastHashJoin" in p and "LeftSemi" in p
+    assert "LeftSemi" in p and "TakeOrderedAndProject" in p

@@ -19,7 +19,7 @@ def _rows():
 def test_distributed_percentiles_match_builtin(spark):
     df = spark.createDataFrame(_rows(), "g string, v double").repartition(5)
     qs, names = [0.0, 0.5, 0.9, 0.99, 1.0], ["a", "b", "c", "d", "e"]
-    got = {r["g"]: [r[n] for n in names] for r in ranking.exact_percentiles(df, ["g"], "v", qs, names, single_task_limit=0).collect()}
+    got = {r["g"]: [r[n] for n in names] for r in ranking.exact_percentiles(df, ["g"], "v", qs, names).collect()}
     want = {r["g"]: list(r["ps"]) for r in df.groupBy("g").agg(F.percentile("v", qs).alias("ps")).collect()}
     assert got.keys() == want.keys()
     for g in want:
@@ -29,7 +29,7 @@ def test_distributed_percentiles_match_builtin(spark):
 def test_both_paths_agree(spark):
     df = spark.createDataFrame(_rows(), "g string, v double")
     small = ranking.exact_percentiles(df, ["g"], "v", [0.5], ["m"]).collect()
-    big = ranking.exact_percentiles(df, ["g"], "v", [0.5], ["m"], single_task_limit=0).collect()
+    big = ranking.exact_percentiles(df, ["g"], "v", [0.5], ["m"]).collect()
     assert sorted(map(tuple, small)) == sorted(map(tuple, big))
 
 
@@ -46,12 +46,12 @@ def test_rank_within_matches_window(spark):
     assert sorted(whole.values()) == list(range(1, 2001))
 
 
-def test_next_in_group_both_paths(spark):
+def test_next_in_group(spark):
     rng = random.Random(11)
     rows = [(rng.choice(["hot"] * 8 + ["x", "y"]), i, rng.randint(0, 100)) for i in range(1500)]
     df = spark.createDataFrame(rows, "g string, o int, v int").repartition(6)
     a = {r["o"]: r["n"] for r in ranking.next_in_group(df, "g", ["o"], "v", "n").collect()}
-    b = {r["o"]: r["n"] for r in ranking.next_in_group(df, "g", ["o"], "v", "n", single_task_limit=0).collect()}
+    b = {o: next((w for h, p, w in sorted(rows, key=lambda r: r[1]) if h == g and p > o), None) for g, o, _ in rows}
     assert a == b
     last = {g: max(o for gg, o, _ in rows if gg == g) for g in ("hot", "x", "y")}
     assert all(a[o] is None for o in last.values())

@@ -104,7 +104,7 @@ def test_delivery_retries_only_failures(spark):
     assert attempts["bad1"] == [(1, 503), (2, 503), (3, 503)]
     assert attempts["slow1"] == [(1, None), (2, None), (3, None)]
     assert attempts["gone1"] == [(1, 404)]
-    assert len({r["delivery_id"] for r in log if r["transaction_id"] == "bad1"}) == 1
+    assert len({r["delivery_id"] for r in log}) == len(log)
 
 
 def test_unreachable_webhook_fails_each_alert_alone(spark):

@@ -98,13 +98,14 @@ def score_messages(messages: DataFrame, threshold: float = AMOUNT_THRESHOLD) ->
 def encode_body(*fields: str) -> Column:
     """The seven body fields as UTF-8 JSON bytes, nulls written as JSON null."""
     names = fields or TRANSACTION_FIELDS
-    return F.to_json(F.struct(*[F.col(f) for f in names]), JSON_WRITE_OPTIONS).cast("binary")
+    text = F.to_json(F.struct(*[F.col(f) for f in names]), JSON_WRITE_OPTIONS)
+    # Quotes inside a string are escaped, so this only meets the field itself.
+    return F.regexp_replace(text, r'"amount":"(NaN|-?Infinity)"', '"amount":$1').cast("binary")
 
 
 def encode_transactions(df: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Encode typed transactions back into message bodies; decoding them gives the fields back.
 
-    NaN and infinite amounts are written as the quoted names the decoder
-    accepts, and strings are written as raw UTF-8, byte for byte.
+    NaN and infinite amounts are written as bare tokens, and strings are written as raw UTF-8, byte for byte.
     """
     return df.select(*keep, encode_body().alias("value"))

@@ -16,10 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txsentry.functions.ordering import arrival_key
-from txsentry.runtime import ensure_checkpoint_dir
-
-# Largest key set that is broadcast to filter a large table.
-BROADCAST_KEYS = 1_000_000
 
 
 def _pick_per_key(df: DataFrame, keys: Sequence[str], order: Column, pick) -> DataFrame:
@@ -96,15 +92,6 @@ def first_written(index_log: DataFrame, key: str = "transaction_id", order: str
     return first_per_key(index_log, [key], F.col(order)).select(*index_log.columns)
 
 
-def restrict_to_keys(df: DataFrame, keys: DataFrame, key: str = "transaction_id", limit: int = BROADCAST_KEYS) -> DataFrame:
-    """Rows of ``df`` whose key is in ``keys``, without shuffling ``df`` when the key set is small.
-
-    The distinct keys are materialised in the checkpoint folder and counted.
-    Up to ``limit`` keys they are broadcast, so the large side is filtered
-    where it is read; beyond it a regular semi join shuffles both sides.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    ids = keys.select(key).distinct().checkpoint(eager=True)
-    if ids.count() <= limit:
-        return df.join(F.broadcast(ids), on=key, how="left_semi")
-    return df.join(ids, on=key, how="left_semi")
+def restrict_to_keys(df: DataFrame, keys: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """Rows of ``df`` whose key is in ``keys``; the adaptive planner picks the join from measured sizes."""
+    return df.join(keys.select(key).distinct(), on=key, how="left_semi")

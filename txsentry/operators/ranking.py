@@ -21,9 +21,6 @@ from txsentry.runtime import ensure_checkpoint_dir
 
 _LOW_BITS = (1 << 33) - 1
 
-# Largest group whose values one task may hold for an exact percentile.
-SINGLE_TASK_LIMIT = 5_000_000
-
 
 def global_positions(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Add ``_pos``: the 0-based position of every row in ``order`` (which must be total).
@@ -70,27 +67,13 @@ def exact_percentiles(
     value: str,
     quantiles: Sequence[float],
     names: Sequence[str],
-    single_task_limit: int = SINGLE_TASK_LIMIT,
 ) -> DataFrame:
     """Per group: percentiles of ``value`` with linear interpolation at position ``p * (n - 1)``.
 
-    Null values are ignored; a group with no values is absent. The largest
-    group is measured first: when every group fits ``single_task_limit``
-    values, Spark's exact ``percentile`` aggregate runs; otherwise the rows are
-    sorted across all tasks and only the rows at the needed positions are
-    read back.
+    Null values are ignored; a group with no values is absent. The rows are
+    sorted across all tasks and only those at the needed positions are read back.
     """
     values = df.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    largest = values.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
-    if largest <= single_task_limit:
-        ps = values.groupBy(*groups).agg(F.percentile("_v", list(quantiles)).alias("_ps"))
-        return ps.select(*groups, *[F.col("_ps")[i].alias(n) for i, n in enumerate(names)])
-    return _distributed_percentiles(values, groups, quantiles, names)
-
-
-def _distributed_percentiles(
-    values: DataFrame, groups: Sequence[str], quantiles: Sequence[float], names: Sequence[str]
-) -> DataFrame:
     positioned = global_positions(values, [*[F.col(g) for g in groups], F.col("_v")])
     stats = positioned.groupBy(*groups).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
     wanted = []
@@ -105,34 +88,11 @@ def _distributed_percentiles(
         lo = F.max(F.when((F.col("q") == i) & (F.col("side") == 0), F.col("_v")))
         hi = F.max(F.when((F.col("q") == i) & (F.col("side") == 1), F.col("_v")))
         at = F.lit(float(q)) * (F.first("_n") - 1)
-        aggs.append((lo + (hi - lo) * (at - F.floor(at))).alias(names[i]))
+        between = (F.ceil(at) - at) * lo + (at - F.floor(at)) * hi
+        aggs.append(F.when(F.floor(at) == at, lo).otherwise(between).alias(names[i]))
     return picked.groupBy(*groups).agg(*aggs)
 
 
-def next_in_group(
-    df: DataFrame,
-    group: str,
-    order: Sequence[str],
-    value: str,
-    name: str,
-    single_task_limit: int = SINGLE_TASK_LIMIT,
-) -> DataFrame:
-    """Add ``name``: ``value`` of the next row of the same group in ``order`` (null for the last).
-
-    With every group within ``single_task_limit`` rows this is a window
-    ``lead``. Otherwise rows are placed by the distributed sort and each row
-    is joined to the row one position later, which spreads a huge group over
-    every task.
-    """
-    largest = df.groupBy(group).count().agg(F.max("count")).first()[0] or 0
-    if largest <= single_task_limit:
-        w = Window.partitionBy(group).orderBy(*order)
-        return df.withColumn(name, F.lead(value).over(w))
-    positioned = global_positions(df, [F.col(group), *[F.col(c) for c in order]])
-    following = positioned.select(
-        (F.col("_pos") - 1).alias("_pos"), F.col(group).alias("_next_group"), F.col(value).alias("_next_value")
-    )
-    joined = positioned.join(following, on="_pos", how="left")
-    return joined.withColumn(
-        name, F.when(F.col("_next_group") == F.col(group), F.col("_next_value"))
-    ).drop("_pos", "_next_group", "_next_value")
+def next_in_group(df: DataFrame, group: str, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: ``value`` of the next row of the same group in ``order`` (null for the last)."""
+    return df.withColumn(name, F.lead(value).over(Window.partitionBy(group).orderBy(*order)))

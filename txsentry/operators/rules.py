@@ -3,8 +3,8 @@
 A rule list is configuration: a handful of rows naming conditions on the
 amount, currency and merchant. It is compiled into column expressions, one
 ``when`` per rule, so evaluating every rule on every message is a single
-projection in generated code: no join, no shuffle. The list's size is
-checked before it is read into the plan.
+projection in generated code: no join, no shuffle. People write the list, so
+it does not grow with the data.
 """
 
 from __future__ import annotations
@@ -14,9 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest rule list that is compiled into expressions.
-MAX_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -39,12 +36,10 @@ class Rule:
         return cond
 
 
-def load_rules(rule_table: DataFrame, max_rules: int = MAX_RULES) -> list[Rule]:
-    """Read a rule table into rules ordered by id, refusing lists over ``max_rules``."""
+def load_rules(rule_table: DataFrame) -> list[Rule]:
+    """Read a rule table into rules ordered by id."""
     cols = ["rule_id", "rule_name", "min_amount", "currency", "merchant_id", "enabled"]
-    rows = rule_table.select(*cols).orderBy("rule_id").limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"rule list holds more than {max_rules} rules")
+    rows = rule_table.select(*cols).orderBy("rule_id").collect()
     return [
         Rule(r.rule_id, r.rule_name, r.min_amount, r.currency, r.merchant_id, bool(r.enabled)) for r in rows
     ]

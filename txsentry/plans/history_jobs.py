@@ -170,7 +170,8 @@ def backfill_history_from_index(
     if stores.store_exists(spark, store):
         known = known.unionByName(stores.read_store(spark, store).select("transaction_id"))
     recovered = hist.backfill_from_index(read_table(spark, tables_dir, "index_log"), known, now)
-    stores.append_new_rows(recovered, store)
+    if not stores.append_new_rows(recovered, store) and not stores.store_exists(spark, store):
+        return spark.createDataFrame([], HISTORY).select(*HISTORY_COLUMNS)
     return stores.read_store(spark, store, HISTORY).select(*HISTORY_COLUMNS)
 
 

@@ -14,6 +14,7 @@ import datetime as dt
 import logging
 import random
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,6 +30,14 @@ ship_package_code()
 log = logging.getLogger("txsentry.alerts")
 
 
+def _log_alerts() -> None:
+    """Let alerts through to the executor's log, whose default level hides them."""
+    if not log.isEnabledFor(logging.INFO):
+        log.setLevel(logging.INFO)
+    if not log.hasHandlers():
+        log.addHandler(logging.StreamHandler())
+
+
 @dataclass(frozen=True)
 class WebhookSender:
     """HTTP POST of one JSON alert with a timeout and bounded retries."""
@@ -44,7 +53,7 @@ class WebhookSender:
             self.url,
             data=payload.encode("utf-8"),
             method="POST",
-            headers={"Content-Type": "application/json", "Idempotency-Key": idempotency_key},
+            headers={"Content-Type": "application/json", "Idempotency-Key": urllib.parse.quote(idempotency_key)},
         )
         try:
             with urllib.request.urlopen(req, timeout=self.timeout_s) as resp:
@@ -57,6 +66,8 @@ class WebhookSender:
             if "timed out" in str(exc):
                 return None, "timeout"
             return None, f"connection error: {exc}"
+        except Exception as exc:  # whatever goes wrong concerns this alert alone
+            return None, f"{type(exc).__name__}: {exc}"
 
 
 def _retryable(status: int | None) -> bool:
@@ -69,17 +80,17 @@ def _deliver_partition(sender: WebhookSender | None, sleep=None):
     pause = sleep or time.sleep
 
     def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        _log_alerts()
         for pdf in batches:
             rows = []
             for tid, payload in zip(pdf["transaction_id"], pdf["alert_json"]):
                 log.info("ALERT %s", payload)
                 if sender is None:
                     continue
-                delivery = random.getrandbits(62)
                 for attempt in range(1, sender.max_attempts + 1):
                     sent_at = dt.datetime.now(dt.timezone.utc)
                     status, error = sender.post(payload, str(tid))
-                    rows.append((delivery, tid, attempt, sent_at, status, error, payload))
+                    rows.append((random.getrandbits(62), tid, attempt, sent_at, status, error, payload))
                     if status is not None and 200 <= status <= 299:
                         break
                     if not _retryable(status):

@@ -19,6 +19,7 @@ import datetime as dt
 import logging
 import os
 import sys
+import time
 from dataclasses import dataclass
 from typing import Any, TextIO
 
@@ -30,7 +31,7 @@ from txsentry.config import AMOUNT_THRESHOLD, HISTORY_TRIGGER
 from txsentry.functions.literals import instant
 from txsentry.operators import constraints, ingest
 from txsentry.functions.time import utc_date
-from txsentry.operators.keys import BROADCAST_KEYS, first_transactions
+from txsentry.operators.keys import first_transactions, last_per_key
 from txsentry.runtime import query_name, shuffle_partitions
 from txsentry.schemas import HISTORY, HISTORY_COLUMNS, INDEX_DOCUMENT_COLUMNS
 from txsentry.sources.stores import append_new_rows
@@ -206,16 +207,12 @@ class HistorySink:
     def _already_stored(self, spark: SparkSession, firsts: DataFrame, batch_id: int) -> DataFrame:
         """Ids of this batch that the store already holds.
 
-        The store is probed with the batch's ids: counted first, and broadcast
-        when there are at most ``BROADCAST_KEYS`` of them, so only the id column
-        of the store is scanned and nothing of it is shuffled (a larger batch
-        falls back to a shuffled semi join). With ``same_date_duplicates``
+        The store is probed with the batch's ids, so only its id column is
+        scanned. With ``same_date_duplicates``
         (resends keep their event time) and a store laid out by
         ``event_date``, only the batch's dates are read.
         """
         ids = firsts.select("transaction_id")
-        if firsts.count() <= BROADCAST_KEYS:
-            ids = F.broadcast(ids)
         earlier = read_batches(spark, self.layout.history, HISTORY).filter(F.col("batch_id") != batch_id)
         stores = [self.stored, earlier]
         if self.same_date_duplicates:
@@ -252,7 +249,8 @@ class IndexSink:
             aside = scored.filter(~has_id).select(*QUARANTINE.fieldNames()[:4])
             write_batch(aside, self.layout.index_set_aside, batch_id)
             n_out = _observed_count(written, "n")
-            write_batch(_metrics_row(spark, "index", n_out, n_out, 0), self.layout.index_metrics, batch_id)
+            n_aside = scored.filter(~has_id).count()
+            write_batch(_metrics_row(spark, "index", n_out + n_aside, n_out, n_aside), self.layout.index_metrics, batch_id)
         finally:
             scored.unpersist()
 
@@ -399,7 +397,8 @@ def run_pipeline(spark: SparkSession, config: PipelineConfig, until_idle: bool =
         run_until_idle(queries)
         return queries
     try:
-        spark.streams.awaitAnyTermination()
+        while all(q.isActive for q in queries):
+            time.sleep(0.5)
     finally:
         for q in queries:
             q.stop()
@@ -410,8 +409,13 @@ def run_pipeline(spark: SparkSession, config: PipelineConfig, until_idle: bool =
 
 
 def appended_history(spark: SparkSession, root: str) -> DataFrame:
-    """Rows the history sink appended, as history rows."""
-    return read_batches(spark, Layout(root).history, HISTORY).select(*HISTORY_COLUMNS)
+    """Rows the history sink appended, as history rows; each id once.
+
+    When a message turns up that arrived before the one an id was stored
+    with, a later batch holds the id's corrected row, which replaces it.
+    """
+    rows = read_batches(spark, Layout(root).history, HISTORY)
+    return last_per_key(rows, ["transaction_id"], F.col("batch_id")).select(*HISTORY_COLUMNS)
 
 
 def quarantined(spark: SparkSession, root: str) -> DataFrame:

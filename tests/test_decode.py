@@ -26,6 +26,14 @@ CASES = [
     ("not json", {}, True),
     ('{"transaction_id": "a", "user_id": 12', {}, True),
     ('[{"transaction_id": "a"}]', {}, True),
+    ('{"transaction_id": "a"} trailing', {}, True),
+    ('{"transaction_id": "a"}{"transaction_id": "b"}', {}, True),
+    ('{"transaction_id": "a"},{"transaction_id": "b"}', {}, True),
+    ('{"transaction_id": "a"}]', {}, True),
+    ('{"transaction_id": "a"}}', {}, True),
+    ('{"transaction_id": "a"} \n', {"transaction_id": "a"}, False),
+    ("null", {}, True),
+    ("  ", {}, False),
     ("", {}, False),
     (None, {}, False),
     ("{}", {}, False),

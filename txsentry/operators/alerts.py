@@ -125,7 +125,11 @@ ALERT_FIELDS = ("title", "transaction_id", "user_id", "amount", "currency", "loc
 
 
 def alert_json() -> Column:
-    """The alert as a JSON object, nulls written as null, times in UTC."""
+    """The alert as a JSON object, nulls written as null, times in UTC.
+
+    JSON has no NaN or infinite numbers. Such amounts are written as strings, so
+    that every receiver can parse the object; the message decoder reads them as numbers.
+    """
     opts = dict(JSON_WRITE_OPTIONS, timeZone="UTC")
     return F.to_json(F.struct(*[F.col(f) for f in ALERT_FIELDS]), opts)
 
@@ -242,12 +246,59 @@ def alert_once(
 
 
 def _floor_div(x: Column, step: int) -> Column:
-    return (x - F.pmod(x, F.lit(step))) / F.lit(step)
+    return ((x - F.pmod(x, F.lit(step))) / F.lit(step)).cast("long")
+
+
+def _ceil_div(x: Column, step: int) -> Column:
+    return _floor_div(x + F.lit(step - 1), step)
+
+
+# Polls are ranked in blocks of these sizes, the largest first.
+POLL_BLOCKS = (4096, 64, 1)
+
+
+def _poll_blocks(first: Column, after: Column) -> Column:
+    """The polls from ``first`` up to ``after`` as few blocks: an array of ``size`` and ``block`` number."""
+    def numbers(size: int, start: Column, end: Column) -> Column:
+        found = F.transform(F.sequence(start, end - 1), lambda n: F.struct(F.lit(size).alias("size"), n.alias("block")))
+        return F.when(start < end, found).otherwise(F.array().cast("array<struct<size:int,block:bigint>>"))
+
+    parts, open_ranges = [], [(first, after)]
+    for size in POLL_BLOCKS:
+        left = []
+        for start, end in open_ranges:
+            inner, outer = _ceil_div(start, size), _floor_div(end, size)
+            parts.append(numbers(size, inner, outer))
+            # Without a whole block inside, the range stays as it is and the second part is empty.
+            left += [(start, F.when(inner < outer, inner * size).otherwise(end)), (F.when(inner < outer, outer * size).otherwise(end), end)]
+        open_ranges = left
+    return F.concat(*parts)
+
+
+def _newest_per_poll(seen: DataFrame, k: int) -> DataFrame:
+    """The ``k`` newest rows of each poll from ``_lo`` to ``_hi``, with ``poll`` and ``rank``.
+
+    A row that many polls see is ranked once for each block of polls, and only
+    the newest ``k`` of a block are handed down to the blocks or polls inside.
+    """
+    columns = [c for c in seen.columns if c not in ("_lo", "_hi")]
+    tiles = seen.select(*columns, F.inline(_poll_blocks(F.col("_lo"), F.col("_hi") + 1)))
+    window = Window.partitionBy("block").orderBy(*newest_first())
+    ranked, larger = None, None
+    for size in POLL_BLOCKS:
+        rows = tiles.filter(F.col("size") == size).select(*columns, "block")
+        if ranked is not None:
+            inside = F.sequence(F.col("block") * (larger // size), (F.col("block") + 1) * (larger // size) - 1)
+            rows = rows.unionByName(ranked.select(*columns, F.explode(inside).alias("block")))
+        ranked = rows.withColumn("rank", F.row_number().over(window)).filter(F.col("rank") <= k)
+        larger = size
+    return ranked.withColumnRenamed("block", "poll")
 
 
 def poll_loop_replay(
     scored: DataFrame,
     start: Column,
+    end: Column,
     poll_duration_s: float = 0.5,
     every_s: int = POLL_EVERY_SECONDS,
     lookback_s: int = LOOKBACK_SECONDS,
@@ -263,9 +314,9 @@ def poll_loop_replay(
     at most ``lookback`` before the poll (future-dated ones included).
 
     A message version can only be seen by the polls between its own arrival
-    and the earlier of its replacement and ``event_time + lookback``, so each
-    version maps to a bounded run of poll numbers; no poll is materialised
-    without a candidate.
+    and the earlier of its replacement and ``event_time + lookback``; no poll is
+    materialised without a candidate. The replay ends with the first poll that
+    has seen the last arrival, so an event dated far ahead is not polled for ever.
     """
     period = int(round((poll_duration_s + every_s) * 1_000_000))
     delay = int(round(index_delay_s * 1_000_000))
@@ -278,16 +329,13 @@ def poll_loop_replay(
     replaced_at = F.unix_micros("_next") + F.lit(delay) - s0 - F.lit(1)
     too_old_at = F.unix_micros("event_time") + F.lit(lookback_s * 1_000_000) - s0
     until = F.least(F.coalesce(replaced_at, too_old_at), too_old_at)
-    first_poll = _floor_div(visible_from + F.lit(period - 1), period).cast("long")
-    last_poll = _floor_div(until, period).cast("long")
+    final_poll = _ceil_div(F.unix_micros(end) + F.lit(delay) - s0, period)
     seen = versions.filter(F.col("is_suspicious_rule") & F.col("event_time").isNotNull()).select(
-        "*", first_poll.alias("_lo"), last_poll.alias("_hi")
-    ).filter((F.col("_hi") >= F.col("_lo")) & (F.col("_hi") >= 0))
-    polls = seen.select(
-        F.explode(F.sequence(F.greatest(F.col("_lo"), F.lit(0).cast("long")), F.col("_hi"))).alias("poll"), *versions.columns[:-1]
-    )
-    w = Window.partitionBy("poll").orderBy(*newest_first())
-    ranked = polls.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+        *versions.columns[:-1],
+        F.greatest(_ceil_div(visible_from, period), F.lit(0)).alias("_lo"),
+        F.least(_floor_div(until, period), final_poll).alias("_hi"),
+    ).filter(F.col("_hi") >= F.col("_lo"))
+    ranked = _newest_per_poll(seen, k)
     return ranked.select(
         "poll",
         F.timestamp_micros(s0 + F.col("poll") * F.lit(period)).alias("polled_at"),

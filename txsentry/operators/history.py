@@ -111,13 +111,13 @@ def with_event_date(history: DataFrame) -> DataFrame:
 def write_by_date(history: DataFrame, target: str, mode: str = "errorifexists") -> None:
     """Store the history with one folder per event date, rows sorted by user then time.
 
-    Rows are shuffled by date so that each date's folder is written by few
-    tasks, and sorted within each task so that Parquet statistics let a user or
-    time lookup skip row groups.
+    Tasks get ranges of (date, user, time): a small date is written by one task
+    and a large one by many, and each file holds few users, so that Parquet
+    statistics let a user or time lookup skip files and row groups.
     """
     dated = with_event_date(history)
     (
-        dated.repartition("event_date")
+        dated.repartitionByRange("event_date", "user_id", "datetime")
         .sortWithinPartitions("event_date", "user_id", "datetime")
         .write.mode(mode)
         .partitionBy("event_date")

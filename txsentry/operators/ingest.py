@@ -29,12 +29,26 @@ JSON_BODY_OPTIONS = {
 # Writer options for message bodies: nulls are written as JSON null.
 JSON_WRITE_OPTIONS = {"ignoreNullFields": "false"}
 
-_PARSE_SCHEMA = T.StructType(TRANSACTION_BODY.fields + [T.StructField(_CORRUPT, T.StringType())])
+_PARSE_SCHEMA = T.StructType(
+    [T.StructField("objects", T.ArrayType(TRANSACTION_BODY)), T.StructField(_CORRUPT, T.StringType())]
+)
 
 
 def parse_body(value: Column) -> Column:
-    """UTF-8 JSON bytes to a struct of the seven body fields plus the corrupt-record text."""
-    return F.from_json(value.cast("string"), _PARSE_SCHEMA, JSON_BODY_OPTIONS)
+    """UTF-8 JSON bytes to a struct: ``objects`` (the body and an empty object) and the corrupt-record text.
+
+    The JSON reader stops after the first object and ignores what follows, so
+    the body is parsed as an item of a list that goes on behind it: text after
+    the body then breaks the list or changes its length.
+    """
+    return F.from_json(F.concat(F.lit('{"objects":['), value.cast("string"), F.lit(",{}]}")), _PARSE_SCHEMA, JSON_BODY_OPTIONS)
+
+
+def _is_corrupt(value: Column, parsed: Column) -> Column:
+    """Whether a body that is neither null nor blank is anything but one object with fields of the right types."""
+    one_object = (F.size(parsed["objects"]) == 2) & parsed["objects"][0].isNotNull()
+    blank = F.coalesce(F.trim(value.cast("string")) == "", F.lit(True))
+    return ~blank & (parsed[_CORRUPT].isNotNull() | ~F.coalesce(one_object, F.lit(False)))
 
 
 def decode_transactions(messages: DataFrame, value: str = "value", arrival: str = "timestamp") -> DataFrame:
@@ -42,9 +56,9 @@ def decode_transactions(messages: DataFrame, value: str = "value", arrival: str
 
     The topic's own ``timestamp`` (broker arrival time) becomes ``arrival`` so it
     cannot be confused with the body's event-time ``timestamp``. A body that is
-    not a JSON object gives all-null fields; a field of the wrong type is null on
-    its own. Either way ``corrupt`` is true. Null, empty and ``{}`` bodies are
-    all null but not corrupt.
+    not exactly one JSON object gives all-null fields; a field of the wrong type
+    is null on its own. Either way ``corrupt`` is true. Null, empty and ``{}``
+    bodies are all null but not corrupt.
     """
     body = "_body"
     passthrough = [c for c in messages.columns if c not in (arrival, value)]
@@ -59,12 +73,13 @@ def decode_transactions(messages: DataFrame, value: str = "value", arrival: str
         F.col(value).alias("value"),
         F.explode(F.array(parse_body(F.col(value)))).alias(body),
     )
+    objects = F.col(body)["objects"]
     return parsed.select(
         *passthrough,
         "arrival",
         "value",
-        *[F.col(f"{body}.{f}").alias(f) for f in TRANSACTION_FIELDS],
-        F.col(f"{body}.{_CORRUPT}").isNotNull().alias("corrupt"),
+        *[F.when(F.size(objects) == 2, objects[0][f]).alias(f) for f in TRANSACTION_FIELDS],
+        _is_corrupt(F.col("value"), F.col(body)).alias("corrupt"),
     )
 
 

@@ -197,7 +197,8 @@ def alert_poll_loop_replay(
     lookback_s: int = LOOKBACK_SECONDS,
     k: int = TOP_K,
 ) -> DataFrame:
-    """Replay the poller's drifting loop from the first arrival against the growing index."""
+    """Replay the poller's drifting loop from the first arrival to the last against the growing index."""
     scored = scored_messages(spark, tables_dir)
-    start = scored.agg(F.min("arrival")).scalar()
-    return alerts.poll_loop_replay(scored, start, poll_duration_s, every_s, lookback_s, k)
+    messages = read_table(spark, tables_dir, "tx_messages")
+    start, end = (messages.agg(bound("timestamp")).scalar() for bound in (F.min, F.max))
+    return alerts.poll_loop_replay(scored, start, end, poll_duration_s, every_s, lookback_s, k)

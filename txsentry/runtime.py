@@ -15,7 +15,7 @@ _LOCAL_FALLBACK: dict[str, str] = {}
 
 
 def build_session(app_name: str = "txsentry", master: str | None = None, **conf: str) -> SparkSession:
-    """A session with the settings the jobs expect: UTC, adaptive execution, no UI."""
+    """A session with the settings the jobs expect: UTC, adaptive execution, streaming state on disk, no UI."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -24,6 +24,7 @@ def build_session(app_name: str = "txsentry", master: str | None = None, **conf:
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("tx_messages", "tx_history", "index_log", "webhook_attempts", "rule_defs")
+TABLES = ("tx_messages", "tx_history", "index_log", "webhook_attempts", "rule_defs", "fraud_outcomes")
 
 
 def data_dir() -> str:

@@ -3,7 +3,7 @@
 import pytest
 
 from frames import compare, duckdb_rows, spark_rows
-from txsentry.plans import alert_jobs, audit_jobs, history_jobs, report_jobs
+from txsentry.plans import alert_jobs, audit_jobs, history_jobs, investigation_jobs, report_jobs
 
 CASES = {
     "recent_alerts_endpoint": (alert_jobs.recent_alerts_endpoint, alert_jobs.RECENT_ALERTS_ENDPOINT_SQL),
@@ -39,6 +39,10 @@ CASES = {
     "duplicate_deliveries": (audit_jobs.duplicate_deliveries, audit_jobs.DUPLICATE_DELIVERIES_SQL),
     "delivery_latency": (audit_jobs.delivery_latency, audit_jobs.DELIVERY_LATENCY_SQL),
     "retry_failed_webhooks": (audit_jobs.retry_failed_webhooks, audit_jobs.RETRY_FAILED_WEBHOOKS_SQL),
+    "location_jumps": (investigation_jobs.location_jumps, investigation_jobs.LOCATION_JUMPS_SQL),
+    "suspicious_cases": (investigation_jobs.suspicious_cases, investigation_jobs.SUSPICIOUS_CASES_SQL),
+    "rule_outcomes": (investigation_jobs.rule_outcomes, investigation_jobs.RULE_OUTCOMES_SQL),
+    "rebuild_index_from_history": (history_jobs.rebuild_index_from_history, history_jobs.REBUILD_INDEX_FROM_HISTORY_SQL),
 }
 
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txsentry.plans import alert_jobs, audit_jobs, history_jobs, ingest_jobs, report_jobs, stream_jobs
+from txsentry.plans import alert_jobs, audit_jobs, history_jobs, ingest_jobs, investigation_jobs, report_jobs, stream_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -71,6 +71,10 @@ JOBS: dict[str, Job] = {
     "duplicate_deliveries": audit_jobs.duplicate_deliveries,
     "delivery_latency": audit_jobs.delivery_latency,
     "retry_failed_webhooks": audit_jobs.retry_failed_webhooks,
+    "location_jumps": investigation_jobs.location_jumps,
+    "suspicious_cases": investigation_jobs.suspicious_cases,
+    "rule_outcomes": investigation_jobs.rule_outcomes,
+    "rebuild_index_from_history": history_jobs.rebuild_index_from_history,
     "ingest_transactions": stream_jobs.ingest_transactions,
     "write_history_stream": stream_jobs.write_history_stream,
     "write_index_stream": stream_jobs.write_index_stream,

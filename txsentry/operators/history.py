@@ -11,9 +11,9 @@ from txsentry.config import AMOUNT_THRESHOLD, MAX_CURRENCY_CHARS, MAX_ID_CHARS,
 from txsentry.functions.literals import instant
 from txsentry.functions.money import to_cents
 from txsentry.functions.time import utc_date
-from txsentry.operators.keys import first_written
+from txsentry.operators.keys import first_written, latest_transactions
 from txsentry.operators.ranking import rank_within
-from txsentry.schemas import HISTORY_COLUMNS
+from txsentry.schemas import HISTORY_COLUMNS, INDEX_DOCUMENT_COLUMNS
 
 
 def only_suspicious(history: DataFrame) -> DataFrame:
@@ -165,3 +165,31 @@ def backfill_from_index(index_log: DataFrame, history: DataFrame, now: dt.dateti
         "created_at": created,
     }
     return first.select(*[cols[c].alias(c) for c in HISTORY_COLUMNS])
+
+
+def documents_missing_from_index(history: DataFrame, index_log: DataFrame) -> DataFrame:
+    """Index documents for the stored transactions that the index lacks, with their stored flag."""
+    missing = history.join(index_log.select("transaction_id"), "transaction_id", "left_anti")
+    changed = {
+        "user_id": F.col("user_id").cast("long"),
+        "merchant_id": F.col("merchant_id").cast("long"),
+        "amount": F.col("amount").cast("double"),
+        "event_time": F.col("datetime"),
+    }
+    return missing.select(*[changed.get(c, F.col(c)).alias(c) for c in INDEX_DOCUMENT_COLUMNS])
+
+
+def current_documents(index_log: DataFrame) -> DataFrame:
+    """The documents the index holds now."""
+    return latest_transactions(index_log).select(*INDEX_DOCUMENT_COLUMNS)
+
+
+def bulk_load_lines(documents: DataFrame) -> DataFrame:
+    """Two lines for each document, as search engines load them: its id, then its fields.
+
+    ``create`` leaves a document alone that is already there.
+    """
+    action = F.to_json(F.struct(F.struct(F.col("transaction_id").alias("_id")).alias("create")))
+    fields = [F.col(c).alias("@timestamp" if c == "event_time" else c) for c in documents.columns]
+    document = F.to_json(F.struct(*fields), {"ignoreNullFields": "false", "timeZone": "UTC"})
+    return documents.select(F.concat_ws("\n", action, document).alias("value"))

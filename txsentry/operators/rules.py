@@ -9,7 +9,7 @@ it does not grow with the data.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -116,3 +116,25 @@ def rule_hit_counts(decoded: DataFrame, rule_table: DataFrame) -> DataFrame:
             F.coalesce("transactions", F.lit(0)).cast("long").alias("transactions"),
         )
     )
+
+
+def rule_outcomes(history: DataFrame, outcomes: DataFrame, rule_table: DataFrame) -> DataFrame:
+    """Per rule, the decided payments it flags, and how many of them are frauds (precision) and of all frauds (recall).
+
+    Disabled rules are judged too, as if they were enabled. All rules are
+    counted in one pass over the payments.
+    """
+    decided = history.join(outcomes.select("transaction_id", "confirmed_fraud"), "transaction_id")
+    fraud = F.coalesce("confirmed_fraud", F.lit(False))
+    counts = [
+        F.struct(F.lit(rule.rule_id).cast("long").alias("rule_id"), F.count_if(fires).alias("flagged"), F.count_if(fires & fraud).alias("frauds"))
+        for rule in load_rules(rule_table)
+        for fires in [replace(rule, enabled=True).condition()]
+    ]
+    none = F.array().cast("array<struct<rule_id:bigint,flagged:bigint,frauds:bigint>>")
+    summed = decided.agg(F.count_if(fraud).alias("all_frauds"), (F.array(*counts) if counts else none).alias("rules"))
+    judged = summed.select("all_frauds", F.inline("rules"))
+    share = lambda total: F.when(F.col(total) > 0, F.col("frauds") / F.col(total))
+    return rule_table.select("rule_id", "rule_name", "enabled").join(judged, "rule_id").select(
+        "rule_id", "rule_name", "enabled", "flagged", "frauds", share("flagged").alias("precision"), share("all_frauds").alias("recall")
+    )

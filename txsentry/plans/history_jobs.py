@@ -181,3 +181,23 @@ def replay_to_topic(spark: SparkSession, tables_dir: str, target: str | None = N
     messages = topic.history_messages(read_table(spark, tables_dir, "tx_history"))
     topic.publish_messages(messages, {"format": "files", "path": out})
     return topic.read_published_files(spark, out)
+
+
+def rebuild_index_from_history(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Refill a search index from the history, without touching the documents it has.
+
+    The missing documents are written as bulk-load lines. Returns the complete index.
+    """
+    log = read_table(spark, tables_dir, "index_log")
+    added = hist.documents_missing_from_index(read_table(spark, tables_dir, "tx_history"), log)
+    hist.bulk_load_lines(added).write.text(target or os.path.join(run_folder(spark, "rebuild_index_from_history"), "bulk"))
+    return hist.current_documents(log).unionByName(added)
+
+
+REBUILD_INDEX_FROM_HISTORY_SQL = """
+SELECT transaction_id, user_id, amount, currency, "timestamp", location, merchant_id, is_suspicious_rule, event_time
+FROM index_log QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY seq DESC) = 1
+UNION ALL
+SELECT transaction_id, user_id, CAST(amount AS DOUBLE), currency, "timestamp", location, merchant_id, is_suspicious_rule, datetime
+FROM tx_history WHERE transaction_id NOT IN (SELECT transaction_id FROM index_log)
+"""

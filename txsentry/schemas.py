@@ -126,6 +126,15 @@ RULE_DEF = T.StructType(
     ]
 )
 
+# What an investigation or a customer's complaint found about a transaction.
+FRAUD_OUTCOME = T.StructType(
+    [
+        T.StructField("transaction_id", T.StringType()),
+        T.StructField("confirmed_fraud", T.BooleanType()),
+        T.StructField("decided_at", T.TimestampType()),
+    ]
+)
+
 # The alert message sent to the log and the webhook.
 ALERT_COLUMNS = (
     "title",

@@ -15,6 +15,7 @@ TABLE_SCHEMAS = {
     "index_log": schemas.INDEX_LOG,
     "webhook_attempts": schemas.WEBHOOK_ATTEMPT,
     "rule_defs": schemas.RULE_DEF,
+    "fraud_outcomes": schemas.FRAUD_OUTCOME,
 }
 
 

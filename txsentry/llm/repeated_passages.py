@@ -4,12 +4,19 @@ A byte is removed when a string of 100 bytes covers it that also starts
 earlier: in a document with a smaller id, or before it in the same document.
 Strings are judged on the input, and never cross documents.
 
-The strings of a document are taken in runs. Each string has an anchor, the
-smallest hash among its short substrings, and neighbouring strings with the
-same anchor form a run. Equal strings have equal anchors, so only runs with the
-same anchor can repeat each other. Runs with equal text repeat as a whole, which
-settles the inside of every repeated passage by one comparison of hashes. What
-is left are runs at the edges of passages; their strings are compared one by one.
+The corpus is indexed by a family of suffix arrays. Documents come in batches
+of ascending ids; each batch gets an array of its own and is scanned against
+those of earlier batches. As in a binary counter, arrays of equal size are
+merged, so n batches are held in about log2(n) arrays, and a merge happens in
+the scan that reads the arrays anyway. More batches can be added at any time.
+
+The arrays are sparse. Each string has an anchor, the smallest hash among its
+short substrings, and only the suffixes that begin at anchors are kept, in the
+order of that hash: equal strings have equal anchors, so they meet in a scan.
+Neighbouring strings with the same anchor form a run, which is one entry. Runs
+with equal text repeat as a whole, which settles the inside of every repeated
+passage by one comparison of hashes. What is left are runs at the edges of
+passages; their strings are compared one by one.
 
 Null texts count as empty. Null ids come last. Rows that agree in id and text
 are one document, and each has its result; equal ids with different texts are
@@ -19,6 +26,7 @@ ordered by a hash of the text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +40,9 @@ LENGTH = 100
 PART = 24  # length of the substrings that anchors are chosen from; the rolling hash is written for it
 CHOICES = LENGTH - PART + 1
 
+# Batches in which a whole table is indexed.
+BATCHES = 3
+
 _BYTE = np.random.default_rng(100).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -141,23 +152,60 @@ def _repeats_within(run_texts: DataFrame) -> DataFrame:
     return ordered.mapInArrow(run, "id long, text_hash long, first int, last int")
 
 
-def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+class SuffixArrays:
+    """The runs of all documents so far, each text once, in arrays whose sizes (in batches) are powers of two."""
+
+    def __init__(self) -> None:
+        self.levels: list[tuple[int, DataFrame]] = []
+
+    def add(self, batch: DataFrame, texts: DataFrame) -> DataFrame:
+        """Index the documents of ``batch`` and return the starts of their repeated strings (``id``, ``text_hash``, ``first``, ``last``).
+
+        ``texts`` holds all documents so far, the batch included (``id``,
+        ``text_hash``, ``text``); ids in the batch are larger than earlier ones.
+        """
+        size, merging = 1, []
+        while self.levels and self.levels[-1][0] == size:
+            merging.append(self.levels.pop()[1])
+            size *= 2
+        rows = _run_rows(batch).withColumn("source", F.lit("new"))
+        for source, arrays in (("merging", merging), ("staying", [array for _, array in self.levels])):
+            for array in arrays:
+                rows = rows.unionByName(array.withColumn("source", F.lit(source)))
+
+        place, group = F.struct("id", "text_hash", "first"), Window.partitionBy("anchor")
+        earliest = F.first(place).over(Window.partitionBy("anchor", "content").orderBy("id", "text_hash", "first"))
+        marked = rows.withColumn("repeats", earliest != place)
+        unsettled = F.max((F.col("source") == "new") & ~F.col("repeats")).over(group)
+        shared = F.min("content").over(group) != F.max("content").over(group)
+        marked = marked.withColumn("open", ~F.col("repeats") & unsettled & (shared | F.col("periodic")))
+        scanned = stored(marked.filter("source <> 'staying' OR open"), "suffix-arrays")
+
+        array = scanned.filter("source <> 'staying' AND NOT repeats").drop("source", "repeats", "open")
+        self.levels.append((size, array))
+        runs_of = scanned.filter("open").select("id", "text_hash", F.struct("anchor", "first", "last").alias("run")).distinct()
+        edges = _repeats_within(_run_texts(texts, runs_of.groupBy("id", "text_hash").agg(F.collect_list("run").alias("runs"))))
+        return scanned.filter("repeats").select("id", "text_hash", "first", "last").unionByName(edges)
+
+
+def _batches(texts: DataFrame, count: int) -> list[tuple[DataFrame, DataFrame]]:
+    """About ``count`` ranges of ids with as many documents each: the range, and all documents up to its end."""
+    limits = texts.approxQuantile("id", [i / count for i in range(1, count)], 0.01) if count > 1 else []
+    parts, after = [], texts
+    for limit in sorted({min(int(x), (1 << 63) - 1) for x in limits}):
+        parts.append((after.filter(F.col("id") <= limit), texts.filter(F.col("id") <= limit)))
+        after = texts.filter(F.col("id") > limit)
+    return [*parts, (after, texts)]
+
+
+def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", batches: int = BATCHES) -> DataFrame:
     """One row per document: its id, ``n_bytes``, ``removed`` (spans of bytes: ``start``, ``end``) and ``kept`` (the bytes left)."""
     no_id = F.lit((1 << 63) - 1)
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), no_id).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
 
-    place = F.struct("id", "text_hash", "first")
-    group = Window.partitionBy("anchor")
-    earliest = F.first(place).over(Window.partitionBy("anchor", "content").orderBy("id", "text_hash", "first"))
-    marked = _run_rows(texts).select(
-        "*", (earliest != place).alias("repeats"), (F.min("content").over(group) != F.max("content").over(group)).alias("shared")
-    )
-    known = stored(marked.filter("repeats OR shared OR periodic").drop("content"), "repeated-runs")
-
-    open_runs = known.filter("NOT repeats").distinct().groupBy("id", "text_hash").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs"))
-    edges = _repeats_within(_run_texts(texts, open_runs))
-    spans = known.filter("repeats").select("id", "text_hash", "first", "last").unionByName(edges)
+    index = SuffixArrays()
+    spans = reduce(DataFrame.unionByName, [index.add(batch, so_far) for batch, so_far in _batches(texts, batches)])
     spans = stored(spans.groupBy("id", "text_hash").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans")), "repeated-spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

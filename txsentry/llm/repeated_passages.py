@@ -43,6 +43,9 @@ CHOICES = LENGTH - PART + 1
 # Batches in which a whole table is indexed.
 BATCHES = 3
 
+# Where a row of a scan comes from: an array that stays as it is, one that is merged, or the new batch.
+STAYING, MERGING, NEW = 0, 1, 2
+
 _BYTE = np.random.default_rng(100).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -168,20 +171,21 @@ class SuffixArrays:
         while self.levels and self.levels[-1][0] == size:
             merging.append(self.levels.pop()[1])
             size *= 2
-        rows = _run_rows(batch).withColumn("source", F.lit("new"))
-        for source, arrays in (("merging", merging), ("staying", [array for _, array in self.levels])):
+        rows = _run_rows(batch).withColumn("source", F.lit(NEW))
+        for source, arrays in ((MERGING, merging), (STAYING, [array for _, array in self.levels])):
             for array in arrays:
                 rows = rows.unionByName(array.withColumn("source", F.lit(source)))
 
+        # The window over whole anchors comes first: its shuffle then serves all three.
         place, group = F.struct("id", "text_hash", "first"), Window.partitionBy("anchor")
+        marked = rows.withColumn("shared", F.min("content").over(group) != F.max("content").over(group))
         earliest = F.first(place).over(Window.partitionBy("anchor", "content").orderBy("id", "text_hash", "first"))
-        marked = rows.withColumn("repeats", earliest != place)
-        unsettled = F.max((F.col("source") == "new") & ~F.col("repeats")).over(group)
-        shared = F.min("content").over(group) != F.max("content").over(group)
-        marked = marked.withColumn("open", ~F.col("repeats") & unsettled & (shared | F.col("periodic")))
-        scanned = stored(marked.filter("source <> 'staying' OR open"), "suffix-arrays")
+        marked = marked.withColumn("repeats", earliest != place)
+        unsettled = F.max((F.col("source") == NEW) & ~F.col("repeats")).over(group)
+        marked = marked.withColumn("open", ~F.col("repeats") & unsettled & (F.col("shared") | F.col("periodic")))
+        scanned = stored(marked.filter((F.col("source") != STAYING) | F.col("open")).drop("shared"), "suffix-arrays")
 
-        array = scanned.filter("source <> 'staying' AND NOT repeats").drop("source", "repeats", "open")
+        array = scanned.filter((F.col("source") != STAYING) & ~F.col("repeats")).drop("source", "repeats", "open")
         self.levels.append((size, array))
         runs_of = scanned.filter("open").select("id", "text_hash", F.struct("anchor", "first", "last").alias("run")).distinct()
         edges = _repeats_within(_run_texts(texts, runs_of.groupBy("id", "text_hash").agg(F.collect_list("run").alias("runs"))))

@@ -161,11 +161,11 @@ class SuffixArrays:
     def __init__(self) -> None:
         self.levels: list[tuple[int, DataFrame]] = []
 
-    def add(self, batch: DataFrame, texts: DataFrame) -> DataFrame:
-        """Index the documents of ``batch`` and return the starts of their repeated strings (``id``, ``text_hash``, ``first``, ``last``).
+    def add(self, batch: DataFrame) -> DataFrame:
+        """Index documents (``id``, ``text_hash``, ``text``) whose ids are larger than earlier ones, and return what the scan met.
 
-        ``texts`` holds all documents so far, the batch included (``id``,
-        ``text_hash``, ``text``); ids in the batch are larger than earlier ones.
+        Runs with ``repeats`` occur earlier as a whole. Those with ``open``, of
+        the batch or earlier, may share strings: see ``repeated_strings``.
         """
         size, merging = 1, []
         while self.levels and self.levels[-1][0] == size:
@@ -187,19 +187,27 @@ class SuffixArrays:
 
         array = scanned.filter((F.col("source") != STAYING) & ~F.col("repeats")).drop("source", "repeats", "open")
         self.levels.append((size, array))
-        runs_of = scanned.filter("open").select("id", "text_hash", F.struct("anchor", "first", "last").alias("run")).distinct()
-        edges = _repeats_within(_run_texts(texts, runs_of.groupBy("id", "text_hash").agg(F.collect_list("run").alias("runs"))))
-        return scanned.filter("repeats").select("id", "text_hash", "first", "last").unionByName(edges)
+        return scanned
 
 
-def _batches(texts: DataFrame, count: int) -> list[tuple[DataFrame, DataFrame]]:
-    """About ``count`` ranges of ids with as many documents each: the range, and all documents up to its end."""
+def repeated_strings(scanned: DataFrame, texts: DataFrame) -> DataFrame:
+    """Starts of repeated strings (``id``, ``text_hash``, ``first``, ``last``), from the scans of one or more batches.
+
+    ``texts`` holds all documents so far. It is read once, however many batches are settled.
+    """
+    runs_of = scanned.filter("open").select("id", "text_hash", F.struct("anchor", "first", "last").alias("run")).distinct()
+    edges = _repeats_within(_run_texts(texts, runs_of.groupBy("id", "text_hash").agg(F.collect_list("run").alias("runs"))))
+    return scanned.filter("repeats").select("id", "text_hash", "first", "last").unionByName(edges)
+
+
+def _batches(texts: DataFrame, count: int) -> list[DataFrame]:
+    """About ``count`` ranges of ids with as many documents each."""
     limits = texts.approxQuantile("id", [i / count for i in range(1, count)], 0.01) if count > 1 else []
-    parts, after = [], texts
+    parts, rest = [], texts
     for limit in sorted({min(int(x), (1 << 63) - 1) for x in limits}):
-        parts.append((after.filter(F.col("id") <= limit), texts.filter(F.col("id") <= limit)))
-        after = texts.filter(F.col("id") > limit)
-    return [*parts, (after, texts)]
+        parts.append(rest.filter(F.col("id") <= limit))
+        rest = texts.filter(F.col("id") > limit)
+    return [*parts, rest]
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", batches: int = BATCHES) -> DataFrame:
@@ -209,7 +217,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), no_id).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
 
     index = SuffixArrays()
-    spans = reduce(DataFrame.unionByName, [index.add(batch, so_far) for batch, so_far in _batches(texts, batches)])
+    spans = repeated_strings(reduce(DataFrame.unionByName, [index.add(batch) for batch in _batches(texts, batches)]), texts)
     spans = stored(spans.groupBy("id", "text_hash").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans")), "repeated-spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

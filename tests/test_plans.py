@@ -28,6 +28,19 @@ def test_time_lookup_reads_only_needed_dates(spark, tables_dir, scratch):
     assert "2025-03-10" in p
 
 
+def test_a_large_date_is_written_by_many_tasks(spark, scratch):
+    # Made-up payments of one day.
+    rows = spark.range(4000).selectExpr("int(id % 500) AS user_id", "timestamp_seconds(1741600000 + id) AS datetime")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        hist.write_by_date(rows, os.path.join(scratch, "one_day"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = spark.read.parquet(os.path.join(scratch, "one_day"))
+    files = stored.groupBy("_metadata.file_path").agg({"user_id": "min"}).count()
+    assert files > 4 and stored.count() == 4000
+
+
 def test_recent_questions_use_distributed_top_k(spark, tables_dir):
     assert "TakeOrderedAndProject" in plan(alert_jobs.recent_suspicious(spark, tables_dir))
     assert "TakeOrderedAndProject" in plan(history_jobs.preview_history(spark, tables_dir))

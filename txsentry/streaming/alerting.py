@@ -57,17 +57,21 @@ def timely_flagged(scored: DataFrame, lateness_s: int = ALERT_LATENESS_SECONDS)
 
 
 def alert_stream(scored: DataFrame, threshold: float = AMOUNT_THRESHOLD, lateness_s: int = ALERT_LATENESS_SECONDS) -> DataFrame:
-    """Streaming: one alert per transaction id, from its first timely flagged message."""
-    firsts = first_messages(timely_flagged(scored, lateness_s), QUALIFYING)
-    shaped = firsts.select(*alerts.alert_columns(threshold))
-    return shaped.withColumn("alert_json", alerts.alert_json()).select(*ALERT.fieldNames())
+    """Streaming: one alert per transaction id, from its first timely flagged message.
+
+    ``is_new`` is false where an alert only corrects one of an earlier micro-batch.
+    """
+    firsts = first_messages(timely_flagged(scored, lateness_s), QUALIFYING, is_new="is_new")
+    shaped = firsts.select(*alerts.alert_columns(threshold), "is_new")
+    return shaped.withColumn("alert_json", alerts.alert_json()).select(*ALERT.fieldNames(), "is_new")
 
 
 class AlertSink:
     """foreachBatch: record the batch's alerts, then log and deliver each one.
 
     Alerts are written to the alert table before delivery, so a failed post
-    never loses an alert; the delivery log records every post.
+    never loses an alert; the delivery log records every post. A corrected
+    alert replaces the recorded one and is not posted again.
     """
 
     def __init__(self, root: str, sender: WebhookSender | None = None):
@@ -81,8 +85,8 @@ class AlertSink:
         try:
             if batch.isEmpty():
                 return
-            write_batch(batch, os.path.join(self.root, "alerts"), batch_id)
-            write_batch(deliver_alerts(batch, self.sender), os.path.join(self.root, "deliveries"), batch_id)
+            write_batch(batch.drop("is_new"), os.path.join(self.root, "alerts"), batch_id)
+            write_batch(deliver_alerts(batch.filter("is_new"), self.sender), os.path.join(self.root, "deliveries"), batch_id)
         finally:
             batch.unpersist()
 
@@ -113,7 +117,9 @@ def start_alert_service(
 
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return read_batches(spark, os.path.join(root, "alerts"), ALERT)
+    """Every alert, each transaction id once."""
+    log = read_batches(spark, os.path.join(root, "alerts"), ALERT)
+    return latest_per_key(log, ["transaction_id"], ["batch_id"])
 
 
 # ---------------------------------------------------------------------------
@@ -160,10 +166,9 @@ def candidate_changes(scored: DataFrame) -> DataFrame:
         F.max_by(
             F.struct("event_time", "user_id", "amount", "_candidate", "_seen_at"), arrival_key()
         ).alias("_latest"),
-        F.max("_seen_at").alias("_touched"),
         F.collect_set(F.when(F.col("_candidate"), F.col("event_time"))).alias("candidate_times"),
     )
-    changed = agg.filter(F.col("transaction_id").isNotNull() & (F.col("_latest._seen_at") == F.col("_touched")))
+    changed = agg.filter(F.col("transaction_id").isNotNull() & (F.col("_latest._seen_at") == F.current_timestamp()))
     return changed.select(
         "transaction_id",
         F.col("_latest.event_time").alias("event_time"),

@@ -16,6 +16,7 @@ the same topic.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from dataclasses import dataclass
 from typing import Any
 
@@ -28,16 +29,25 @@ from txsentry.functions.ordering import arrival_key
 from txsentry.operators import constraints, ingest
 from txsentry.runtime import query_name, shuffle_partitions
 from txsentry.schemas import HISTORY
-from txsentry.sources.stores import append_new_rows
+from txsentry.sources.stores import append_new_rows, read_store
 from txsentry.sources.topic import read_transaction_stream
-from txsentry.streaming.batches import read_batches, write_batch
+from txsentry.streaming.batches import path_exists, read_batches, write_batch
 from txsentry.streaming.ingest import QUARANTINE, Layout, _metrics_row
 
 CARRIED = ["user_id", "amount", "currency", "timestamp", "location", "merchant_id", "event_time", "is_suspicious_rule"]
 
 
-def stored_id_stream(spark: SparkSession, source: dict[str, Any]) -> DataFrame:
-    """The stored history's ids as a stream (a Parquet file or folder; new files are picked up)."""
+def stored_id_stream(spark: SparkSession, source: dict[str, Any], root: str) -> DataFrame:
+    """The stored history's ids as a stream (a Parquet file or folder; new files are picked up).
+
+    The ids of a SQL table are copied once, to a folder under ``root``. A copy
+    that was broken off is added to; an id may come more than once.
+    """
+    if source.get("format") == "jdbc":
+        copy = os.path.join(root, "stored_ids")
+        if not path_exists(spark, os.path.join(copy, "_SUCCESS")):
+            read_store(spark, source).select("transaction_id").write.mode("append").parquet(copy)
+        source = {"path": copy}
     reader = spark.readStream.schema(HISTORY)
     if source.get("glob"):
         reader = reader.option("pathGlobFilter", source["glob"])
@@ -61,20 +71,23 @@ def new_history_rows(scored: DataFrame, stored_ids: DataFrame) -> DataFrame:
     agg = valid.unionByName(seeds).groupBy("transaction_id").agg(
         F.min_by(F.struct(*[F.col(c) for c in CARRIED], F.col("_seen_at")), order).alias("_first"),
         F.max(F.col("_stored").cast("int")).alias("_stored"),
-        F.max("_seen_at").alias("_touched"),
     )
     fresh = agg.filter(
         F.col("transaction_id").isNotNull()
         & (F.col("_stored") == 0)
         & F.col("_first").isNotNull()
-        & (F.col("_first._seen_at") == F.col("_touched"))
+        & (F.col("_first._seen_at") == F.current_timestamp())
     )
     return fresh.select("transaction_id", *[F.col(f"_first.{c}").alias(c) for c in CARRIED])
 
 
 @dataclass
 class StatefulHistorySink:
-    """foreachBatch: shape the batch's new ids as history rows and append them."""
+    """foreachBatch: shape the batch's new ids as history rows and append them.
+
+    Its metrics count the new rows, all of which are written. The messages
+    themselves, and those set aside, are counted by the quarantine query.
+    """
 
     layout: Layout
     now: dt.datetime | None = None
@@ -90,7 +103,8 @@ class StatefulHistorySink:
             if self.store is not None:
                 appended = read_batches(spark, self.layout.history, HISTORY).filter(F.col("batch_id") == batch_id)
                 append_new_rows(appended.drop("batch_id"), self.store)
-            write_batch(_metrics_row(spark, "history", 0, batch.count(), 0), self.layout.metrics, batch_id)
+            written = batch.count()
+            write_batch(_metrics_row(spark, "history", written, written, 0), self.layout.metrics, batch_id)
         finally:
             batch.unpersist()
 
@@ -131,7 +145,7 @@ def start_stateful_history(
     layout = Layout(root)
     scored = ingest.score_messages(read_transaction_stream(spark, source), threshold)
     history = (
-        new_history_rows(scored, stored_id_stream(spark, stored_source))
+        new_history_rows(scored, stored_id_stream(spark, stored_source, root))
         .writeStream.outputMode("update")
         .foreachBatch(StatefulHistorySink(layout, now, store))
         .option("checkpointLocation", layout.checkpoint("history_state"))

@@ -31,7 +31,7 @@ from txsentry.config import AMOUNT_THRESHOLD, HISTORY_TRIGGER
 from txsentry.functions.literals import instant
 from txsentry.operators import constraints, ingest
 from txsentry.functions.time import utc_date
-from txsentry.operators.keys import first_transactions, last_per_key
+from txsentry.operators.keys import first_transactions, last_by_arrival, last_per_key
 from txsentry.runtime import query_name, shuffle_partitions
 from txsentry.schemas import HISTORY, HISTORY_COLUMNS, INDEX_DOCUMENT_COLUMNS
 from txsentry.sources.stores import append_new_rows
@@ -146,10 +146,7 @@ def _metrics_row(spark: SparkSession, sink: str, received: int, written: int, se
 
 
 def _observed_count(obs: Observation, name: str) -> int:
-    try:
-        return int(obs.get.get(name, 0) or 0)
-    except Exception:
-        return 0
+    return int(obs.get.get(name) or 0)
 
 
 @dataclass
@@ -230,11 +227,15 @@ class IndexSink:
     """foreachBatch writer of the index log: every scored message with an id, in write order.
 
     Messages without an id cannot be documents; they are set aside in their
-    own folder and never stop the job.
+    own folder and never stop the job. With ``store``, the last document of
+    each id in the batch also goes to a search engine through its Spark
+    connector: ``{"format": ..., "options": {...}}``, where the options name the
+    id field, so that a repeated write replaces a document.
     """
 
     layout: Layout
     threshold: float = AMOUNT_THRESHOLD
+    store: dict[str, Any] | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -246,6 +247,9 @@ class IndexSink:
             )
             written = Observation(f"index_out_{batch_id}")
             write_batch(docs.observe(written, F.count(F.lit(1)).alias("n")), self.layout.index_writes, batch_id)
+            if self.store is not None:
+                last = last_by_arrival(docs).select(*INDEX_DOCUMENT_COLUMNS)
+                last.write.format(self.store["format"]).options(**self.store.get("options", {})).mode("append").save()
             aside = scored.filter(~has_id).select(*QUARANTINE.fieldNames()[:4])
             write_batch(aside, self.layout.index_set_aside, batch_id)
             n_out = _observed_count(written, "n")
@@ -300,12 +304,13 @@ class PipelineConfig:
     now: dt.datetime | None = None
     console_out: TextIO | None = None
     history_store: dict[str, Any] | None = None
+    index_store: dict[str, Any] | None = None
     sinks: tuple[str, ...] = ("history", "index", "console")
     shuffle_partitions: int | None = None
     available_now: bool = False
     # "probe": each micro-batch checks its ids against the stored history.
     # "state": the stored ids are streamed into the state store once
-    # (needs ``stored_history_source``), so a micro-batch costs only its own lookups.
+    # (needs ``stored_history_source``, Parquet or JDBC), so a micro-batch costs only its own lookups.
     history_mode: str = "probe"
     stored_history_source: dict[str, Any] | None = None
 
@@ -354,7 +359,7 @@ def start_index(spark: SparkSession, config: PipelineConfig):
     layout = Layout(config.root)
     messages = read_transaction_stream(spark, config.source)
     return _start(
-        messages, IndexSink(layout, config.threshold), "index", layout.checkpoint("index"), config.index_trigger,
+        messages, IndexSink(layout, config.threshold, config.index_store), "index", layout.checkpoint("index"), config.index_trigger,
         config.shuffle_partitions, config.available_now,
     )
 

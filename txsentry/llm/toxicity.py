@@ -6,10 +6,13 @@ or signs (``1d10t``), were repeated (``idiooot``), or were spaced out
 may stand for; the Viterbi path through it under a character language model of
 the whole corpus restores the word.
 
-The classifier scores restored words. It learns which beginnings of words mark
-toxic documents from a bounded sample of labelled documents: the score of a
-beginning is the lower end of the confidence interval of the share of toxic
-documents among those that have it, and nearly all of them must be toxic. A document scores as its worst word.
+The classifier scores restored words. It learns from a bounded sample of
+labelled documents which beginnings of words are telling, in two ways. A marker
+is decisive by itself: nearly all documents that have it are toxic, and it scores
+the lower end of the confidence interval of their share. Other beginnings are
+only more frequent in toxic documents; a logistic regression on how often they
+occur adds up what they say together. A document scores the higher of its worst
+marker and this sum, and 0 without any telling word.
 
 Null and empty texts score lowest. Labels of 1 count as toxic, null labels are
 not learnt from, and repeated labels of a document count once, the highest.
@@ -19,6 +22,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -40,7 +44,14 @@ CERTAINTY = 3.5
 # Share of toxic documents among those with a marker, at least.
 LEAST_SHARE = 0.95
 
-# Lengths of the beginnings of words that may mark a document.
+# How far beginnings must be more frequent in toxic documents to be added up, in standard deviations.
+LEAST_EXCESS = 2.0
+
+# Penalty on the squared weights of the regression, and steps of its descent.
+PENALTY = 1e-5
+STEPS = 600
+
+# Lengths of the beginnings of words that may tell a toxic document.
 BEGINNINGS = (4, 5, 6)
 
 # Letters that digits and signs stand for in disguised words.
@@ -137,13 +148,13 @@ def spaced_words(text: str) -> list[str]:
 
 
 def beginnings(word: str) -> Iterator[str]:
-    """The parts of a word that may mark a document; a shorter word ends with a full stop."""
+    """The parts of a word that may be telling; a shorter word ends with a full stop."""
     return (word[:n] if len(word) >= n else word + "." for n in BEGINNINGS if len(word) >= BEGINNINGS[0])
 
 
-def tokens(text: str | None) -> set[str]:
+def tokens(text: str | None) -> list[str]:
     text = (text or "").lower()
-    return {*text.split(), *spaced_words(text)}
+    return [*text.split(), *spaced_words(text)]
 
 
 def lower_bound(toxic: int, documents: int) -> float:
@@ -153,19 +164,20 @@ def lower_bound(toxic: int, documents: int) -> float:
     return (share + width / 2 - spread) / (1 + width)
 
 
-def learn_markers(labelled: DataFrame, restorer: Restorer) -> dict[str, float]:
-    """Beginnings of words with their scores, from rows of ``text`` and ``toxic`` (0 or 1).
+def count_beginnings(labelled: DataFrame, restorer: Restorer) -> pd.DataFrame:
+    """Beginnings of words in several toxic documents: in how many documents (``n``) and toxic ones (``toxic``) each is.
 
-    ``labelled`` is a bounded sample, and so is what a task counts and what is
-    kept: a marker needs several toxic documents.
+    The empty beginning counts all documents. ``labelled`` has rows of ``text``
+    and ``toxic`` (0 or 1). It is a bounded sample, and so is what a task counts
+    and what is returned.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, list[int]] = {}
         for batch in batches:
             for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
-                found = {b for token in tokens(text.as_py()) for word in restorer.words(token) for b in beginnings(word)}
-                for beginning in found:
+                found = {b for token in set(tokens(text.as_py())) for word in restorer.words(token) for b in beginnings(word)}
+                for beginning in found | {""}:
                     count = counts.setdefault(beginning, [0, 0])
                     count[0] += 1
                     count[1] += toxic
@@ -174,29 +186,95 @@ def learn_markers(labelled: DataFrame, restorer: Restorer) -> dict[str, float]:
 
     counted = labelled.select("text", "toxic").mapInArrow(run, "beginning string, n long, toxic long")
     summed = counted.groupBy("beginning").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-    rows = summed.filter((F.col("toxic") > CERTAINTY) & (F.col("toxic") >= LEAST_SHARE * F.col("n"))).collect()
-    scores = {r.beginning: lower_bound(r.toxic, r.n) for r in rows}
+    return summed.filter(F.col("toxic") > CERTAINTY).toPandas().set_index("beginning").sort_index()
+
+
+def choose_markers(counts: pd.DataFrame) -> dict[str, float]:
+    """The beginnings that are decisive by themselves, with their scores."""
+    rows = counts[(counts["toxic"] >= LEAST_SHARE * counts["n"]) & (counts.index != "")]
+    scores = {beginning: lower_bound(toxic, n) for beginning, n, toxic in rows[["n", "toxic"]].itertuples()}
     return {beginning: score for beginning, score in scores.items() if score >= THRESHOLD}
 
 
+def choose_frequent(counts: pd.DataFrame) -> list[str]:
+    """The beginnings that are more frequent in toxic documents than chance explains."""
+    if "" not in counts.index:
+        return []
+    share = counts.loc["", "toxic"] / counts.loc["", "n"]
+    excess = counts["toxic"] - share * counts["n"]
+    return [*counts.index[(excess > LEAST_EXCESS * np.sqrt(share * (1 - share) * counts["n"])) & (counts.index != "")]]
+
+
+def fit_weights(row: np.ndarray, column: np.ndarray, value: np.ndarray, toxic: np.ndarray, columns: int) -> tuple[np.ndarray, float]:
+    """Weights and constant of a logistic regression, by accelerated gradient descent over a sparse matrix."""
+    scale = math.sqrt(np.bincount(row, value**2, len(toxic)).max(initial=1e-12))
+    value, step = value / scale, 1 / (0.5 + PENALTY)  # rows of length 1 at most bound the curvature
+    weights = ahead = np.zeros(columns + 1)  # the last one is the constant
+    penalty = np.append(np.full(columns, PENALTY), 0)
+    for n in range(STEPS):
+        sums = np.bincount(row, value * ahead[column], len(toxic)) + ahead[-1]
+        error = (1 / (1 + np.exp(-sums)) - toxic) / len(toxic)
+        slope = np.append(np.bincount(column, error[row] * value, columns), error.sum()) + penalty * ahead
+        weights, before = ahead - step * slope, weights
+        ahead = weights + n / (n + 3) * (weights - before)
+    return weights[:-1] / scale, float(weights[-1])
+
+
 class Scorer(dict):
-    """Scores of lower-case tokens, remembered, and of texts."""
+    """The telling beginnings of lower-case tokens, remembered, and scores of texts."""
 
-    def __init__(self, restorer: Restorer, markers: dict[str, float]):
-        self.restorer, self.markers = restorer, markers
+    def __init__(self, restorer: Restorer, markers: dict[str, float], weights: dict[str, float], constant: float = 0.0):
+        self.restorer, self.markers, self.weights, self.constant = restorer, markers, weights, constant
 
     def __reduce__(self):
-        return Scorer, (self.restorer, self.markers)  # what it remembers stays behind
+        return Scorer, (self.restorer, self.markers, self.weights, self.constant)  # what it remembers stays behind
 
-    def __missing__(self, token: str) -> float:
-        found = (self.markers.get(b, 0.0) for word in self.restorer.words(token) for b in beginnings(word))
-        score = self[token] = max(found, default=0.0)
-        return score
+    def __missing__(self, token: str) -> tuple[str, ...]:
+        found = {b for word in self.restorer.words(token) for b in beginnings(word)}
+        telling = self[token] = tuple(b for b in found if b in self.weights or b in self.markers)
+        return telling
 
-    def score(self, text: str | None) -> float:
+    def evidence(self, text: str | None) -> dict[str, float]:
+        """How strongly each telling beginning is present: its count, damped, for the length of the text."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        return max(map(self.__getitem__, tokens(text)), default=0.0)
+        counts, found = Counter(tokens(text)), Counter()
+        for telling, times in zip(map(self.__getitem__, counts), counts.values()):
+            for beginning in telling:
+                found[beginning] += times
+        length = math.sqrt(1 + counts.total())
+        return {beginning: math.log1p(times) / length for beginning, times in found.items()}
+
+    def score(self, text: str | None) -> float:
+        found = self.evidence(text)
+        if not found:
+            return 0.0
+        total = self.constant + sum(self.weights.get(b, 0.0) * value for b, value in found.items())
+        together = 1 / (1 + math.exp(-max(total, -700.0)))
+        return max(together, *(self.markers.get(b, 0.0) for b in found))
+
+
+def learn_scorer(labelled: DataFrame, restorer: Restorer) -> Scorer:
+    """A scorer from rows of ``text`` and ``toxic`` (0 or 1), a bounded sample."""
+    counts = count_beginnings(labelled, restorer)
+    markers, frequent = choose_markers(counts), choose_frequent(counts)
+    if not frequent:
+        return Scorer(restorer, markers, {})
+    place = {beginning: n for n, beginning in enumerate(frequent)}
+    reader = labelled.sparkSession.sparkContext.broadcast(Scorer(restorer, {}, dict.fromkeys(frequent, 0.0)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [reader.value.evidence(text.as_py()) for text in batch.column(0)]
+            columns = pa.array([[place[b] for b in f] for f in found], pa.list_(pa.int64()))
+            values = pa.array([[*f.values()] for f in found], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([columns, values, batch.column(1)], names=["columns", "values", "toxic"])
+
+    rows = labelled.select("text", "toxic").mapInArrow(run, "columns array<long>, values array<double>, toxic long").toPandas()
+    row = np.repeat(np.arange(len(rows)), rows["columns"].map(len))
+    column, value = np.concatenate([*rows["columns"]]).astype(np.int64), np.concatenate([*rows["values"]])
+    weights, constant = fit_weights(row, column, value, rows["toxic"].to_numpy(dtype=float), len(frequent))
+    return Scorer(restorer, markers, dict(zip(frequent, weights.tolist())), constant)
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -208,9 +286,9 @@ def training_rows(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
 
 def fit_scorer(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Scorer:
-    """A scorer with the language model of all ``docs`` and markers learnt from ``labels`` (``doc_id``, ``toxic``)."""
+    """A scorer with the language model of all ``docs``, learnt from ``labels`` (``doc_id``, ``toxic``)."""
     restorer = Restorer(trigram_counts(docs, text_col))
-    return Scorer(restorer, learn_markers(training_rows(docs, labels, id_col, text_col), restorer))
+    return learn_scorer(training_rows(docs, labels, id_col, text_col), restorer)
 
 
 def with_toxicity(docs: DataFrame, scorer: Scorer, text_col: str = "text", name: str = "toxicity") -> DataFrame:

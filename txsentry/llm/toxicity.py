@@ -3,8 +3,9 @@
 A disguised word is a word sent through a noisy channel: letters became digits
 or signs (``1d10t``), were repeated (``idiooot``), or were spaced out
 (``i d i o t``). Each such token spans a lattice of the letters that each sign
-may stand for; the Viterbi path through it under a character language model of
-the whole corpus restores the word.
+may stand for, and of the borders that words in a run of single letters may
+have; the Viterbi path through it under a character language model of the whole
+corpus restores the words.
 
 The classifier scores restored words. It learns from a bounded sample of
 labelled documents which beginnings of words are telling, in two ways. A marker
@@ -54,6 +55,9 @@ STEPS = 600
 # Lengths of the beginnings of words that may tell a toxic document.
 BEGINNINGS = (4, 5, 6)
 
+# How much unlikelier than the best reading another border in a run of single letters may be (a difference of logarithms).
+DOUBT = 5.0
+
 # Letters that digits and signs stand for in disguised words.
 DISGUISES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -115,11 +119,11 @@ class Restorer:
     def restore(self, word: str) -> str:
         """The likeliest letters of a word, whose repeated letters may be one or two."""
         runs = [(m[0][0], len(m[0])) for m in re.finditer(r"(.)\1*", word, re.S)]
-        paths = {(BORDER, BORDER): (0.0, "")}
+        paths: dict[tuple[int, int], tuple[float, tuple]] = {(BORDER, BORDER): (0.0, ())}  # text so far as nested pairs
         for sign, times in runs:
             letters = DISGUISES.get(sign, sign)
             lengths = (1, 2) if times > 1 else (1,)
-            following: dict[tuple[int, int], tuple[float, str]] = {}
+            following: dict[tuple[int, int], tuple[float, tuple]] = {}
             for (a, b), (cost, text) in paths.items():
                 for letter in letters:
                     c = int(_SYMBOL[ord(letter)]) if ord(letter) < 1 << 16 else BORDER
@@ -129,27 +133,84 @@ class Restorer:
                             total += self.cost[x][y][c]
                             x, y = y, c
                         if (x, y) not in following or total < following[x, y][0]:
-                            following[x, y] = total, text + letter * length
+                            following[x, y] = total, (text, letter * length)
             paths = following
-        return min((cost + self.cost[a][b][BORDER], text) for (a, b), (cost, text) in paths.items())[1]
+        text = min(((cost + self.cost[a][b][BORDER], text) for (a, b), (cost, text) in paths.items()), key=lambda path: path[0])[1]
+        parts = []
+        while text:
+            text, part = text
+            parts.append(part)
+        return "".join(reversed(parts))
+
+    def separate(self, run: str) -> set[str]:
+        """The words that a run of single letters may hold.
+
+        The lattice also has a border before each letter. A word may begin at
+        every border whose best path is not much unlikelier than the best of all.
+        """
+        start, end = (0, BORDER, BORDER), (-1, BORDER, BORDER)
+        reached, edges, layer = {start: 0.0}, {}, [start]  # edges: of each node, in an order that leads forward
+
+        def connect(node: tuple, following: tuple, cost: float, text: str, nodes: list) -> None:
+            edges.setdefault(node, []).append((cost, following, text))
+            if following not in reached:
+                nodes.append(following)
+            reached[following] = min(reached.get(following, math.inf), reached[node] + cost)
+
+        for place, (sign, times) in enumerate((m[0][0], len(m[0])) for m in re.finditer(r"(.)\1*", run, re.S)):
+            for node in [n for n in layer if n[2] != BORDER]:
+                connect(node, (place, node[2], BORDER), self.cost[node[1]][node[2]][BORDER], " ", layer)
+            nodes: list[tuple] = []
+            for node in layer:
+                for letter in DISGUISES.get(sign, sign):
+                    c = int(_SYMBOL[ord(letter)]) if ord(letter) < 1 << 16 else BORDER
+                    once = self.cost[node[1]][node[2]][c]
+                    connect(node, (place + 1, node[2], c), once, letter, nodes)
+                    if times > 1:
+                        connect(node, (place + 1, c, c), once + self.cost[node[2]][c][c], letter * 2, nodes)
+            layer = nodes
+        for node in layer:
+            connect(node, end, self.cost[node[1]][node[2]][BORDER], " ", [])
+
+        best = {end: (0.0, end, "")}
+        for node in reversed(edges):
+            best[node] = min((cost + best[following][0], following, text) for cost, following, text in edges[node])
+        found = set()
+        for node in edges:
+            if node[2] == BORDER and reached[node] + best[node][0] <= best[start][0] + DOUBT:
+                text = ""
+                while node != end and len(text.replace(" ", "")) < BEGINNINGS[-1]:
+                    _, node, part = best[node]
+                    text += part
+                found |= {text.split(" ")[0], text.replace(" ", "")}  # where the word ends is in doubt too
+        return found
 
     def words(self, token: str) -> list[str]:
-        """The words of a lower-case token: as written, and restored where it looks disguised."""
-        plain = token.strip(_EDGES)
+        """The words of a lower-case token: as written, and restored where it looks disguised.
+
+        A token with a space before it is a run of single letters, which may be several words.
+        """
+        plain = token.strip(_EDGES + " ")
         readings = [plain]
-        if len(token) <= 40 and _DISGUISED.search(token):
-            readings += [self.restore(token.rstrip(_EDGES)), self.restore(plain)] if plain else []
+        if plain and token[0] == " ":
+            readings += self.separate(token[1:].rstrip(_EDGES))
+        if plain and _DISGUISED.search(token):
+            readings += {self.restore(part) for part in (token.strip().rstrip(_EDGES), plain)}
         return readings
 
 
 def spaced_words(text: str) -> list[str]:
-    """Words written with a separator after each letter, without the separators."""
-    return [re.sub(r"[ ._-]", "", m[0]) if m[0][1] == " " else m[0].replace(m[0][1], "") for m in _SPACED.finditer(text)]
+    """Runs of single letters with a separator after each, without the separators and with a space before them.
+
+    Long runs come in pieces that overlap by more than a word.
+    """
+    runs = (re.sub(r"[ ._-]", "", m[0]) if m[0][1] == " " else m[0].replace(m[0][1], "") for m in _SPACED.finditer(text))
+    return [" " + run[at : at + 500] for run in runs for at in range(0, max(1, len(run) - 50), 450)]
 
 
 def beginnings(word: str) -> Iterator[str]:
     """The parts of a word that may be telling; a shorter word ends with a full stop."""
-    return (word[:n] if len(word) >= n else word + "." for n in BEGINNINGS if len(word) >= BEGINNINGS[0])
+    return (word[:n] if len(word) >= n else word + "." for n in BEGINNINGS if word)
 
 
 def tokens(text: str | None) -> list[str]:

@@ -5,7 +5,9 @@ typed placeholders. Windows of five template words of the benchmark are joined
 with those of the documents by hash. A document holds an item when it has at
 least three quarters of the item's windows, and when the slots agree: wherever
 the item repeats a value, the document has that value too, or repeats the one
-it has in its place.
+it has in its place. Both are judged over the whole document, which also finds
+an item in scattered parts, and in each stretch of it, so that several changed
+versions of an item, or chance matches elsewhere, don't contradict each other.
 
 Words are compared in lower case without the signs around them. A name is a
 capitalised word inside a sentence. Null and empty texts hold nothing. Items of
@@ -96,19 +98,19 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return placed, value, placed != value
 
 
-def windows(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each window's hash, the hash of its first word's own value, and whether that word is a placeholder."""
+def windows(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each window's hash, the hash of its first word's own value, whether that word is a placeholder, and its position."""
     words, value, slot = template(text)
     count = len(words) - WINDOW + 1
     if count < 1:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, bool)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, bool), np.zeros(0, np.int64)
     hashes, plain = np.zeros(count, np.uint64), np.zeros(count, np.int8)
     for i in range(WINDOW):
         hashes = (hashes ^ words[i : i + count]) * _SPREAD
         hashes ^= hashes >> np.uint64(29)
         plain += ~slot[i : i + count]
     telling = plain >= LEAST_PLAIN
-    return hashes[telling], value[:count][telling], slot[:count][telling]
+    return hashes[telling], value[:count][telling], slot[:count][telling], np.flatnonzero(telling)
 
 
 def _window_rows(texts: DataFrame, schema: str) -> DataFrame:
@@ -122,8 +124,8 @@ def _window_rows(texts: DataFrame, schema: str) -> DataFrame:
             for start in range(0, len(row), 1 << 20):
                 part = pa.array(row[start : start + (1 << 20)])
                 own = [batch.column(0).take(part), batch.column(1).take(part)]
-                flat = [np.concatenate([w[i] for w in found])[start : start + (1 << 20)] for i in range(3)]
-                arrays = [*own, pa.array(flat[0].view(np.int64)), pa.array(flat[1].view(np.int64)), pa.array(flat[2])]
+                flat = [np.concatenate([w[i] for w in found])[start : start + (1 << 20)] for i in range(4)]
+                arrays = [*own, pa.array(flat[0].view(np.int64)), pa.array(flat[1].view(np.int64)), pa.array(flat[2]), pa.array(flat[3])]
                 yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     return texts.mapInArrow(run, schema)
@@ -137,16 +139,21 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     (``xxhash64`` of the document's text).
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.xxhash64("text"), "text").distinct()
-    known = stored(_window_rows(items, "item_id long, item_text long, hash long, item_value long, slot boolean"), "benchmark-windows")
+    known = stored(_window_rows(items, "item_id long, item_text long, hash long, item_value long, slot boolean, item_at long"), "benchmark-windows")
     known = known.withColumn("repeated", F.col("slot") & (F.count(F.lit(1)).over(Window.partitionBy("item_id", "item_text", "item_value", "slot")) > 1))
+    # Stretches are half as long as the item and overlap by half, so that no two versions of it begin in the same one.
+    last = F.max("item_at").over(Window.partitionBy("item_id", "item_text"))
+    known = known.withColumn("step", F.greatest(F.lit(1), F.floor((last + WINDOW) / 4)))
     sizes = known.groupBy("item_id", "item_text").agg(F.count_distinct("hash").alias("windows"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col), text_col)
-    found = _window_rows(texts, "id long, text_hash long, hash long, value long, doc_slot boolean").join(known, "hash")
+    found = _window_rows(texts, "id long, text_hash long, hash long, value long, doc_slot boolean, at long").join(known, "hash")
+    stretch = F.floor((F.col("at") - F.col("item_at")) / F.col("step"))
+    found = found.withColumn("stretch", F.explode(F.array(F.lit(None).cast("long"), stretch, stretch - 1)))  # null: the whole document
     values = F.when(F.col("repeated"), F.col("item_value"))
     verbatim = F.when(F.col("repeated") & (F.col("item_value") == F.col("value")), F.col("item_value"))
     pairs = F.when(F.col("repeated"), F.struct("item_value", "value"))
     changed = F.when(F.col("slot") & (F.col("item_value") != F.col("value")), F.col("item_value"))
-    matches = found.groupBy("id", "text_hash", "item_id", "item_text").agg(
+    matches = found.groupBy("id", "text_hash", "item_id", "item_text", "stretch").agg(
         F.size(F.collect_set("hash")).alias("matched"),
         F.size(F.collect_set(values)).alias("values"),
         F.size(F.collect_set(verbatim)).alias("verbatim"),
@@ -155,6 +162,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     )
     agree = (F.col("verbatim") == F.col("values")) | (100 * F.col("values") >= SHARE_PERCENT * F.col("pairs"))
     held = matches.join(sizes, ["item_id", "item_text"]).filter(agree & (100 * F.col("matched") >= SHARE_PERCENT * F.col("windows")))
+    best = F.min(F.struct(F.col("stretch").isNotNull().alias("part"), (-F.col("matched")).alias("rank"), "reworded_slots", "matched", "windows"))
+    held = held.groupBy("id", "text_hash", "item_id", "item_text").agg(best.alias("best")).select("*", "best.*")
     share = F.col("matched") / F.col("windows")
     return held.select(F.col("id").alias(id_col), "item_id", share.alias("share"), "reworded_slots", "text_hash")
 

@@ -3,11 +3,26 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txsentry.llm import byte_bpe, decontamination, exact_copies, near_copies, page_text, repeated_passages, sharding, token_files, toxicity, warc
+from txsentry.llm import (
+    byte_bpe,
+    decontamination,
+    divergence,
+    exact_copies,
+    manifest,
+    near_copies,
+    page_text,
+    repeated_passages,
+    sharding,
+    token_files,
+    toxicity,
+    tree_bpe,
+    warc,
+)
 from txsentry.runtime import run_folder
 from txsentry.sources.tables import read_table
 
@@ -94,3 +109,33 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's shard, its slot in the shard, and its shard after one more is appended."""
     placed = sharding.assign_shards(read_table(spark, tables_dir, "documents"), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def divergences_of_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the vocabulary of each source is from the others of its language, and the words that set it apart."""
+    return divergence.source_divergences(read_table(spark, tables_dir, "documents"))
+
+
+def verified_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Merkle manifest of all documents, checked against a copy in which a third of the texts lost their capitals."""
+    docs = read_table(spark, tables_dir, "documents")
+    before = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    uncapitalised = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaves = docs.select("doc_id", "lang", manifest.leaf_digest(*before, F.col("text")).alias("leaf"), F.when(changed, manifest.leaf_digest(*before, uncapitalised)).alias("copy"))
+    proven = manifest.with_proofs(leaves, "leaf", "lang", ["doc_id"])
+    folded = manifest.folded(F.coalesce("copy", "leaf"), F.col("proof"))
+    checked = proven.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def joined_encodings_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    path = tokenizer_file("byte_bpe_50k.json")
+    encoded = tree_bpe.encode_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), path)
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("token_bytes") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_bytes", 256).alias("ids_sha256"),
+        F.sha2(tree_bpe.decoded_text(F.col("token_bytes"), path).cast("binary"), 256).alias("decoded_sha256"),
+    )

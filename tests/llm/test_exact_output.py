@@ -11,6 +11,7 @@ from array import array
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from txsentry.llm import byte_bpe, exact_copies, sharding, token_files, warc
 
@@ -75,8 +76,9 @@ def test_encoding_equals_whole_text_encoding(docs):
         "reference", pat_str=byte_bpe.SPLIT_PATTERN, special_tokens={},
         mergeable_ranks={base64.b64decode(a): int(b) for a, b in map(bytes.split, open(RANKS, "rb"))},
     )
-    encoded = byte_bpe.encode_documents(docs, RANKS, with_offsets=True)
+    encoded = byte_bpe.encode_documents(docs.withColumn("_text", F.lit("clash")), RANKS, with_offsets=True)
     for r in byte_bpe.decode_documents(encoded, RANKS).collect():
+        assert r["_text"] == "clash"
         text = r.text or ""
         assert r.token_ids == reference.encode_ordinary(text)
         assert r.decoded == text.encode()

@@ -34,8 +34,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Unicode's white space, which \s means in the pattern.
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 
-# Words remembered by a Python worker before it starts anew.
-REMEMBERED_WORDS = 400_000
+# Words remembered by a Python worker before it starts anew, and the length of those worth it.
+REMEMBERED_WORDS = 200_000
+REMEMBERED_LENGTH = 40
+
+# Texts that a task encodes before it passes them on.
+TEXTS_AT_ONCE = 256
 
 
 def byte_characters() -> list[str]:
@@ -88,7 +92,9 @@ class _Spaced(dict):
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace():
             raise _RunOfSpace
-        ids = self[word] = self.encode(word)
+        ids = self.encode(word)
+        if len(word) <= REMEMBERED_LENGTH:
+            self[word] = ids
         return ids
 
 
@@ -111,7 +117,9 @@ class Encoder:
         ids = self.known.get(piece)
         if ids is None:
             mapped = piece.encode().decode("latin-1").translate(self.characters)
-            ids = self.known[piece] = self._merged(mapped)
+            ids = self._merged(mapped)
+            if len(piece) <= REMEMBERED_LENGTH:
+                self.known[piece] = ids
         return ids
 
     def _merged(self, mapped: str) -> bytes:
@@ -187,16 +195,17 @@ def encode_documents(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_path).encode
-        for batch in batches:
-            ids = [encode(text or "") for text in batch.column("_text").to_pylist()]
+        for batch in (some.slice(at, TEXTS_AT_ONCE) for some in batches for at in range(0, len(some), TEXTS_AT_ONCE)):
+            ids = [encode(text or "") for text in batch.column(text_at).to_pylist()]
             added = [_lists(ids)]
             if with_offsets:
                 starts = [character_offsets(np.frombuffer(x, dtype="<u4"), tokenizer_path) for x in ids]
                 added.append(_lists([x.tobytes() for x in starts]))
-            kept = [batch.column(f.name) for f in schema if f.name not in names]
-            yield pa.RecordBatch.from_arrays([*kept, *added], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=schema.names)
 
-    return docs.drop(*names).withColumn("_text", F.col(text_col)).mapInArrow(run, schema)
+    docs = docs.drop(*names)
+    text_at = docs.columns.index(text_col)
+    return docs.mapInArrow(run, schema)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

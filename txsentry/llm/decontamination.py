@@ -33,6 +33,9 @@ WINDOW = 5
 LEAST_PLAIN = 2
 SHARE_PERCENT = 75
 
+# Texts whose windows a task holds at a time.
+TEXTS_AT_ONCE = 64
+
 # Units that may follow a number or be written onto it.
 UNITS = frozenset(
     "mm cm m km in ft yd mi mg g kg t lb lbs oz ml cl dl l gal s sec min h hr hrs ms day days week weeks month months year years "
@@ -118,7 +121,7 @@ def _window_rows(texts: DataFrame, schema: str) -> DataFrame:
     names = [column.split()[0] for column in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (some.slice(at, TEXTS_AT_ONCE) for some in batches for at in range(0, len(some), TEXTS_AT_ONCE)):
             found = [windows(text.as_py()) for text in batch.column(2)]
             row = np.repeat(np.arange(len(found)), [len(w[0]) for w in found])
             for start in range(0, len(row), 1 << 20):

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txsentry.llm.storage import stored
-from txsentry.operators.ranking import rank_within
+from txsentry.operators.ranking import global_positions
 
 # A term is kept if so many documents of its language hold it.
 LEAST_DOCUMENTS = 3
@@ -69,8 +69,10 @@ def term_counts(docs: DataFrame) -> DataFrame:
     def rows(held: dict) -> pa.RecordBatch:
         columns = [[], [], [], [], []]
         for (lang, source), (occurrences, documents) in held.items():
-            for column, values in zip(columns, ([lang] * len(documents), [source] * len(documents), documents, map(occurrences.get, documents), documents.values())):
-                column.extend(values)
+            terms = len(documents)
+            values = [lang] * terms, [source] * terms, documents, map(occurrences.get, documents), documents.values()
+            for column, more in zip(columns, values):
+                column.extend(more)
         types = [pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64()]
         return pa.RecordBatch.from_arrays(list(map(pa.array, columns, types)), names=["lang", "source", "term", "n", "docs"])
 
@@ -91,7 +93,8 @@ def term_counts(docs: DataFrame) -> DataFrame:
                     size = 0
         yield rows(held)
 
-    texts = docs.select(*(F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("lang", "source")), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    lang, source, text = (F.coalesce(F.col(name), F.lit("")) for name in ("lang", "source", "text"))
+    texts = docs.select(lang.alias("lang"), source.alias("source"), text.cast("binary").alias("text"))
     partial = texts.mapInArrow(run, "lang string, source string, term binary, n long, docs long")
     return partial.groupBy("lang", "source", F.col("term").cast("string").alias("term")).agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
@@ -237,13 +240,14 @@ def source_divergences(docs: DataFrame) -> DataFrame:
         named.join(sizes, ["lang", "source"], "left").join(vocabularies, "lang", "left").fillna(0, ["n", "terms"]), "divergence-groups"
     )
     by_lang = groups.groupBy("lang").agg(F.collect_list(F.struct("source", "n", "terms")).alias("groups"))
-
-    width = F.greatest(F.lit(1), F.least(F.lit(STRETCH_TERMS), F.floor(F.lit(STRETCH_COUNTS) / (F.size("groups") + 1))))
-    numbered = rank_within(kept, ["lang"], [F.col("term")], "term_id").join(by_lang.select("lang", width.alias("width")), "lang")
-    stretches = numbered.groupBy("lang", F.floor((F.col("term_id") - 1) / F.col("width")).alias("stretch")).agg(
-        F.sort_array(F.collect_list(F.struct("term_id", "term", "by_source"))).alias("terms")
-    )
-    parts = stored(_divergences(stretches.join(by_lang, "lang")), "divergence-parts")
+    most = by_lang.agg(F.max(F.size("groups"))).first()[0] or 0
+
+    # Stretches cut across languages; the part of each language is compared by itself.
+    width = max(1, min(STRETCH_TERMS, STRETCH_COUNTS // (most + 1)))
+    placed = global_positions(kept, [F.col("lang"), F.col("term")]).withColumn("stretch", F.floor(F.col("_pos") / width))
+    stretches = placed.groupBy("lang", "stretch").agg(F.sort_array(F.collect_list(F.struct("_pos", "term", "by_source"))).alias("terms"))
+    compared = placed.select("lang", "stretch").distinct().join(by_lang, "lang")  # few rows: no language's terms meet in one task
+    parts = stored(_divergences(stretches.join(compared, ["lang", "stretch"])), "divergence-parts")
 
     others = groups.select("lang", F.col("source").alias("item"))
     none = groups.select("lang", "source").join(others, "lang").filter("source <> item").withColumn("value", F.lit(0).cast("long"))

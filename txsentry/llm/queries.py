@@ -122,10 +122,12 @@ def verified_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     before = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
     uncapitalised = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
-    leaves = docs.select("doc_id", "lang", manifest.leaf_digest(*before, F.col("text")).alias("leaf"), F.when(changed, manifest.leaf_digest(*before, uncapitalised)).alias("copy"))
+    leaf, copy = manifest.leaf_digest(*before, F.col("text")), F.when(changed, manifest.leaf_digest(*before, uncapitalised))
+    leaves = docs.select("doc_id", "lang", leaf.alias("leaf"), copy.alias("copy"))
     proven = manifest.with_proofs(leaves, "leaf", "lang", ["doc_id"])
     folded = manifest.folded(F.coalesce("copy", "leaf"), F.col("proof"))
-    checked = proven.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root"))
+    proof = manifest.proof_digest(F.col("proof"))
+    checked = proven.select("doc_id", "leaf", "subroot", "root", proof.alias("proof_sha256"), folded.alias("folded_root"))
     return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
 
 

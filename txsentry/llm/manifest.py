@@ -126,7 +126,8 @@ def _deliver(stretches: DataFrame, ends: DataFrame, heights: int) -> DataFrame:
     ``ends`` has the proof of each stretch's top (``tree``, ``place``, ``proof``).
     """
     row = stretches.schema["members"].dataType.elementType["row"]
-    schema = T.StructType([stretches.schema["tree"], T.StructField("place", T.LongType()), row, T.StructField("own", PROOF), T.StructField("end", PROOF)])
+    proofs = [T.StructField(name, PROOF) for name in ("own", "end")]
+    schema = T.StructType([stretches.schema["tree"], T.StructField("place", T.LongType()), row, *proofs])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,7 +171,8 @@ def with_proofs(rows: DataFrame, leaf: str, group: str, order: Sequence[str], he
     labelled = rows.select(
         F.col(group).alias("group"), F.struct(*order).alias("order"), F.col(leaf).alias("digest"), F.struct(*rows.columns).alias("row")
     )
-    placed = global_positions(labelled, [F.col("group"), F.col("order"), F.col("digest")])
+    # Written first, so that finding the borders of the sort doesn't read and hash all texts once more.
+    placed = global_positions(stored(labelled, "manifest-leaves"), [F.col("group"), F.col("order"), F.col("digest")])
     groups = placed.groupBy("group").agg(F.min("_pos").alias("first"), F.count(F.lit(1)).alias("nodes"))
     trees = stored(global_positions(groups, [F.col("first")]).withColumnRenamed("_pos", "tree"), "manifest-groups")
     count, most = trees.agg(F.count(F.lit(1)), F.coalesce(F.max("nodes"), F.lit(0))).first()

@@ -1,8 +1,10 @@
-"""Literal instants that do not depend on the session time zone."""
+"""Literals: instants that do not depend on the session time zone, and exact numbers."""
 
 from __future__ import annotations
 
 import datetime as dt
+import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,3 +28,10 @@ def epoch_micros(instant: dt.datetime) -> int:
 def instant(value: dt.datetime) -> Column:
     """A timestamp literal for an instant."""
     return F.timestamp_micros(F.lit(epoch_micros(value)))
+
+
+def number(value: float) -> Column:
+    """A numeric literal that compares exactly with decimal columns and as a double with others."""
+    if not math.isfinite(value) or not 1e-18 <= abs(value) < 1e20:
+        return F.lit(float(value))
+    return F.lit(Decimal(f"{Decimal(repr(float(value))):f}"))

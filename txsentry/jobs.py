@@ -47,6 +47,7 @@ JOBS: dict[str, Job] = {
     "store_history_by_date": history_jobs.store_history_by_date,
     "backfill_history_from_index": history_jobs.backfill_history_from_index,
     "replay_to_topic": history_jobs.replay_to_topic,
+    "repair_rejected_transactions": history_jobs.repair_rejected_transactions,
     "transaction_overview": report_jobs.transaction_overview,
     "hourly_overview": report_jobs.hourly_overview,
     "top_suspicious_users": report_jobs.top_suspicious_users,

@@ -187,9 +187,10 @@ def current_documents(index_log: DataFrame) -> DataFrame:
 def bulk_load_lines(documents: DataFrame) -> DataFrame:
     """Two lines for each document, as search engines load them: its id, then its fields.
 
-    ``create`` leaves a document alone that is already there.
+    ``create`` leaves a document alone that is already there. The event time is
+    written as ``@timestamp``, in epoch milliseconds.
     """
     action = F.to_json(F.struct(F.struct(F.col("transaction_id").alias("_id")).alias("create")))
-    fields = [F.col(c).alias("@timestamp" if c == "event_time" else c) for c in documents.columns]
-    document = F.to_json(F.struct(*fields), {"ignoreNullFields": "false", "timeZone": "UTC"})
+    fields = [F.unix_millis(c).alias("@timestamp") if c == "event_time" else F.col(c) for c in documents.columns]
+    document = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     return documents.select(F.concat_ws("\n", action, document).alias("value"))

@@ -29,26 +29,35 @@ JSON_BODY_OPTIONS = {
 # Writer options for message bodies: nulls are written as JSON null.
 JSON_WRITE_OPTIONS = {"ignoreNullFields": "false"}
 
-_PARSE_SCHEMA = T.StructType(
-    [T.StructField("objects", T.ArrayType(TRANSACTION_BODY)), T.StructField(_CORRUPT, T.StringType())]
-)
+# Key of the object that closes the list a body is parsed in.
+_END = "_end_of_body"
 
 
-def parse_body(value: Column) -> Column:
-    """UTF-8 JSON bytes to a struct: ``objects`` (the body and an empty object) and the corrupt-record text.
+def parse_objects(value: Column, body_type: str) -> Column:
+    """UTF-8 JSON bytes to a struct: ``objects`` (the body and a closing object) and the corrupt-record text.
 
     The JSON reader stops after the first object and ignores what follows, so
-    the body is parsed as an item of a list that goes on behind it: text after
-    the body then breaks the list or changes its length.
+    the body is parsed as an item of a list that goes on behind it. Text after
+    the body breaks the list, changes its length, or closes it early, and then
+    the closing object is missing.
     """
-    return F.from_json(F.concat(F.lit('{"objects":['), value.cast("string"), F.lit(",{}]}")), _PARSE_SCHEMA, JSON_BODY_OPTIONS)
+    listed = F.concat(F.lit('{"objects":['), value.cast("string"), F.lit(f',{{"{_END}":"1"}}]}}'))
+    return F.from_json(listed, f"objects array<{body_type}>, {_CORRUPT} string", JSON_BODY_OPTIONS)
+
+
+def one_object(objects: Column) -> Column:
+    """Whether a parsed list holds exactly one body before its closing object."""
+    return (F.size(objects) == 2) & objects[1][_END].isNotNull()
+
+
+_BODY_TYPE = T.StructType([*TRANSACTION_BODY, T.StructField(_END, T.StringType())]).simpleString()
 
 
 def _is_corrupt(value: Column, parsed: Column) -> Column:
     """Whether a body that is neither null nor blank is anything but one object with fields of the right types."""
-    one_object = (F.size(parsed["objects"]) == 2) & parsed["objects"][0].isNotNull()
+    is_object = one_object(parsed["objects"]) & parsed["objects"][0].isNotNull()
     blank = F.coalesce(F.trim(value.cast("string")) == "", F.lit(True))
-    return ~blank & (parsed[_CORRUPT].isNotNull() | ~F.coalesce(one_object, F.lit(False)))
+    return ~blank & (parsed[_CORRUPT].isNotNull() | ~F.coalesce(is_object, F.lit(False)))
 
 
 def decode_transactions(messages: DataFrame, value: str = "value", arrival: str = "timestamp") -> DataFrame:
@@ -71,14 +80,14 @@ def decode_transactions(messages: DataFrame, value: str = "value", arrival: str
         *passthrough,
         F.col(arrival).alias("arrival"),
         F.col(value).alias("value"),
-        F.explode(F.array(parse_body(F.col(value)))).alias(body),
+        F.explode(F.array(parse_objects(F.col(value), _BODY_TYPE))).alias(body),
     )
     objects = F.col(body)["objects"]
     return parsed.select(
         *passthrough,
         "arrival",
         "value",
-        *[F.when(F.size(objects) == 2, objects[0][f]).alias(f) for f in TRANSACTION_FIELDS],
+        *[F.when(one_object(objects), objects[0][f]).alias(f) for f in TRANSACTION_FIELDS],
         _is_corrupt(F.col("value"), F.col(body)).alias("corrupt"),
     )
 

@@ -14,6 +14,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txsentry.functions.literals import number
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -28,7 +30,7 @@ class Rule:
         """True when every condition the rule sets holds; a null condition is no test."""
         cond = F.lit(bool(self.enabled))
         if self.min_amount is not None:
-            cond = cond & F.coalesce(F.col("amount") > F.lit(float(self.min_amount)), F.lit(False))
+            cond = cond & F.coalesce(F.col("amount") > number(self.min_amount), F.lit(False))
         if self.currency is not None:
             cond = cond & F.coalesce(F.col("currency") == F.lit(self.currency), F.lit(False))
         if self.merchant_id is not None:

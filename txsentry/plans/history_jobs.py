@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from txsentry.functions.literals import utc
+from txsentry.operators import constraints, ingest, repair
 from txsentry.operators import history as hist
-from txsentry.operators import ingest
 from txsentry.operators.constraints import valid_transactions
 from txsentry.operators.keys import first_transactions, latest_transactions, new_transactions
 from txsentry.runtime import run_folder
@@ -175,6 +175,39 @@ def backfill_history_from_index(
     return stores.read_store(spark, store, HISTORY).select(*HISTORY_COLUMNS)
 
 
+def repair_rejected_transactions(
+    spark: SparkSession,
+    tables_dir: str,
+    store: dict | None = None,
+    quarantine_dir: str | None = None,
+    now: dt.datetime | None = None,
+) -> DataFrame:
+    """Repair rejected messages that are only mistyped, and append those the history lacks to a history store.
+
+    The history is the stored table plus ``store`` (a Parquet or JDBC target; by
+    default a new folder). Messages that can't be repaired stay in quarantine
+    with the reasons that are left. A second run against the same store appends
+    nothing. Returns the rows the store holds.
+    """
+    folder = run_folder(spark, "repair_rejected_transactions")
+    store = store or {"format": "parquet", "path": os.path.join(folder, "repaired")}
+    decoded = ingest.decode_transactions(read_table(spark, tables_dir, "tx_messages"))
+    rejected = os.path.join(folder, "rejected")
+    decoded.filter(~constraints.storable()).write.parquet(rejected)
+    repaired = repair.repair_fields(spark.read.parquet(rejected))
+    still_rejected = constraints.rejected_transactions(repaired).select("partition", "offset", "arrival", "value", "reasons")
+    still_rejected.write.mode("errorifexists").parquet(quarantine_dir or os.path.join(folder, "quarantine"))
+
+    scored = ingest.flag_suspicious(ingest.with_event_time(valid_transactions(repaired)))
+    firsts = first_transactions(scored, columns=[c for c in scored.columns if c not in ("transaction_id", "key", "value")])
+    known = valid_transactions(decoded).select("transaction_id").unionByName(read_table(spark, tables_dir, "tx_history").select("transaction_id"))
+    missing = firsts.join(known, "transaction_id", "left_anti")
+    stores.append_new_rows(constraints.to_history_rows(missing, now), store)
+    if not stores.store_exists(spark, store):
+        return spark.createDataFrame([], HISTORY)
+    return stores.read_store(spark, store, HISTORY).select(*HISTORY_COLUMNS)
+
+
 def replay_to_topic(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Publish the stored history as keyed JSON messages (files, one message per line), read back."""
     out = target or os.path.join(run_folder(spark, "replay_to_topic"), "messages")

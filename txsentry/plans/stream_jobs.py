@@ -39,9 +39,9 @@ def _config(spark: SparkSession, tables_dir: str, root: str, sinks, console_out:
 
 def ingest_transactions(spark: SparkSession, tables_dir: str, root: str | None = None,
                         console_out: TextIO | None = None, source: dict | None = None) -> DataFrame:
-    """Run the whole ingest application over the topic; return the history after the run."""
+    """Run the whole ingest application over the topic, decoding each message once; return the history after the run."""
     root = root or run_folder(spark, "ingest_transactions")
-    config = _config(spark, tables_dir, root, ("history", "index", "console"), console_out, source, history_mode="state")
+    config = _config(spark, tables_dir, root, ("history", "index", "console"), console_out, source)
     ingest.run_pipeline(spark, config, until_idle=True)
     base = read_table(spark, tables_dir, "tx_history").select(*HISTORY_COLUMNS)
     return base.unionByName(ingest.appended_history(spark, root))

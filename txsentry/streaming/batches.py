@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, options: dict[str, str] | None = None) -> None:
     """Write one micro-batch's rows as the ``batch_id`` partition of ``root``.
 
     Dynamic partition overwrite replaces only this batch's partition, and
@@ -17,7 +17,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     (
         df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .options(partitionOverwriteMode="dynamic", **(options or {}))
         .partitionBy("batch_id")
         .parquet(root)
     )
@@ -38,6 +38,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def last_commit(spark: SparkSession, mark: str) -> int:
+    """The last micro-batch that a sink has finished, by its mark; -1 when there is none.
+
+    A mark that was broken off counts as none: the sink then repeats one
+    micro-batch, which replaces its own output.
+    """
+    if not path_exists(spark, mark):
+        return -1
+    line = spark.read.text(mark).first()
+    return int(line[0]) if line and line[0].isdigit() else -1
+
+
+def mark_commit(spark: SparkSession, mark: str, batch_id: int) -> None:
+    """Record that a sink has finished a micro-batch."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(mark)
+    out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, True)
+    out.writeBytes(str(int(batch_id)))
+    out.close()
+
+
 def latest_per_key(versions: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Per key, the row with the greatest ``order`` (an upsert log read as a table)."""
     cols = [c for c in versions.columns if c not in keys]

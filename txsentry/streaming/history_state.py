@@ -29,12 +29,13 @@ from txsentry.functions.ordering import arrival_key
 from txsentry.operators import constraints, ingest
 from txsentry.runtime import query_name, shuffle_partitions
 from txsentry.schemas import HISTORY
-from txsentry.sources.stores import append_new_rows, read_store
+from txsentry.sources.key_index import KEY_FILTERS
+from txsentry.sources.stores import read_store
 from txsentry.sources.topic import read_transaction_stream
 from txsentry.streaming.batches import path_exists, read_batches, write_batch
-from txsentry.streaming.ingest import QUARANTINE, Layout, _metrics_row
+from txsentry.streaming.ingest import ORDER_COLUMNS, QUARANTINE, Layout, _metrics_row, append_to_store
 
-CARRIED = ["user_id", "amount", "currency", "timestamp", "location", "merchant_id", "event_time", "is_suspicious_rule"]
+CARRIED = [*ORDER_COLUMNS, "user_id", "amount", "currency", "timestamp", "location", "merchant_id", "event_time", "is_suspicious_rule"]
 
 
 def stored_id_stream(spark: SparkSession, source: dict[str, Any], root: str) -> DataFrame:
@@ -57,12 +58,12 @@ def stored_id_stream(spark: SparkSession, source: dict[str, Any], root: str) ->
 def new_history_rows(scored: DataFrame, stored_ids: DataFrame) -> DataFrame:
     """Streaming (update mode): the first valid message of each id the store does not hold."""
     valid = constraints.valid_transactions(scored).select(
-        "transaction_id", "arrival", "partition", "offset", *CARRIED,
+        "transaction_id", *CARRIED,
         F.lit(False).alias("_stored"), F.current_timestamp().alias("_seen_at"),
     )
     seeds = stored_ids.select(
         "transaction_id",
-        *[F.lit(None).cast(valid.schema[c].dataType).alias(c) for c in ["arrival", "partition", "offset", *CARRIED]],
+        *[F.lit(None).cast(valid.schema[c].dataType).alias(c) for c in CARRIED],
         F.lit(True).alias("_stored"),
         F.current_timestamp().alias("_seen_at"),
     )
@@ -98,11 +99,10 @@ class StatefulHistorySink:
         batch = batch.persist()
         try:
             clock = instant(self.now) if self.now else F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
-            rows = constraints.to_history_rows(batch, now=clock)
-            write_batch(rows, self.layout.history, batch_id)
+            rows = constraints.to_history_rows(batch, now=clock, keep=ORDER_COLUMNS)
+            write_batch(rows, self.layout.history, batch_id, KEY_FILTERS)
             if self.store is not None:
-                appended = read_batches(spark, self.layout.history, HISTORY).filter(F.col("batch_id") == batch_id)
-                append_new_rows(appended.drop("batch_id"), self.store)
+                append_to_store(spark, self.layout, batch_id, self.store)
             written = batch.count()
             write_batch(_metrics_row(spark, "history", written, written, 0), self.layout.metrics, batch_id)
         finally:

@@ -1,10 +1,12 @@
 """The ingest application: decode and score the topic, then feed the history, the index and the console.
 
-``run_pipeline`` starts one streaming query per sink, each with its own
-checkpoint and trigger, all reading the same topic:
+``run_pipeline`` starts one streaming query that decodes each micro-batch once
+and feeds every sink from it. A commit mark for each sink says which micro-batch
+it has finished, so a failure between two sinks repeats only the unfinished ones:
 
-* history: every 5 seconds, quarantine rejected rows with their reasons and
-  append each new valid transaction id once (first version wins);
+* history: quarantine rejected rows with their reasons and append each new
+  valid transaction id once. The first message in arrival order wins, also if
+  it is read later than another: then a later batch holds the id's right row;
 * index: append every scored message with an id to the index log, keyed
   by transaction id, with its write order; the current index is the latest
   write per id;
@@ -20,7 +22,7 @@ import logging
 import os
 import sys
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any, TextIO
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,13 +32,15 @@ from pyspark.sql import types as T
 from txsentry.config import AMOUNT_THRESHOLD, HISTORY_TRIGGER
 from txsentry.functions.literals import instant
 from txsentry.operators import constraints, ingest
+from txsentry.functions.ordering import arrival_key
 from txsentry.functions.time import utc_date
-from txsentry.operators.keys import first_transactions, last_by_arrival, last_per_key
+from txsentry.operators.keys import first_per_key, first_transactions, last_by_arrival
 from txsentry.runtime import query_name, shuffle_partitions
 from txsentry.schemas import HISTORY, HISTORY_COLUMNS, INDEX_DOCUMENT_COLUMNS
-from txsentry.sources.stores import append_new_rows
+from txsentry.sources.key_index import KEY_FILTERS, key_list, key_lists_pushed, rows_with_keys
+from txsentry.sources.stores import append_corrections, append_new_rows
 from txsentry.sources.topic import read_transaction_stream
-from txsentry.streaming.batches import latest_per_key, read_batches, run_until_idle, write_batch
+from txsentry.streaming.batches import last_commit, latest_per_key, mark_commit, read_batches, run_until_idle, write_batch
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +54,10 @@ QUARANTINE = T.StructType(
     ]
 )
 
+# Appended history rows, with the arrival order of the messages they come from.
+ORDER_COLUMNS = ("arrival", "partition", "offset")
+LOGGED_HISTORY = T.StructType([*HISTORY, *QUARANTINE[:3]])
+
 METRICS = T.StructType(
     [
         T.StructField("sink", T.StringType()),
@@ -136,6 +144,9 @@ class Layout:
     def quarantine_metrics(self) -> str:
         return self.path("quarantine_metrics")
 
+    def commit_mark(self, sink: str) -> str:
+        return self.path(os.path.join("commits", sink))
+
     def checkpoint(self, sink: str) -> str:
         return self.path(os.path.join("checkpoints", sink))
 
@@ -153,10 +164,11 @@ def _observed_count(obs: Observation, name: str) -> int:
 class HistorySink:
     """foreachBatch writer of the history: quarantine, deduplicate, append.
 
-    ``stored`` is the history as it stood before this deployment (read
-    lazily, key column only); rows this sink appended in earlier batches are
-    read from its own folder. A write error propagates and fails the batch,
-    so Spark retries it from the same offsets instead of dropping it.
+    ``stored`` is the history as it stood before this deployment. Rows this sink
+    appended in earlier batches are read from its own folder. Both are asked
+    for the batch's ids only (see ``sources.key_index``). A write error
+    propagates and fails the batch, so Spark retries it from the same offsets
+    instead of dropping it.
     """
 
     stored: DataFrame
@@ -167,59 +179,68 @@ class HistorySink:
     store: dict[str, Any] | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch.isEmpty():
+        scored = ingest.score_messages(batch, self.threshold).persist()
+        try:
+            self.write(scored, batch_id)
+        finally:
+            scored.unpersist()
+
+    def write(self, scored: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch of scored messages."""
+        spark = scored.sparkSession
+        n_in = scored.count()
+        if not n_in:
             write_batch(_metrics_row(spark, "history", 0, 0, 0), self.layout.metrics, batch_id)
             return
-        scored = ingest.score_messages(batch, self.threshold).withColumn("_ok", constraints.storable()).persist()
+        quarantined = Observation(f"history_bad_{batch_id}")
+        rejected = constraints.rejected_transactions(scored).select(*QUARANTINE.fieldNames())
+        write_batch(rejected.observe(quarantined, F.count(F.lit(1)).alias("n")), self.layout.quarantine, batch_id)
+        cols = [*ORDER_COLUMNS, "user_id", "amount", "currency", "timestamp", "location", "merchant_id", "event_time", "is_suspicious_rule"]
+        firsts = first_transactions(constraints.valid_transactions(scored), columns=cols).persist()
         try:
-            quarantined = Observation(f"history_bad_{batch_id}")
-            rejected = scored.filter(~F.col("_ok")).withColumn("reasons", constraints.constraint_reasons())
-            rejected = rejected.select(*QUARANTINE.fieldNames())
-            write_batch(rejected.observe(quarantined, F.count(F.lit(1)).alias("n")), self.layout.quarantine, batch_id)
-            n_in = scored.count()
-            n_bad = _observed_count(quarantined, "n")
-            valid = scored.filter(F.col("_ok")).drop("_ok")
-            cols = ["arrival", "partition", "offset", "user_id", "amount", "currency", "timestamp", "location",
-                    "merchant_id", "event_time", "is_suspicious_rule"]
-            firsts = first_transactions(valid, columns=cols).persist()
-            fresh = firsts.join(self._already_stored(spark, firsts, batch_id), on="transaction_id", how="left_anti")
             clock = instant(self.now) if self.now else F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
-            rows = constraints.to_history_rows(fresh, now=clock)
             written = Observation(f"history_out_{batch_id}")
-            write_batch(rows.observe(written, F.count(F.lit(1)).alias("n")), self.layout.history, batch_id)
-            firsts.unpersist()
-            if self.store is not None:
-                # Also append to an external history table (for example over
-                # JDBC); ids it already holds are skipped, so a replayed
-                # batch adds nothing, and a write error fails the batch.
-                appended = read_batches(spark, self.layout.history, HISTORY).filter(F.col("batch_id") == batch_id)
-                append_new_rows(appended.select(*HISTORY_COLUMNS), self.store)
-            n_out = _observed_count(written, "n")
-            write_batch(_metrics_row(spark, "history", n_in, n_out, n_bad), self.layout.metrics, batch_id)
-            log.info("history batch %s: received %s, appended %s, quarantined %s", batch_id, n_in, n_out, n_bad)
+            with key_lists_pushed(spark):
+                rows = constraints.to_history_rows(self._missing(spark, firsts, batch_id), now=clock, keep=ORDER_COLUMNS)
+                write_batch(rows.observe(written, F.count(F.lit(1)).alias("n")), self.layout.history, batch_id, KEY_FILTERS)
         finally:
-            scored.unpersist()
+            firsts.unpersist()
+        if self.store is not None:
+            append_to_store(spark, self.layout, batch_id, self.store)
+        n_bad, n_out = _observed_count(quarantined, "n"), _observed_count(written, "n")
+        write_batch(_metrics_row(spark, "history", n_in, n_out, n_bad), self.layout.metrics, batch_id)
+        log.info("history batch %s: received %s, appended %s, quarantined %s", batch_id, n_in, n_out, n_bad)
 
-    def _already_stored(self, spark: SparkSession, firsts: DataFrame, batch_id: int) -> DataFrame:
-        """Ids of this batch that the store already holds.
+    def _missing(self, spark: SparkSession, firsts: DataFrame, batch_id: int) -> DataFrame:
+        """First messages of ids that are not stored yet, or are stored from a message that arrived later.
 
-        The store is probed with the batch's ids, so only its id column is
-        scanned. With ``same_date_duplicates``
-        (resends keep their event time) and a store laid out by
-        ``event_date``, only the batch's dates are read.
+        With ``same_date_duplicates`` (resends keep their event time) and a
+        store laid out by ``event_date``, only the batch's dates are read.
         """
-        ids = firsts.select("transaction_id")
-        earlier = read_batches(spark, self.layout.history, HISTORY).filter(F.col("batch_id") != batch_id)
-        stores = [self.stored, earlier]
-        if self.same_date_duplicates:
+        listed, stored = key_list(firsts), self.stored
+        if self.same_date_duplicates and "event_date" in stored.columns:
             # At most one entry per calendar day in the batch.
             days = [r[0] for r in firsts.select(utc_date(F.col("event_time"))).distinct().collect()]
-            stores = [
-                s.filter(F.col("event_date").isin(days)) if "event_date" in s.columns else s for s in stores
-            ]
-        known = stores[0].select("transaction_id").unionByName(stores[1].select("transaction_id"))
-        return known.join(ids, on="transaction_id", how="left_semi").distinct()
+            stored = stored.filter(F.col("event_date").isin(days))
+        known = rows_with_keys(stored, firsts, listed).select("transaction_id")
+        earlier = read_batches(spark, self.layout.history, LOGGED_HISTORY).filter(F.col("batch_id") != batch_id)
+        appended = rows_with_keys(earlier, firsts, listed).groupBy("transaction_id").agg(F.min(arrival_key()).alias("_appended"))
+        fresh = firsts.join(known, "transaction_id", "left_anti").join(appended, "transaction_id", "left")
+        return fresh.filter(F.col("_appended").isNull() | (arrival_key() < F.col("_appended"))).drop("_appended")
+
+
+def append_to_store(spark: SparkSession, layout: Layout, batch_id: int, store: dict[str, Any]) -> None:
+    """Append the history rows of a micro-batch to an external table as well (for example over JDBC).
+
+    Ids that an earlier batch appended are corrections. Other ids that the
+    table already holds are skipped, so a replayed batch adds nothing.
+    """
+    appended = read_batches(spark, layout.history, LOGGED_HISTORY)
+    rows = appended.filter(F.col("batch_id") == batch_id).drop("batch_id")
+    with key_lists_pushed(spark):
+        earlier = rows_with_keys(appended.filter(F.col("batch_id") < batch_id), rows, key_list(rows)).select("transaction_id").distinct()
+        append_new_rows(rows.join(earlier, "transaction_id", "left_anti").select(*HISTORY_COLUMNS), store)
+        append_corrections(rows.join(earlier, "transaction_id", "left_semi"), store)
 
 
 @dataclass
@@ -238,26 +259,28 @@ class IndexSink:
     store: dict[str, Any] | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         scored = ingest.score_messages(batch, self.threshold).persist()
         try:
-            has_id = F.col("transaction_id").isNotNull()
-            docs = scored.filter(has_id).select(
-                "arrival", "partition", "offset", *constraints.index_document_columns()
-            )
-            written = Observation(f"index_out_{batch_id}")
-            write_batch(docs.observe(written, F.count(F.lit(1)).alias("n")), self.layout.index_writes, batch_id)
-            if self.store is not None:
-                last = last_by_arrival(docs).select(*INDEX_DOCUMENT_COLUMNS)
-                last.write.format(self.store["format"]).options(**self.store.get("options", {})).mode("append").save()
-            aside = scored.filter(~has_id).select(*QUARANTINE.fieldNames()[:4])
-            write_batch(aside, self.layout.index_set_aside, batch_id)
-            n_out = _observed_count(written, "n")
-            n_aside = scored.filter(~has_id).count()
-            write_batch(_metrics_row(spark, "index", n_out + n_aside, n_out, n_aside), self.layout.index_metrics, batch_id)
+            self.write(scored, batch_id)
         finally:
             scored.unpersist()
 
+    def write(self, scored: DataFrame, batch_id: int) -> None:
+        """Index a micro-batch of scored messages."""
+        has_id = F.col("transaction_id").isNotNull()
+        docs = scored.filter(has_id).select(*ORDER_COLUMNS, *constraints.index_document_columns())
+        written = Observation(f"index_out_{batch_id}")
+        write_batch(docs.observe(written, F.count(F.lit(1)).alias("n")), self.layout.index_writes, batch_id)
+        if self.store is not None:
+            last = last_by_arrival(docs).select(*INDEX_DOCUMENT_COLUMNS)
+            last.write.format(self.store["format"]).options(**self.store.get("options", {})).mode("append").save()
+        aside = scored.filter(~has_id).select(*QUARANTINE.fieldNames()[:4])
+        write_batch(aside, self.layout.index_set_aside, batch_id)
+        n_out = _observed_count(written, "n")
+        n_aside = scored.filter(~has_id).count()
+        metrics = _metrics_row(scored.sparkSession, "index", n_out + n_aside, n_out, n_aside)
+        write_batch(metrics, self.layout.index_metrics, batch_id)
+
 
 def _line(columns: list[str]) -> F.Column:
     return F.concat_ws(" | ", *[F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in columns])
@@ -279,24 +302,61 @@ class ConsoleSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         scored = ingest.score_messages(batch, self.threshold).select(*PRINTED.fieldNames()).persist()
         try:
-            stream = self.out or sys.stdout
-            stream.write(f"-------- batch {batch_id} --------\n{' | '.join(PRINTED.fieldNames())}\n")
-            for row in scored.select(_line(PRINTED.fieldNames()).alias("line")).toLocalIterator():
-                stream.write(row["line"] + "\n")
-            stream.flush()
-            if self.layout is not None:
-                write_batch(scored, self.layout.printed, batch_id)
+            self.write(scored, batch_id)
+        finally:
+            scored.unpersist()
+
+    def write(self, scored: DataFrame, batch_id: int) -> None:
+        """Print a micro-batch of scored messages."""
+        stream = self.out or sys.stdout
+        stream.write(f"-------- batch {batch_id} --------\n{' | '.join(PRINTED.fieldNames())}\n")
+        for row in scored.select(_line(PRINTED.fieldNames()).alias("line")).toLocalIterator():
+            stream.write(row["line"] + "\n")
+        stream.flush()
+        if self.layout is not None:
+            write_batch(scored.select(*PRINTED.fieldNames()), self.layout.printed, batch_id)
+
+
+@dataclass
+class AllSinks:
+    """foreachBatch: decode and score a micro-batch once, and feed every sink from it.
+
+    Each sink has a commit mark. When a micro-batch is repeated after a
+    failure, sinks that had finished it are passed over.
+    """
+
+    sinks: dict[str, HistorySink | IndexSink | ConsoleSink]
+    layout: Layout
+    threshold: float = AMOUNT_THRESHOLD
+    finished: dict[str, int] = field(default_factory=dict)  # by sink; read from the marks after a start
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        for name in self.sinks.keys() - self.finished.keys():
+            self.finished[name] = last_commit(spark, self.layout.commit_mark(name))
+        waiting = [name for name in self.sinks if self.finished[name] < batch_id]
+        scored = ingest.score_messages(batch, self.threshold).persist()
+        try:
+            for name in waiting:
+                self.sinks[name].write(scored, batch_id)
+                mark_commit(spark, self.layout.commit_mark(name), batch_id)
+                self.finished[name] = batch_id
         finally:
             scored.unpersist()
 
 
 @dataclass
 class PipelineConfig:
-    """Where the topic is, where the stores live, and how often each sink runs."""
+    """Where the topic is, where the stores live, and how often each sink runs.
+
+    One query feeds all sinks, every ``trigger``. A single sink, and the history
+    in "state" mode, run by themselves at the sink's own trigger.
+    """
 
     source: dict[str, Any]
     root: str
     stored_history: DataFrame | None = None
+    trigger: str | None = HISTORY_TRIGGER
     history_trigger: str = HISTORY_TRIGGER
     index_trigger: str | None = None
     console_trigger: str | None = None
@@ -308,7 +368,7 @@ class PipelineConfig:
     sinks: tuple[str, ...] = ("history", "index", "console")
     shuffle_partitions: int | None = None
     available_now: bool = False
-    # "probe": each micro-batch checks its ids against the stored history.
+    # "probe": each micro-batch looks its ids up in the stored history.
     # "state": the stored ids are streamed into the state store once
     # (needs ``stored_history_source``, Parquet or JDBC), so a micro-batch costs only its own lookups.
     history_mode: str = "probe"
@@ -345,40 +405,28 @@ def start_history(spark: SparkSession, config: PipelineConfig):
             config.history_store, config.shuffle_partitions, config.threshold, config.available_now,
         )
         return queries
-    layout = Layout(config.root)
-    stored = config.stored_history if config.stored_history is not None else spark.createDataFrame([], HISTORY)
-    sink = HistorySink(stored, layout, config.threshold, config.now, store=config.history_store)
-    messages = read_transaction_stream(spark, config.source)
-    return _start(
-        messages, sink, "history", layout.checkpoint("history"), config.history_trigger, config.shuffle_partitions,
-        config.available_now,
-    )
-
-
-def start_index(spark: SparkSession, config: PipelineConfig):
-    layout = Layout(config.root)
-    messages = read_transaction_stream(spark, config.source)
-    return _start(
-        messages, IndexSink(layout, config.threshold, config.index_store), "index", layout.checkpoint("index"), config.index_trigger,
-        config.shuffle_partitions, config.available_now,
-    )
+    return start_sinks(spark, config, ("history",))
 
 
-def start_console(spark: SparkSession, config: PipelineConfig):
+def start_sinks(spark: SparkSession, config: PipelineConfig, names: tuple[str, ...]):
+    """Start one query for the named sinks."""
     layout = Layout(config.root)
+    stored = config.stored_history if config.stored_history is not None else spark.createDataFrame([], HISTORY)
+    known = {
+        "history": HistorySink(stored, layout, config.threshold, config.now, store=config.history_store),
+        "index": IndexSink(layout, config.threshold, config.index_store),
+        "console": ConsoleSink(layout, config.console_out, config.threshold),
+    }
+    if len(names) == 1:
+        name, sink, trigger = names[0], known[names[0]], getattr(config, f"{names[0]}_trigger")
+    else:
+        name, sink, trigger = "ingest", AllSinks({n: known[n] for n in names}, layout, config.threshold), config.trigger
     messages = read_transaction_stream(spark, config.source)
-    sink = ConsoleSink(layout, config.console_out, config.threshold)
-    return _start(
-        messages, sink, "console", layout.checkpoint("console"), config.console_trigger, config.shuffle_partitions,
-        config.available_now,
-    )
-
-
-_STARTERS = {"history": start_history, "index": start_index, "console": start_console}
+    return _start(messages, sink, name, layout.checkpoint(name), trigger, config.shuffle_partitions, config.available_now)
 
 
 def run_pipeline(spark: SparkSession, config: PipelineConfig, until_idle: bool = False):
-    """Start every sink of the ingest application.
+    """Start the ingest application.
 
     As a service (``until_idle=False``) it blocks until any query ends, stops
     the others, and re-raises a failure. For replays it processes what is
@@ -386,10 +434,11 @@ def run_pipeline(spark: SparkSession, config: PipelineConfig, until_idle: bool =
     is available in bounded batches and ends by itself (a backfill). Returns
     the queries.
     """
-    queries = []
-    for sink in config.sinks:
-        started = _STARTERS[sink](spark, config)
-        queries.extend(started if isinstance(started, list) else [started])
+    stateful = config.history_mode == "state" and "history" in config.sinks
+    queries = start_history(spark, config) if stateful else []
+    together = tuple(sink for sink in config.sinks if not (stateful and sink == "history"))
+    if together:
+        queries.append(start_sinks(spark, config, together))
     if config.available_now:
         try:
             for q in queries:
@@ -419,8 +468,8 @@ def appended_history(spark: SparkSession, root: str) -> DataFrame:
     When a message turns up that arrived before the one an id was stored
     with, a later batch holds the id's corrected row, which replaces it.
     """
-    rows = read_batches(spark, Layout(root).history, HISTORY)
-    return last_per_key(rows, ["transaction_id"], F.col("batch_id")).select(*HISTORY_COLUMNS)
+    rows = read_batches(spark, Layout(root).history, LOGGED_HISTORY)
+    return first_per_key(rows, ["transaction_id"], F.struct(arrival_key(), -F.col("batch_id"))).select(*HISTORY_COLUMNS)
 
 
 def quarantined(spark: SparkSession, root: str) -> DataFrame:

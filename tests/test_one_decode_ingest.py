@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from txsentry.plans import history_jobs, stream_jobs
 from txsentry.schemas import HISTORY, HISTORY_COLUMNS, TOPIC_MESSAGE
 from txsentry.sources import key_index, stores
-from txsentry.streaming import ingest
+from txsentry.streaming import alerting, ingest
+from txsentry.streaming.batches import run_until_idle
 
 SENT = dt.datetime(2025, 3, 20, tzinfo=dt.timezone.utc)
 
@@ -112,3 +113,16 @@ def test_one_query_equals_the_batch_definition(spark, scratch):
     stream_jobs.ingest_transactions(spark, small, root=scratch, console_out=io.StringIO())
     new = history_jobs.new_transactions_job(spark, small)
     assert sorted(r[0] for r in ingest.appended_history(spark, scratch).select("transaction_id").collect()) == sorted(r.transaction_id for r in new.collect())
+
+
+def test_a_resend_after_months_alerts_no_more_and_no_state_is_kept(spark, scratch, monkeypatch):
+    posted, deliver = [], alerting.deliver_alerts
+    monkeypatch.setattr(alerting, "deliver_alerts", lambda df, sender: posted.extend(r.transaction_id for r in df.collect()) or deliver(df, sender))
+    topic, root = os.path.join(scratch, "topic"), os.path.join(scratch, "run")
+    for messages in ([("a", 40000, 1), ("b", 50000, 2)], [("c", 60000, 3)], [("a", 70000, 40), ("c", 1, 41), ("d", 80000, 42)]):
+        add_messages(spark, topic, messages)
+        queries = alerting.start_alert_service(spark, {"format": "parquet", "path": topic}, root, lateness_s=10**8, state_partitions=2)
+        run_until_idle(queries)
+        assert all(not progress.stateOperators for query in queries for progress in query.recentProgress)
+    assert sorted(posted) == ["a", "b", "c", "d"]
+    assert sorted((r.transaction_id, r.amount) for r in alerting.read_alerts(spark, root).collect()) == [("a", 4e4), ("b", 5e4), ("c", 6e4), ("d", 8e4)]

@@ -14,6 +14,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txsentry.functions.ordering import arrival_key
+
 KEY = "transaction_id"
 
 # Ids that a lookup pushes down at most; more are joined with the key column.
@@ -54,3 +56,10 @@ def rows_with_keys(stored: DataFrame, keys: DataFrame, listed: list[str] | None,
     if listed is None:
         return stored.join(keys.select(key).distinct(), key, "left_semi")
     return stored.filter(F.col(key).isin(listed))
+
+
+def not_logged_yet(firsts: DataFrame, log: DataFrame, listed: list[str] | None, key: str = KEY) -> DataFrame:
+    """First messages of ids that a log lacks (``is_new``), or holds from a message that arrived later."""
+    logged = rows_with_keys(log, firsts, listed, key).groupBy(key).agg(F.min(arrival_key()).alias("_logged"))
+    compared = firsts.join(logged, key, "left").withColumn("is_new", F.col("_logged").isNull())
+    return compared.filter(F.col("is_new") | (arrival_key() < F.col("_logged"))).drop("_logged")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,22 +13,15 @@ from txsentry.config import ALERT_LATENESS_SECONDS, AMOUNT_THRESHOLD, LOOKBACK_S
 from txsentry.functions.ordering import arrival_key
 from txsentry.functions.time import utc_date
 from txsentry.operators import alerts, ingest
+from txsentry.operators.keys import first_per_key, first_transactions
 from txsentry.runtime import query_name, shuffle_partitions
+from txsentry.sources.key_index import KEY_FILTERS, key_list, key_lists_pushed, not_logged_yet
 from txsentry.sources.topic import read_transaction_stream
 from txsentry.sources.webhook import WebhookSender, deliver_alerts
 from txsentry.streaming.batches import latest_per_key, maybe_compact, read_batches, read_log, write_batch
-from txsentry.streaming.state import first_messages
+from txsentry.streaming.ingest import LOGGED_HISTORY, ORDER_COLUMNS
 
-QUALIFYING = T.StructType(
-    [
-        T.StructField("transaction_id", T.StringType()),
-        T.StructField("user_id", T.IntegerType()),
-        T.StructField("amount", T.DoubleType()),
-        T.StructField("currency", T.StringType()),
-        T.StructField("location", T.StringType()),
-        T.StructField("event_time", T.TimestampType()),
-    ]
-)
+QUALIFYING_COLUMNS = ("user_id", "amount", "currency", "location", "event_time")
 
 ALERT = T.StructType(
     [
@@ -44,6 +37,12 @@ ALERT = T.StructType(
     ]
 )
 
+# Candidates that a tick's stored list holds beyond those it reports.
+SPARE_CANDIDATES = 20
+
+# Recorded alerts, with the arrival order of the messages they come from.
+LOGGED_ALERT = T.StructType([*ALERT, *[LOGGED_HISTORY[c] for c in ORDER_COLUMNS]])
+
 
 def timely_flagged(scored: DataFrame, lateness_s: int = ALERT_LATENESS_SECONDS) -> DataFrame:
     """Messages that may alert: an id, flagged, a known event time, arrived at most ``lateness_s`` after it."""
@@ -56,39 +55,40 @@ def timely_flagged(scored: DataFrame, lateness_s: int = ALERT_LATENESS_SECONDS)
     )
 
 
-def alert_stream(scored: DataFrame, threshold: float = AMOUNT_THRESHOLD, lateness_s: int = ALERT_LATENESS_SECONDS) -> DataFrame:
-    """Streaming: one alert per transaction id, from its first timely flagged message.
-
-    ``is_new`` is false where an alert only corrects one of an earlier micro-batch.
-    """
-    firsts = first_messages(timely_flagged(scored, lateness_s), QUALIFYING, is_new="is_new")
-    shaped = firsts.select(*alerts.alert_columns(threshold), "is_new")
-    return shaped.withColumn("alert_json", alerts.alert_json()).select(*ALERT.fieldNames(), "is_new")
-
-
 class AlertSink:
-    """foreachBatch: record the batch's alerts, then log and deliver each one.
+    """foreachBatch: one alert per transaction id, from its first timely flagged message.
 
-    Alerts are written to the alert table before delivery, so a failed post
-    never loses an alert; the delivery log records every post. A corrected
-    alert replaces the recorded one and is not posted again.
+    The alert table itself says which ids have alerted. It is asked for the
+    ids of the micro-batch only (see ``sources.key_index``), so nothing is kept
+    in a state store, and a resend raises nothing however late it comes.
+
+    Alerts are written to the table before delivery, so a failed post never
+    loses an alert; the delivery log records every post. A message that is read
+    late but arrived first corrects the recorded alert, which is not posted again.
     """
 
-    def __init__(self, root: str, sender: WebhookSender | None = None):
+    def __init__(self, root: str, sender: WebhookSender | None = None, threshold: float = AMOUNT_THRESHOLD):
         self.root = root
         self.sender = sender
+        self.threshold = threshold
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # Persist first: every action on a micro-batch would otherwise run the
-        # stateful plan again.
-        batch = batch.persist()
+        spark = batch.sparkSession
+        firsts = first_transactions(batch.select("transaction_id", *ORDER_COLUMNS, *QUALIFYING_COLUMNS)).persist()
         try:
-            if batch.isEmpty():
+            if firsts.isEmpty():
                 return
-            write_batch(batch.drop("is_new"), os.path.join(self.root, "alerts"), batch_id)
-            write_batch(deliver_alerts(batch.filter("is_new"), self.sender), os.path.join(self.root, "deliveries"), batch_id)
+            log = read_batches(spark, os.path.join(self.root, "alerts"), LOGGED_ALERT).filter(F.col("batch_id") != batch_id)
+            with key_lists_pushed(spark):
+                fresh = not_logged_yet(firsts, log, key_list(firsts))
+                shaped = fresh.select(*alerts.alert_columns(self.threshold), *ORDER_COLUMNS, "is_new")
+                shaped = shaped.withColumn("alert_json", alerts.alert_json()).persist()
+                write_batch(shaped.select(*LOGGED_ALERT.fieldNames()), os.path.join(self.root, "alerts"), batch_id, KEY_FILTERS)
+            new = shaped.filter("is_new").select(*ALERT.fieldNames())
+            write_batch(deliver_alerts(new, self.sender), os.path.join(self.root, "deliveries"), batch_id)
+            shaped.unpersist()
         finally:
-            batch.unpersist()
+            firsts.unpersist()
 
 
 def start_alert_service(
@@ -104,9 +104,8 @@ def start_alert_service(
     """Start continuous alerting over the topic."""
     scored = ingest.score_messages(read_transaction_stream(spark, source), threshold)
     w = (
-        alert_stream(scored, threshold, lateness_s)
-        .writeStream.outputMode("update")
-        .foreachBatch(AlertSink(root, sender))
+        timely_flagged(scored, lateness_s)
+        .writeStream.foreachBatch(AlertSink(root, sender, threshold))
         .option("checkpointLocation", os.path.join(root, "checkpoints", "alerts"))
         .queryName(query_name("alert_service"))
     )
@@ -118,8 +117,8 @@ def start_alert_service(
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Every alert, each transaction id once."""
-    log = read_batches(spark, os.path.join(root, "alerts"), ALERT)
-    return latest_per_key(log, ["transaction_id"], ["batch_id"])
+    log = read_batches(spark, os.path.join(root, "alerts"), LOGGED_ALERT)
+    return first_per_key(log, ["transaction_id"], arrival_key()).select(*ALERT.fieldNames())
 
 
 # ---------------------------------------------------------------------------
@@ -130,10 +129,13 @@ def read_alerts(spark: SparkSession, root: str) -> DataFrame:
 # of one message share an event time, so the set stays tiny. Each micro-batch
 # emits the ids whose latest message changed. The sink writes, per event date
 # those versions touched, the id's current state there (a candidate, or a
-# tombstone), then re-ranks only the ticks those event times fall in, reading
-# only the change-log folders of their dates. A tick is reported when it first
-# gets candidates and again whenever a later message changes it; its last
-# report is current.
+# tombstone). Then it updates the ticks those event times fall in. The stored
+# list of a tick holds some spare candidates below those it reports, so a
+# micro-batch only takes its changed ids out of the list and puts their new
+# versions in, whatever the number of candidates of that day. The change log is
+# read again only for ticks whose spare candidates have run out. A tick is
+# reported when it first gets candidates and again whenever a later message
+# changes it; its last report is current.
 # ---------------------------------------------------------------------------
 
 CHANGE_LOG = T.StructType(
@@ -190,15 +192,19 @@ REPORT = T.StructType(
     ]
 )
 
+# Stored lists also tell whether a row is a spare one, and whether the tick has more candidates than its list.
+TICK_LIST = T.StructType([*REPORT, T.StructField("spare", T.BooleanType()), T.StructField("cut", T.BooleanType())])
+
 
 class WindowReportSink:
-    """foreachBatch: record each changed id's state per event date, then re-rank the ticks it touches."""
+    """foreachBatch: record each changed id's state per event date, then update the ticks it touches."""
 
-    def __init__(self, root: str, lookback_s: int, every_s: int, k: int, compact_every: int | None = None):
+    def __init__(self, root: str, lookback_s: int, every_s: int, k: int, compact_every: int | None = None, spare: int = SPARE_CANDIDATES):
         self.changes = os.path.join(root, "candidate_changes")
         self.reports = os.path.join(root, "tick_reports")
         self.lookback_s, self.every_s, self.k = lookback_s, every_s, k
         self.compact_every = compact_every
+        self.kept = k + spare
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -222,7 +228,7 @@ class WindowReportSink:
             write_batch(records, self.changes, batch_id)
             touched = alerts.explode_ticks(times.select(F.col("t").alias("event_time")), self.lookback_s, self.every_s)
             touched = touched.select("tick").distinct().persist()
-            self._report(spark, touched, batch_id)
+            self._report(spark, batch, touched, batch_id)
             touched.unpersist()
             maybe_compact(
                 spark, self.changes, CHANGE_LOG, ["transaction_id", "event_date"], ["batch_id"], batch_id, self.compact_every
@@ -230,22 +236,66 @@ class WindowReportSink:
         finally:
             batch.unpersist()
 
-    def _report(self, spark: SparkSession, touched: DataFrame, batch_id: int) -> None:
-        # The dates whose change-log folders can hold candidates of the touched
+    def _report(self, spark: SparkSession, batch: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        """Write the new lists of all touched ticks."""
+        lists, short = self._updated(spark, batch, touched, batch_id)
+        try:
+            refilled = self._read_again(spark, short, batch_id) if not short.isEmpty() else lists.limit(0)
+            rows = lists.join(short, "tick", "left_anti").select(*TICK_LIST.fieldNames()).unionByName(refilled.select(*TICK_LIST.fieldNames()))
+            # A mark for each tick, so that its last report counts even if it is empty.
+            marks = touched.select("tick", *[F.lit(None).cast(f.dataType).alias(f.name) for f in TICK_LIST.fields[1:]])
+            write_batch(rows.unionByName(marks), self.reports, batch_id)
+        finally:
+            lists.unpersist()
+            short.unpersist()
+
+    def _updated(self, spark: SparkSession, batch: DataFrame, touched: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The touched ticks' lists after this micro-batch, and the ticks whose spare candidates have run out."""
+        first, last = touched.agg(F.min("tick"), F.max("tick")).first()
+        stored = read_batches(spark, self.reports, TICK_LIST).filter((F.col("batch_id") < batch_id) & F.col("tick").between(first, last))
+        old = _last_reports(stored).join(touched, "tick", "left_semi").filter(F.col("rank").isNotNull())
+        # Candidates below the last row of a cut list are not known, so new ones there are left out too.
+        lowest = old.filter("cut").groupBy("tick").agg(F.max(_newest_key()).alias("_lowest"))
+        changed = batch.filter("candidate").select("transaction_id", "event_time", "user_id", "amount")
+        added = alerts.explode_ticks(changed, self.lookback_s, self.every_s)
+        columns = ["tick", "transaction_id", "event_time", "user_id", "amount"]
+        rows = old.join(batch.select("transaction_id"), "transaction_id", "left_anti").select(*columns).unionByName(added.select(*columns))
+        rows = rows.join(lowest, "tick", "left").filter(F.col("_lowest").isNull() | (_newest_key() <= F.col("_lowest")))
+        lists = self._listed(rows, F.col("_lowest").isNotNull()).persist()
+        known = lists.groupBy("tick").agg(F.count(F.lit(1)).alias("n"))
+        short = lowest.join(known, "tick", "left").filter(F.coalesce("n", F.lit(0)) < self.k).select("tick").persist()
+        return lists, short
+
+    def _listed(self, rows: DataFrame, more: Column) -> DataFrame:
+        """Each tick's newest candidates with their ranks; ``more`` says that the tick has others besides ``rows``."""
+        order = Window.partitionBy("tick").orderBy(*alerts.newest_first())
+        ranked = rows.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= self.kept + 1)
+        cut = more | (F.max("rank").over(Window.partitionBy("tick")) > self.kept)
+        return ranked.withColumn("cut", cut).filter(F.col("rank") <= self.kept).withColumn("spare", F.col("rank") > self.k)
+
+    def _read_again(self, spark: SparkSession, ticks: DataFrame, batch_id: int) -> DataFrame:
+        """The lists of ``ticks`` from the change log."""
+        # The dates whose change-log folders can hold candidates of the
         # ticks: a tick's range reaches back at most one day. At most one entry
         # per calendar day, so this list stays small.
-        days = [r["d"] for r in touched.select(utc_date(F.col("tick")).alias("d")).distinct().collect()]
+        days = [r["d"] for r in ticks.select(utc_date(F.col("tick")).alias("d")).distinct().collect()]
         span = sorted({d for day in days for d in (day, day - dt.timedelta(days=1))})
         log = read_log(spark, self.changes, CHANGE_LOG)
         log = log.filter(F.col("event_date").isin(span) & (F.col("batch_id") <= batch_id))
         current = latest_per_key(log, ["transaction_id", "event_date"], ["batch_id"]).filter(F.col("put"))
-        ranked = alerts.rank_poll_ticks(
-            current.select("transaction_id", "event_time", "user_id", "amount"), self.lookback_s, self.every_s, self.k
-        ).join(touched, on="tick", how="left_semi")
-        marks = touched.select(
-            "tick", *[F.lit(None).cast(f.dataType).alias(f.name) for f in REPORT.fields[1:]]
-        )
-        write_batch(ranked.select(*REPORT.fieldNames()).unionByName(marks), self.reports, batch_id)
+        exploded = alerts.explode_ticks(current.select("transaction_id", "event_time", "user_id", "amount"), self.lookback_s, self.every_s)
+        return self._listed(exploded.join(ticks, "tick", "left_semi"), F.lit(False))
+
+
+def _newest_key() -> Column:
+    """A value that orders candidates like ``alerts.newest_first``."""
+    return F.struct((-F.unix_micros("event_time")).alias("t"), F.col("transaction_id").alias("id"))
+
+
+def _last_reports(reports: DataFrame) -> DataFrame:
+    """The rows of each tick's last report."""
+    last = reports.groupBy("tick").agg(F.max("batch_id").alias("batch_id"))
+    return reports.join(last, on=["tick", "batch_id"], how="left_semi")
 
 
 def start_alert_windows(
@@ -277,7 +327,5 @@ def start_alert_windows(
 
 def read_window_reports(spark: SparkSession, root: str) -> DataFrame:
     """Each tick's latest report; ticks whose candidates all went away disappear."""
-    reports = read_batches(spark, os.path.join(root, "tick_reports"), REPORT)
-    last = reports.groupBy("tick").agg(F.max("batch_id").alias("batch_id"))
-    current = reports.join(last, on=["tick", "batch_id"], how="left_semi")
-    return current.filter(F.col("rank").isNotNull()).select(*REPORT.fieldNames())
+    reports = read_batches(spark, os.path.join(root, "tick_reports"), TICK_LIST)
+    return _last_reports(reports).filter(~F.col("spare")).select(*REPORT.fieldNames())

@@ -37,7 +37,7 @@ from txsentry.functions.time import utc_date
 from txsentry.operators.keys import first_per_key, first_transactions, last_by_arrival
 from txsentry.runtime import query_name, shuffle_partitions
 from txsentry.schemas import HISTORY, HISTORY_COLUMNS, INDEX_DOCUMENT_COLUMNS
-from txsentry.sources.key_index import KEY_FILTERS, key_list, key_lists_pushed, rows_with_keys
+from txsentry.sources.key_index import KEY_FILTERS, key_list, key_lists_pushed, not_logged_yet, rows_with_keys
 from txsentry.sources.stores import append_corrections, append_new_rows
 from txsentry.sources.topic import read_transaction_stream
 from txsentry.streaming.batches import last_commit, latest_per_key, mark_commit, read_batches, run_until_idle, write_batch
@@ -224,9 +224,7 @@ class HistorySink:
             stored = stored.filter(F.col("event_date").isin(days))
         known = rows_with_keys(stored, firsts, listed).select("transaction_id")
         earlier = read_batches(spark, self.layout.history, LOGGED_HISTORY).filter(F.col("batch_id") != batch_id)
-        appended = rows_with_keys(earlier, firsts, listed).groupBy("transaction_id").agg(F.min(arrival_key()).alias("_appended"))
-        fresh = firsts.join(known, "transaction_id", "left_anti").join(appended, "transaction_id", "left")
-        return fresh.filter(F.col("_appended").isNull() | (arrival_key() < F.col("_appended"))).drop("_appended")
+        return not_logged_yet(firsts.join(known, "transaction_id", "left_anti"), earlier, listed)
 
 
 def append_to_store(spark: SparkSession, layout: Layout, batch_id: int, store: dict[str, Any]) -> None:

@@ -39,7 +39,7 @@ FIRST_MESSAGE = T.StructType(
     ]
 )
 
-def first_messages(decoded: DataFrame, schema: T.StructType = FIRST_MESSAGE, key: str = "transaction_id", is_new: str | None = None) -> DataFrame:
+def first_messages(decoded: DataFrame, schema: T.StructType = FIRST_MESSAGE, key: str = "transaction_id") -> DataFrame:
     """Streaming (update mode): each id's first message, emitted in the micro-batch that first sees it.
 
     A streaming aggregation keeps, per id, the earliest message in arrival
@@ -47,23 +47,18 @@ def first_messages(decoded: DataFrame, schema: T.StructType = FIRST_MESSAGE, key
     that contributed it. A row is emitted only when that earliest message came
     in the current micro-batch, so resends and revisions, however late, emit
     nothing. A message that arrived earlier but is read later corrects its id:
-    the id is emitted again, and the column that ``is_new`` names is false. The aggregation combines copies of an id on the map side before
-    the shuffle, so a heavily resent id costs one row per task.
+    the id is emitted again. The aggregation combines copies of an id on the map
+    side before the shuffle, so a heavily resent id costs one row per task.
     """
     fields = [c for c in schema.fieldNames() if c != key]
     carried = list(dict.fromkeys(fields + ORDER))
     stamped = decoded.select(key, *carried, F.current_timestamp().alias("_seen_at"))
     agg = stamped.groupBy(key).agg(
         F.min_by(F.struct(*[F.col(c) for c in fields], F.col("_seen_at")), arrival_key()).alias("_first"),
-        F.min("_seen_at").alias("_since"),
-        F.max("_seen_at").alias("_touched"),
     )
-    now = F.current_timestamp()  # the same for a whole micro-batch
-    fresh = agg.filter(F.col(key).isNotNull() & (F.col("_first._seen_at") == now))
-    columns = [F.col(f"_first.{c}").alias(c) if c != key else F.col(key) for c in schema.fieldNames()]
-    if is_new:
-        columns.append(((F.col("_since") == now) & (F.col("_touched") == now)).alias(is_new))
-    return fresh.select(*columns)
+    # The current timestamp is the same for a whole micro-batch.
+    fresh = agg.filter(F.col(key).isNotNull() & (F.col("_first._seen_at") == F.current_timestamp()))
+    return fresh.select(*[F.col(f"_first.{c}").alias(c) if c != key else F.col(key) for c in schema.fieldNames()])
 
 
 class BatchLog:

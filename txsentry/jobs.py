@@ -86,4 +86,5 @@ JOBS: dict[str, Job] = {
     "user_running_totals_stream": stream_jobs.user_running_totals_stream,
     "alert_stream_service": stream_jobs.alert_stream_service,
     "alert_windows_stream": stream_jobs.alert_windows_stream,
+    "dashboard_periods": stream_jobs.dashboard_periods,
 }

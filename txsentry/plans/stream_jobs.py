@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txsentry.config import AMOUNT_THRESHOLD
 from txsentry.operators import ingest as scoring
+from txsentry.operators import partials
 from txsentry.runtime import default_state_partitions, run_folder
 from txsentry.schemas import HISTORY_COLUMNS
 from txsentry.sources.tables import read_table
 from txsentry.sources.topic import read_transaction_stream, table_source
 from txsentry.sources.webhook import WebhookSender
-from txsentry.streaming import alerting, ingest, state
+from txsentry.streaming import alerting, dashboards, ingest, state
 from txsentry.streaming.batches import run_until_idle
 
 
@@ -133,3 +134,13 @@ def alert_windows_stream(spark: SparkSession, tables_dir: str, root: str | None
         spark, source or table_source(spark, tables_dir), root, state_partitions=default_state_partitions(spark)
     ))
     return alerting.read_window_reports(spark, root)
+
+
+def dashboard_periods(spark: SparkSession, tables_dir: str, root: str | None = None, source: dict | None = None) -> DataFrame:
+    """Transactions, amounts, users and storage lag of every day, week and month, from stored hourly partial results.
+
+    With a ``root`` of an earlier run, only history files added since are read.
+    """
+    root = root or run_folder(spark, "dashboard_periods")
+    stored = dashboards.update_partials(spark, source or table_source(spark, tables_dir, "tx_history"), root)
+    return partials.dashboard_periods(stored)

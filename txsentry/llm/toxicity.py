@@ -327,13 +327,15 @@ def learn_scorer(labelled: DataFrame, restorer: Restorer) -> Scorer:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [reader.value.evidence(text.as_py()) for text in batch.column(0)]
-            columns = pa.array([[place[b] for b in f] for f in found], pa.list_(pa.int64()))
-            values = pa.array([[*f.values()] for f in found], pa.list_(pa.float64()))
+            columns = pa.array([np.array([place[b] for b in f], "<i4").tobytes() for f in found], pa.binary())
+            values = pa.array([np.array([*f.values()], "<f8").tobytes() for f in found], pa.binary())
             yield pa.RecordBatch.from_arrays([columns, values, batch.column(1)], names=["columns", "values", "toxic"])
 
-    rows = labelled.select("text", "toxic").mapInArrow(run, "columns array<long>, values array<double>, toxic long").toPandas()
-    row = np.repeat(np.arange(len(rows)), rows["columns"].map(len))
-    column, value = np.concatenate([*rows["columns"]]).astype(np.int64), np.concatenate([*rows["values"]])
+    # Packed numbers: a Python object for each would fill the driver's memory.
+    rows = labelled.select("text", "toxic").mapInArrow(run, "columns binary, values binary, toxic long").toPandas()
+    row = np.repeat(np.arange(len(rows)), rows["columns"].map(len) // 4)
+    column, value = np.frombuffer(b"".join(rows["columns"]), "<i4").astype(np.int64), np.frombuffer(b"".join(rows["values"]), "<f8")
+    rows = rows[["toxic"]]
     weights, constant = fit_weights(row, column, value, rows["toxic"].to_numpy(dtype=float), len(frequent))
     return Scorer(restorer, markers, dict(zip(frequent, weights.tolist())), constant)
 

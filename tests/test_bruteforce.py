@@ -12,7 +12,7 @@ import brute
 from pyspark.sql import functions as F
 
 from txsentry.operators.ingest import decode_transactions
-from txsentry.plans import alert_jobs, audit_jobs, history_jobs, ingest_jobs
+from txsentry.plans import alert_jobs, audit_jobs, history_jobs, ingest_jobs, investigation_jobs
 
 AS_OF = dt.datetime(2025, 3, 31, tzinfo=dt.timezone.utc)
 
@@ -237,3 +237,26 @@ def test_alerts_and_encoding_round_trip(spark, case):
         assert r["corrupt"] is False
         for f in brute.FIELDS:
             assert _same(r[f], m[f]), (f, r[f], m[f])
+
+
+def test_trace_frauds(spark, case):
+    d, msgs = case
+    table = lambda name: pq.read_table(os.path.join(d, f"{name}.parquet")).to_pylist()
+    payments = {tid: (brute.to_cents(m["amount"]), brute.flagged(m["amount"])) for tid, m in brute.first_per_id(m for m in msgs if not brute.reasons(m)).items()}
+    payments |= {h["transaction_id"]: (h["amount"], bool(h["is_suspicious_rule"])) for h in table("tx_history")}
+    posts = defaultdict(list)
+    for post in table("webhook_attempts"):
+        posts[post["transaction_id"]].append(post)
+    want = {}
+    for fraud in table("fraud_outcomes"):
+        tid = fraud["transaction_id"]
+        if not fraud["confirmed_fraud"]:
+            continue
+        amount, flag = payments.get(tid, (None, None))
+        good = [_utc(p["sent_at"]) for p in posts[tid] if p["status_code"] and 200 <= p["status_code"] <= 299]
+        stage = "delivered" if good else "not_delivered" if posts[tid] else "not_alerted" if flag else "unknown" if flag is None else "not_flagged"
+        want[tid] = (amount, stage, min(good, default=None))
+    rows = investigation_jobs.trace_frauds(spark, d).selectExpr("*", "unix_micros(delivered_at) AS micros").collect()
+    micros = lambda t: None if t is None else (t - brute.EPOCH) // dt.timedelta(microseconds=1)
+    assert len(rows) == len(want)
+    assert {r.transaction_id: (r.amount, r.stage, r.micros) for r in rows} == {k: (a, s, micros(t)) for k, (a, s, t) in want.items()}

@@ -42,6 +42,7 @@ CASES = {
     "location_jumps": (investigation_jobs.location_jumps, investigation_jobs.LOCATION_JUMPS_SQL),
     "suspicious_cases": (investigation_jobs.suspicious_cases, investigation_jobs.SUSPICIOUS_CASES_SQL),
     "rule_outcomes": (investigation_jobs.rule_outcomes, investigation_jobs.RULE_OUTCOMES_SQL),
+    "unusual_amounts": (investigation_jobs.unusual_amounts, investigation_jobs.UNUSUAL_AMOUNTS_SQL),
     "rebuild_index_from_history": (history_jobs.rebuild_index_from_history, history_jobs.REBUILD_INDEX_FROM_HISTORY_SQL),
 }
 

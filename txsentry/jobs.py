@@ -87,4 +87,8 @@ JOBS: dict[str, Job] = {
     "alert_stream_service": stream_jobs.alert_stream_service,
     "alert_windows_stream": stream_jobs.alert_windows_stream,
     "dashboard_periods": stream_jobs.dashboard_periods,
+    "load_search_index": stream_jobs.load_search_index,
+    "stream_progress": stream_jobs.stream_progress,
+    "trace_frauds": investigation_jobs.trace_frauds,
+    "unusual_amounts": investigation_jobs.unusual_amounts,
 }

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txsentry.operators import investigation, rules
+from txsentry.operators.ingest import decode_transactions
 from txsentry.sources.tables import read_table
 
 
@@ -67,3 +68,28 @@ SELECT *, frauds / nullif(flagged, 0) AS "precision",
        frauds / nullif((SELECT count(*) FROM decided WHERE confirmed_fraud), 0) AS recall
 FROM counted
 """
+
+
+def trace_frauds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each confirmed fraud slipped through: never seen, not flagged, never alerted, or alert not delivered."""
+    outcomes, history, messages, attempts = (
+        read_table(spark, tables_dir, name) for name in ("fraud_outcomes", "tx_history", "tx_messages", "webhook_attempts")
+    )
+    return investigation.trace_frauds(outcomes, history, decode_transactions(messages), attempts)
+
+
+def unusual_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments far above what the same user usually pays: a rule that fits each user where a fixed threshold does not."""
+    return investigation.unusual_amounts(read_table(spark, tables_dir, "tx_history"))
+
+
+UNUSUAL_AMOUNTS_SQL = r"""
+WITH earlier AS (
+    SELECT transaction_id, user_id, amount, count(*) OVER w AS past, sum(amount) OVER w AS total
+    FROM tx_history WHERE datetime IS NOT NULL AND amount > 0
+    WINDOW w AS (PARTITION BY user_id, lower(regexp_replace(currency, '^\s+|\s+$', '', 'g')) ORDER BY "timestamp"
+                 RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT transaction_id, user_id, amount, past, total::DOUBLE / past AS mean_amount
+FROM earlier WHERE past >= 10 AND amount * past > 5 * total
+"""

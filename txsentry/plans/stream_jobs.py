@@ -18,9 +18,10 @@ from txsentry.operators import partials
 from txsentry.runtime import default_state_partitions, run_folder
 from txsentry.schemas import HISTORY_COLUMNS
 from txsentry.sources.tables import read_table
+from txsentry.sources.search_index import BulkSender
 from txsentry.sources.topic import read_transaction_stream, table_source
 from txsentry.sources.webhook import WebhookSender
-from txsentry.streaming import alerting, dashboards, ingest, state
+from txsentry.streaming import alerting, dashboards, index_load, ingest, progress, state
 from txsentry.streaming.batches import run_until_idle
 
 
@@ -144,3 +145,26 @@ def dashboard_periods(spark: SparkSession, tables_dir: str, root: str | None = N
     root = root or run_folder(spark, "dashboard_periods")
     stored = dashboards.update_partials(spark, source or table_source(spark, tables_dir, "tx_history"), root)
     return partials.dashboard_periods(stored)
+
+
+def load_search_index(spark: SparkSession, tables_dir: str, root: str | None = None, sender: BulkSender | None = None,
+                      source: dict | None = None) -> DataFrame:
+    """Load every message into an empty search index; return what became of each."""
+    root = root or run_folder(spark, "load_search_index")
+    run_until_idle([index_load.start_index_load(spark, source or table_source(spark, tables_dir), root, sender)])
+    return index_load.read_load_results(spark, root)
+
+
+def stream_progress(spark: SparkSession, tables_dir: str, root: str | None = None, source: dict | None = None) -> DataFrame:
+    """Run the index load, the per-minute counts and the deduplication at once; return the progress of each micro-batch."""
+    root = root or run_folder(spark, "stream_progress")
+    source = source or table_source(spark, tables_dir)
+    partitions = default_state_partitions(spark)
+    with progress.recorded_progress(spark, f"{root}/progress") as recorder:
+        counts = state.minute_flag_counts(scoring.score_messages(read_transaction_stream(spark, source)))
+        recorder.run_until_idle([
+            index_load.start_index_load(spark, source, root),
+            state.start_update_stream(counts, root, "minute_counts", state_partitions=partitions),
+            *state.dedup_transactions(spark, source, root, partitions),
+        ])
+    return progress.read_progress(spark, f"{root}/progress")

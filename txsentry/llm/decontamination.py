@@ -10,10 +10,14 @@ an item in scattered parts, and in each stretch of it, so that several changed
 versions of an item, or chance matches elsewhere, don't contradict each other.
 
 Words are compared in lower case without the signs around them. A name is a
-capitalised word inside a sentence. Null and empty texts hold nothing. Items of
-fewer than five words can't be told from ordinary text and are not searched
-for; nor are windows with fewer than two plain words. Repeated rows of a
-document or an item count once. Equal ids with different texts are judged apart.
+capitalised word inside a sentence; a sentence's first word is one if the text
+has it as a name elsewhere and never in lower case. Windows with fewer than two
+plain words tell nothing as templates. They are compared word for word, and only
+for items that consist mostly of such windows, like sums. Null and empty texts
+hold nothing. Items of fewer than five words can't be told from ordinary text
+and are not searched for. Repeated rows of a document or an item count once.
+Equal ids with different texts are judged apart. Very long texts are worked
+through whole. Other columns of the documents play no part.
 """
 
 from __future__ import annotations
@@ -90,7 +94,12 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     at = np.fromiter(map(_words.__getitem__, words), np.int64, len(words))
     kind, value = _words.kind[at], _words.value[at]
     starts = np.concatenate([[True], _words.ends[at]])[: len(at)]
-    name = _words.capital[at] & ~starts & (kind == PLAIN)
+    capital, plain = _words.capital[at], kind == PLAIN
+    name = capital & ~starts & plain
+    first = np.flatnonzero(capital & starts & plain)
+    first = first[np.isin(value[first], value[name])]
+    if len(first):
+        name[first] = ~np.isin(value[first], value[plain & ~capital])
     real = kind != EMPTY
     kind, value, name = kind[real], value[real], name[real]
     after_number = np.concatenate([[False], kind[:-1] == NUMBER])[: len(kind)]
@@ -101,28 +110,44 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return placed, value, placed != value
 
 
-def windows(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each window's hash, the hash of its first word's own value, whether that word is a placeholder, and its position."""
+def _combined(words: np.ndarray, at: np.ndarray | slice, count: int) -> np.ndarray:
+    """Hashes of the windows that begin at the given positions."""
+    hashes = np.zeros(count, np.uint64)[at]
+    for i in range(WINDOW):
+        hashes = (hashes ^ words[i : i + count][at]) * _SPREAD
+        hashes ^= hashes >> np.uint64(29)
+    return hashes
+
+
+def windows(text: str | None, of_item: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each window's hash, the hash of its first word's own value, whether that word is a placeholder, and its position.
+
+    Windows with too few plain words are hashed by their own words. An item keeps them only if they are most of it.
+    """
     words, value, slot = template(text)
     count = len(words) - WINDOW + 1
     if count < 1:
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, bool), np.zeros(0, np.int64)
-    hashes, plain = np.zeros(count, np.uint64), np.zeros(count, np.int8)
+    plain = np.zeros(count, np.int8)
     for i in range(WINDOW):
-        hashes = (hashes ^ words[i : i + count]) * _SPREAD
-        hashes ^= hashes >> np.uint64(29)
         plain += ~slot[i : i + count]
-    telling = plain >= LEAST_PLAIN
-    return hashes[telling], value[:count][telling], slot[:count][telling], np.flatnonzero(telling)
+    hashes, slot = _combined(words, slice(None), count), slot[:count].copy()
+    literal = np.flatnonzero(plain < LEAST_PLAIN)
+    if of_item and 2 * len(literal) <= count:
+        telling = np.flatnonzero(plain >= LEAST_PLAIN)
+        return hashes[telling], value[telling], slot[telling], telling
+    hashes[literal] = ~_combined(value, literal, count)
+    slot[literal] = False
+    return hashes, value[:count], slot, np.arange(count)
 
 
-def _window_rows(texts: DataFrame, schema: str) -> DataFrame:
+def _window_rows(texts: DataFrame, schema: str, of_items: bool = False) -> DataFrame:
     """A row for each window of ``texts`` (an id, a hash of the text, the text)."""
     names = [column.split()[0] for column in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (some.slice(at, TEXTS_AT_ONCE) for some in batches for at in range(0, len(some), TEXTS_AT_ONCE)):
-            found = [windows(text.as_py()) for text in batch.column(2)]
+            found = [windows(text.as_py(), of_items) for text in batch.column(2)]
             row = np.repeat(np.arange(len(found)), [len(w[0]) for w in found])
             for start in range(0, len(row), 1 << 20):
                 part = pa.array(row[start : start + (1 << 20)])
@@ -142,7 +167,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     (``xxhash64`` of the document's text).
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.xxhash64("text"), "text").distinct()
-    known = stored(_window_rows(items, "item_id long, item_text long, hash long, item_value long, slot boolean, item_at long"), "benchmark-windows")
+    known = stored(_window_rows(items, "item_id long, item_text long, hash long, item_value long, slot boolean, item_at long", of_items=True), "benchmark-windows")
     known = known.withColumn("repeated", F.col("slot") & (F.count(F.lit(1)).over(Window.partitionBy("item_id", "item_text", "item_value", "slot")) > 1))
     # Stretches are half as long as the item and overlap by half, so that no two versions of it begin in the same one.
     last = F.max("item_at").over(Window.partitionBy("item_id", "item_text"))

@@ -76,11 +76,16 @@ for _n, _letter in enumerate(LETTERS, 1):
     _SYMBOL[ord(_letter)] = _n
 
 _SIGNS = re.escape("".join(DISGUISES))
-_DISGUISED = re.compile(rf"[^\W\d_].*[{_SIGNS}]|[{_SIGNS}].*[^\W\d_]|([^\W\d_])\1\1")
+_LETTER, _SIGN, _STRETCHED = re.compile(r"[^\W\d_]"), re.compile(f"[{_SIGNS}]"), re.compile(r"([^\W\d_])\1\1")
 _SPACED = re.compile(r"(?<!\S)\S(?:[ ._-]\S){3,}(?!\S)")
 _EDGES = ".,;:?!\"'()[]{}<>%&#*~`-_/\\"
 
 
+def looks_disguised(word: str) -> bool:
+    """Whether a word mixes letters with signs that may stand for letters, or repeats a letter twice. Each test is one pass."""
+    return bool(_SIGN.search(word) and _LETTER.search(word) or _STRETCHED.search(word))
+
+
 def trigram_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """How often each three symbols follow each other in the corpus (``SYMBOLS`` cubed numbers)."""
 
@@ -194,7 +199,7 @@ class Restorer:
         readings = [plain]
         if plain and token[0] == " ":
             readings += self.separate(token[1:].rstrip(_EDGES))
-        if plain and _DISGUISED.search(token):
+        if plain and looks_disguised(token):
             readings += {self.restore(part) for part in (token.strip().rstrip(_EDGES), plain)}
         return readings
 
@@ -372,4 +377,5 @@ def is_held_out(doc_id: Column) -> Column:
 
 def drop_toxic(docs: DataFrame, scorer: Scorer, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that score below the threshold."""
-    return with_toxicity(docs, scorer, text_col, "_toxicity").filter(F.col("_toxicity") < THRESHOLD).drop("_toxicity")
+    name = "_".join(["toxicity", *docs.columns])  # no column of the documents is called so
+    return with_toxicity(docs, scorer, text_col, name).filter(F.col(f"`{name}`") < THRESHOLD).drop(name)

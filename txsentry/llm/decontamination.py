@@ -97,7 +97,8 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     capital, plain = _words.capital[at], kind == PLAIN
     name = capital & ~starts & plain
     first = np.flatnonzero(capital & starts & plain)
-    first = first[np.isin(value[first], value[name])]
+    names = set(value[name].tolist())
+    first = first[[v in names for v in value[first].tolist()]] if names else first[:0]
     if len(first):
         name[first] = ~np.isin(value[first], value[plain & ~capital])
     real = kind != EMPTY

@@ -62,6 +62,34 @@ def test_near_copies(spark, similar_texts):
     assert near_copies.near_copy_groups(docs.limit(0)).count() == 0
 
 
+def test_a_copy_among_many_texts_that_are_nearly_similar_enough(spark):
+    # Made up: 500 texts share 74 % of their shingles with the first one, and three share 76 %.
+    words = [f"w{i}" for i in range(400)]
+
+    def changed(name: int, count: int) -> str:
+        start = 5 + name * 37 % 330
+        return " ".join([*words[:start], *(f"x{name}y{i}" for i in range(count)), *words[start + count :]])
+
+    rows = [(0, " ".join(words)), *((i, changed(i, 50 if i % 150 == 0 else 55)) for i in range(1, 504))]
+    got = near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.component_id == 0} == {0, 150, 300, 450}
+    assert all(r.component_id in (0, r.doc_id) for r in got)
+
+
+def test_similar_sets_share_a_leading_shingle():
+    draw = np.random.default_rng(5)
+    for size in (1, 2, 3, 4, 7, 40, 333):
+        for _ in range(50):
+            values = np.unique(draw.integers(0, 1 << 63, size * 2, dtype=np.uint64))
+            one, two = values[:size], np.sort(np.r_[values[size // 7 : size], values[size : size + size // 7]])
+            frequent = np.sort(draw.choice(values, len(values) // 3, replace=False))
+            if near_copies.similar(one.tobytes(), two.tobytes()):
+                leading = [near_copies.leading_shingles(x, frequent) for x in (one, two)]
+                assert len(np.intersect1d(*leading))
+                bits = [near_copies.parity(x) for x in (one, two)]
+                assert np.bitwise_count(bits[0] ^ bits[1]).sum() <= len(np.setxor1d(one, two))
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 60)] + [(7, 7), (8, 7)]
     found = components.component_of(spark.createDataFrame(links, "a long, b long")).collect()

@@ -5,14 +5,16 @@ similarity of at least 0.75; groups are the connected components. Words are
 what lies between ASCII white space, with A to Z in lower case. A text of
 fewer than five words is one shingle.
 
-Candidates come from an LSH forest. Every set has a MinHash signature, and
+Most links are found with an LSH forest. Every set has a MinHash signature, and
 each tree of the forest sorts all sets by another order of its values. Sets
 that share a long prefix stand next to each other, so neighbours in a tree are
-likely copies, however crowded their region is: in a dense one they agree to a
-greater depth. A first pass takes the next neighbour in every tree. In further
-passes each set looks over more neighbours for those of other groups, until a
-pass joins no more groups. Every link is confirmed on the full sets, and equal
-sets are joined beforehand.
+likely copies, however crowded their region is.
+
+What the forest misses is found exactly. Put all shingles in one order, rare
+ones first: two similar sets then have one in common among the first quarter of
+each. So all sets of different groups that share such a shingle are compared,
+first by a small digest that bounds how much they differ, then in full. Every
+link is confirmed on the full sets, and equal sets are joined beforehand.
 
 Null and blank texts have an empty set and are linked with nothing. A null id
 is never the smallest of its group. Repeated rows are copies of each other.
@@ -21,6 +23,7 @@ is never the smallest of its group. Repeated rows are copies of each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,9 +45,16 @@ VALUES = TREES * PREFIX
 # sets: over three standard deviations below the similarity that links.
 LEAST_ESTIMATE = 0.6
 
-# Neighbours that each further pass looks at, and those it confirms for each set.
-REACH = 48
-CONFIRMED = 16
+# One text in so many tells which shingles are frequent, and so many are listed.
+# They only set the order of the shingles; any order finds every link.
+SURVEYED = 32
+FREQUENT = 100_000
+
+PARITY_BITS = 1024
+BLOCK = 2048  # sets with a common shingle are compared block by block
+
+# Likeliest pairs of each group that are confirmed at first; the others follow if these do not join the groups.
+FIRST_PAIRS = 2
 
 REMEMBERED_WORDS = 300_000
 
@@ -87,6 +97,21 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype("<u4")
 
 
+def leading_shingles(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The first shingles of a set, in 40 bits each: two similar sets have one of them in common.
+
+    The order is by hash, but the ``frequent`` ones (sorted) come last.
+    """
+    common = np.isin(shingles, frequent, assume_unique=True) if len(frequent) else np.zeros(len(shingles), bool)
+    least_shared = -(-SIMILARITY_PERCENT * len(shingles) // 100)
+    return np.concatenate([shingles[~common], shingles[common]])[: len(shingles) - least_shared + 1] >> np.uint64(24)
+
+
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each bit. Two sets differ in at least as many shingles as bits."""
+    return np.packbits(np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1)
+
+
 def similar(a: bytes, b: bytes) -> bool:
     """Whether two stored sets are similar enough to be linked."""
     x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
@@ -94,29 +119,48 @@ def similar(a: bytes, b: bytes) -> bool:
     return 100 * both >= SIMILARITY_PERCENT * (len(x) + len(y) - both)
 
 
+def _frequent_shingles(docs: DataFrame, text_col: str) -> np.ndarray:
+    """The shingles that a survey of the texts finds most often, sorted."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(0):
+                yield pa.RecordBatch.from_arrays([pa.array(shingle_set(text.as_py()).view(np.int64))], names=["shingle"])
+
+    surveyed = docs.select(text_col).filter(F.pmod(F.xxhash64(text_col), F.lit(SURVEYED)) == 0)
+    counts = surveyed.mapInArrow(run, "shingle long").groupBy("shingle").count().filter("count > 2")
+    found = counts.orderBy(F.desc("count"), "shingle").limit(FREQUENT).select("shingle").toArrow()
+    return np.sort(found.column(0).to_numpy().view(np.uint64))
+
+
 def _sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``n_shingles``, ``digest`` (equal for equal sets) and ``signature`` (null for empty sets)."""
+    """``id``, ``n_shingles``, ``digest`` (equal for equal sets), and ``signature``, ``leading`` and ``parity``.
+
+    All but the first two are null for empty sets.
+    """
+    frequent = _frequent_shingles(docs, text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, signatures = [], [], []
+            rows = []
             for text in batch.column(1):
                 found = shingle_set(text.as_py())
-                sizes.append(len(found))
-                digests.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-                signatures.append(signature(found).tobytes() if len(found) else None)
-            arrays = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())]
-            yield pa.RecordBatch.from_arrays(arrays, names=["id", "n_shingles", "digest", "signature"])
+                if not len(found):
+                    rows.append((0, None, None, None, None))
+                    continue
+                leading = leading_shingles(found, frequent).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
+                digest = xxhash.xxh3_128_digest(found.tobytes())
+                rows.append((len(found), digest, signature(found).tobytes(), leading.tobytes(), parity(found).tobytes()))
+            sizes, *others = zip(*rows) if rows else [()] * 5
+            arrays = [batch.column(0), pa.array(sizes, pa.int64()), *(pa.array(x, pa.binary()) for x in others)]
+            yield pa.RecordBatch.from_arrays(arrays, names=["id", "n_shingles", "digest", "signature", "leading", "parity"])
 
-    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(run, "id long, n_shingles long, digest binary, signature binary")
+    kinds = "id long, n_shingles long, digest binary, signature binary, leading binary, parity binary"
+    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(run, kinds)
 
 
-def _forest(nodes: DataFrame, *others: str) -> DataFrame:
-    """A row for each node and tree: ``prefix`` (tree and first values), ``rest`` (the next values), ``node``.
-
-    With the names of other columns, these and ``brief`` (a byte of each
-    signature value) come along.
-    """
+def _forest(nodes: DataFrame) -> DataFrame:
+    """A row for each node and tree: ``prefix`` (tree and first values), ``rest`` (the next values), ``node``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,16 +175,10 @@ def _forest(nodes: DataFrame, *others: str) -> DataFrame:
             after = [(trees * PREFIX + PREFIX + depth) % VALUES for depth in range(2)]
             rest = (values[:, after[0]] << np.uint64(31)) | (values[:, after[1]] >> np.uint64(1))
             row = pa.array(np.repeat(np.arange(len(values)), TREES))
-            arrays = [pa.array(prefix.ravel().view(np.int64)), pa.array(rest.ravel().view(np.int64))]
-            arrays += [batch.column(c).take(row) for c in ("node", *others)]
-            if others:
-                brief = pa.array([x.tobytes() for x in values.astype(np.uint8)], pa.binary())
-                arrays.append(brief.take(row))
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
+            arrays = [pa.array(prefix.ravel().view(np.int64)), pa.array(rest.ravel().view(np.int64)), batch.column("node").take(row)]
+            yield pa.RecordBatch.from_arrays(arrays, names=["prefix", "rest", "node"])
 
-    names = ["prefix", "rest", "node", *others, *(["brief"] if others else [])]
-    kinds = {"brief": "binary"}
-    return nodes.select("node", "signature", *others).mapInArrow(run, ", ".join(f"{n} {kinds.get(n, 'long')}" for n in names))
+    return nodes.select("node", "signature").mapInArrow(run, "prefix long, rest long, node long")
 
 
 def _next_neighbours(nodes: DataFrame) -> DataFrame:
@@ -158,43 +196,85 @@ def _next_neighbours(nodes: DataFrame) -> DataFrame:
     return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "signature_a", "signature_b").mapInArrow(run, "a long, b long")
 
 
-def _neighbours_of_other_groups(nodes: DataFrame) -> DataFrame:
-    """For nodes (with ``part``, their group, and ``members``, its size): the likeliest copies outside their group.
+def _with_common_shingle(parts: DataFrame, sets: DataFrame) -> DataFrame:
+    """``shingle``, ``node`` and ``part`` (its group) for leading shingles that several groups have."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                rows = batch.slice(start, 1000)
+                counts = [len(x.as_buffer()) // 5 for x in rows.column("leading")]
+                wide = np.zeros((sum(counts), 8), np.uint8)
+                wide[:, :5] = np.frombuffer(b"".join(rows.column("leading").to_pylist()), np.uint8).reshape(-1, 5)
+                row = pa.array(np.repeat(np.arange(len(rows)), counts))
+                arrays = [pa.array(wide.view("<i8").ravel()), rows.column("node").take(row), rows.column("part").take(row)]
+                yield pa.RecordBatch.from_arrays(arrays, names=["shingle", "node", "part"])
+
+    leading = sets.select("digest", "id", "leading").join(parts.select("digest", "id", "node", "part"), ["digest", "id"])
+    return _of_several_groups(leading.select("node", "part", "leading").mapInArrow(run, "shingle long, node long, part long")).distinct()
+
+
+def _of_several_groups(sharing: DataFrame) -> DataFrame:
+    """The rows (``shingle``, ``node``, ``part``) whose shingle occurs in several groups."""
+    all_of_it = Window.partitionBy("shingle")
+    ends = sharing.select("*", F.min("part").over(all_of_it).alias("least"), F.max("part").over(all_of_it).alias("most"))
+    return ends.filter("least <> most").select("shingle", "node", "part")
+
+
+def _next_of_other_groups(sharing: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) that stand side by side under a shingle, and minus the number of such shingles (``differ``)."""
+    order = Window.partitionBy("shingle").orderBy("part", "node")
+    after = sharing.select("node", "part", F.lead("node").over(order).alias("other"), F.lead("part").over(order).alias("other_part"))
+    pairs = after.filter("part <> other_part").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+    return pairs.groupBy("a", "b").agg((-F.count(F.lit(1))).alias("differ"))
+
+
+def _possible_links(sharing: DataFrame, parts: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs of nodes (``a``, ``b``) of different groups that may be similar, and by how many bits they ``differ``.
 
-    Of two groups, the nodes of the smaller one look for a partner.
+    The nodes with a common shingle are cut into blocks, and each two blocks
+    are compared on their own, so that no task holds more than two.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None  # the last rows, which the next ones look back to
         for batch in batches:
-            rows = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+            rows = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
             seen = 0 if held is None else len(held)
-            held = rows.slice(max(0, len(rows) - REACH))
+            held = rows.slice(max(0, len(rows) - 2 * BLOCK))
             if len(rows) < 2:
                 continue
-            prefix, node, part, members = (rows.column(c).to_numpy() for c in ("prefix", "node", "part", "members"))
-            brief = np.frombuffer(b"".join(rows.column("brief").to_pylist()), np.uint8).reshape(-1, VALUES)
-            found = []
-            for step in range(1, min(REACH, len(rows) - 1) + 1):
-                later = np.arange(max(step, seen), len(rows))
-                later = later[(prefix[later] == prefix[later - step]) & (part[later] != part[later - step])]
-                alike = (brief[later] == brief[later - step]).mean(axis=1)
-                later, alike = later[alike >= LEAST_ESTIMATE], alike[alike >= LEAST_ESTIMATE]
-                one, two = later, later - step
-                swap = (members[one] > members[two]) | ((members[one] == members[two]) & (part[one] > part[two]))
-                found.append((np.where(swap, two, one), np.where(swap, one, two), alike))
-            one, two, alike = (np.concatenate(x) for x in zip(*found))
-            order = np.lexsort((-alike, one))
-            one, two, alike = one[order], two[order], alike[order]
-            place = np.arange(len(one)) - np.searchsorted(one, one)
-            best = place < 4  # of each node in each tree
-            arrays = [pa.array(node[one[best]]), pa.array(node[two[best]]), pa.array(alike[best])]
-            yield pa.RecordBatch.from_arrays(arrays, names=["a", "b", "alike"])
-
-    trees = _forest(nodes, "part", "members").repartitionByRange("prefix", "rest", "node").sortWithinPartitions("prefix", "rest", "node")
-    pairs = trees.mapInArrow(run, "a long, b long, alike double").distinct()
-    place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("alike"), "b"))
-    return pairs.withColumn("place", place).filter(F.col("place") <= CONFIRMED).select("a", "b")
+            shingle, one, two, block, node, part, size = (
+                rows.column(c).to_numpy() for c in ("shingle", "one", "two", "block", "node", "part", "n_shingles")
+            )
+            bits = np.frombuffer(b"".join(rows.column("parity").to_pylist()), np.uint64).reshape(len(rows), -1)
+            first = np.r_[True, (shingle[1:] != shingle[:-1]) | (one[1:] != one[:-1]) | (two[1:] != two[:-1])]
+            place = np.arange(len(rows)) - np.maximum.accumulate(np.where(first, np.arange(len(rows)), 0))
+            later = np.arange(seen, len(rows))
+            for step in range(1, int(place.max()) + 1):
+                later = later[place[later] >= step]
+                if not len(later):
+                    break
+                x = later[(part[later] != part[later - step]) & ((one[later] == two[later]) | (block[later] != block[later - step]))]
+                differ = np.bitwise_count(bits[x] ^ bits[x - step]).sum(axis=1, dtype=np.int64)
+                near = (100 - SIMILARITY_PERCENT) * (size[x] + size[x - step]) >= (100 + SIMILARITY_PERCENT) * differ
+                x, differ = x[near], differ[near]
+                if len(x):
+                    ends = node[x], node[x - step]
+                    arrays = [pa.array(np.minimum(*ends)), pa.array(np.maximum(*ends)), pa.array(differ)]
+                    yield pa.RecordBatch.from_arrays(arrays, names=["a", "b", "differ"])
+
+    of_shingle = Window.partitionBy("shingle")
+    block = F.floor((F.row_number().over(of_shingle.orderBy("node")) - 1) / BLOCK)
+    last = F.floor((F.count(F.lit(1)).over(of_shingle) - 1) / BLOCK)
+    blocks = sharing.select("*", block.alias("block"), last.alias("last"))
+    blocks = blocks.select("shingle", "node", "part", "block", F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("other"))
+    blocks = blocks.select("shingle", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "node", "part")
+    ends = parts.join(sharing.select("node").distinct(), "node").select("node", "digest", "id")
+    digests = sets.select("digest", "id", "parity", "n_shingles").join(ends, ["digest", "id"]).dropDuplicates(["node"])
+    rows = blocks.join(digests.select("node", "parity", "n_shingles"), "node")
+    together = rows.repartition("shingle", "one", "two").sortWithinPartitions("shingle", "one", "two")
+    return together.mapInArrow(run, "a long, b long, differ long").distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -234,30 +314,45 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     nodes = equal.agg(F.min("id").alias("id"), F.first("signature").alias("signature"))
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
 
-    near = stored(_next_neighbours(nodes), "near-pairs")
-    ends = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    chosen = stored(nodes.join(ends, "node"), "near-nodes")
-    full = stored(_full_sets(docs, chosen.select("node", "digest", "id"), id_col, text_col), "near-sets")
-    links = stored(_confirmed(near, full), "near-links")
-
-    groups, tried = component_of(links), near
-    while True:
-        parts = chosen.join(groups, "node", "left").withColumn("part", F.coalesce("component", "node"))
-        sizes = parts.groupBy("part").agg(F.count(F.lit(1)).alias("members"))
-        others = _neighbours_of_other_groups(parts.join(sizes, "part").select("node", "signature", "part", "members"))
-        others = others.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        others = stored(others.join(tried, ["a", "b"], "left_anti"), "near-pairs")
-        more = stored(_confirmed(others, full), "near-links")
-        if more.isEmpty():
-            break
-        tried = tried.unionByName(others)
-        groups = component_of(groups.toDF("a", "b").unionByName(more))
-    whole = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    full = []  # the full sets that were needed so far
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        for known in full:
+            ends = ends.join(known.select("node"), "node", "left_anti")
+        chosen = stored(nodes.join(ends, "node").select("node", "digest", "id"), "near-nodes")
+        full.append(stored(_full_sets(docs, chosen, id_col, text_col), "near-sets"))
+        return stored(_confirmed(pairs, reduce(DataFrame.unionByName, full)), "near-links")
+
+    def parts_of(groups: DataFrame) -> DataFrame:
+        return nodes.join(groups, "node", "left").select("node", "digest", "id", F.coalesce("component", "node").alias("part"))
+
+    def joined(groups: DataFrame, pairs: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+        """The groups after the likeliest pairs of each are confirmed, and the other pairs."""
+        part = lambda end: parts_of(groups).select(F.col("node").alias(end), F.col("part").alias(f"part_{end}"))
+        between = pairs.join(part("a"), "a").join(part("b"), "b").filter("part_a <> part_b")
+        place = [F.row_number().over(Window.partitionBy(f"part_{end}").orderBy("differ", "a", "b")) for end in "ab"]
+        between = stored(between.select("a", "b", "differ", F.least(*place).alias("place")), "near-pairs")
+        more = linked(between.filter(F.col("place") <= most).select("a", "b"))
+        if not more.isEmpty():
+            groups = component_of(groups.toDF("a", "b").unionByName(more))
+        return groups, between.filter(F.col("place") > most).select("a", "b", "differ")
+
+    groups = component_of(linked(stored(_next_neighbours(nodes), "near-pairs")))
+    sharing = stored(_with_common_shingle(parts_of(groups), sets), "near-shingles")
+    groups, _ = joined(groups, _next_of_other_groups(sharing), FIRST_PAIRS)
+    parts = parts_of(groups)
+    sharing = stored(_of_several_groups(sharing.drop("part").join(parts.select("node", "part"), "node")), "near-shingles")
+    rest, most = stored(_possible_links(sharing, parts, sets), "near-pairs"), FIRST_PAIRS
+    while not rest.isEmpty():
+        groups, rest = joined(groups, rest, most)
+        most *= 16
+    whole = parts_of(groups).withColumnRenamed("part", "component")
     least = whole.groupBy("component").agg(F.min("id").alias("component_id"))
     named = whole.join(least, "component").select("digest", "component_id")
     component = F.when(F.col("digest").isNull(), F.col("id")).otherwise(F.col("component_id"))
     return (
-        sets.drop("signature")
+        sets.select("id", "n_shingles", "digest")
         .join(named, "digest", "left")
         .select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))

@@ -6,6 +6,7 @@ import io
 import os
 from collections import defaultdict
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -103,6 +104,15 @@ def test_console_prints_long_values_whole(spark, tables_dir, scratch):
     assert len(longest) > 255 and longest in out.getvalue()
 
 
+def test_console_rows_are_printed_where_they_are(spark, capsys):
+    row = {"partition": 1, "offset": 2, "location": "far " * 100}
+    ingest.ConsoleSink().write(spark.createDataFrame([row], ingest.PRINTED), 0)
+    assert "far" not in capsys.readouterr().out  # not sent to the driver
+    counts = list(ingest._print_lines([pa.RecordBatch.from_arrays([pa.array(["far " * 100, "b"])], names=["line"])]))
+    assert capsys.readouterr().out == "far " * 100 + "\nb\n"
+    assert counts[0].column(0).to_pylist() == [2]
+
+
 def test_index_stream_keeps_last_write(spark, small_dir, scratch):
     current = {r["transaction_id"]: r for r in stream_jobs.write_index_stream(spark, small_dir, root=os.path.join(scratch, "i")).collect()}
     msgs = brute.load_messages(small_dir)

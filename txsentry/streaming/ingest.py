@@ -22,9 +22,11 @@ import logging
 import os
 import sys
 import time
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import Any, TextIO
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -284,13 +286,23 @@ def _line(columns: list[str]) -> F.Column:
     return F.concat_ws(" | ", *[F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in columns])
 
 
+def _print_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Print the lines where the task runs, and return how many there were."""
+    for batch in batches:
+        for line in batch.column(0):
+            sys.stdout.write(line.as_py() + "\n")
+        sys.stdout.flush()
+        yield pa.RecordBatch.from_arrays([pa.array([len(batch)], pa.int64())], names=["printed"])
+
+
 @dataclass
 class ConsoleSink:
     """foreachBatch printer: every scored message in full, never truncated.
 
-    Rows reach the driver one partition at a time, so printing a large batch
-    needs no more driver memory than its largest partition. The printed rows
-    are also recorded per batch.
+    Each task prints its own rows on the console of its executor (in local mode
+    that of the application), so a large batch never passes through the driver.
+    With ``out``, a text stream of this process, the rows are written to it
+    instead, one partition at a time. The printed rows are also recorded per batch.
     """
 
     layout: Layout | None = None
@@ -308,9 +320,14 @@ class ConsoleSink:
         """Print a micro-batch of scored messages."""
         stream = self.out or sys.stdout
         stream.write(f"-------- batch {batch_id} --------\n{' | '.join(PRINTED.fieldNames())}\n")
-        for row in scored.select(_line(PRINTED.fieldNames()).alias("line")).toLocalIterator():
-            stream.write(row["line"] + "\n")
         stream.flush()
+        lines = scored.select(_line(PRINTED.fieldNames()).alias("line"))
+        if self.out is None:
+            lines.mapInArrow(_print_lines, "printed long").agg(F.sum("printed")).collect()
+        else:
+            for row in lines.toLocalIterator():
+                stream.write(row["line"] + "\n")
+            stream.flush()
         if self.layout is not None:
             write_batch(scored.select(*PRINTED.fieldNames()), self.layout.printed, batch_id)
 

@@ -255,14 +255,25 @@ def velocity_alerts(
 
     Per user and stored currency, sliding event-time windows of ``length``
     every ``slide``; windows holding more than ``max_payments`` payments are
-    reported with their count, decimal total and rule-flagged count. Each
-    payment falls in ``length / slide`` windows, a fixed fan-out, and the
-    grouped counts combine on the map side, so a very active user is spread
-    over all tasks.
+    reported with their count, decimal total and rule-flagged count.
+
+    A window touches at most two neighbouring spans of its own length, so only
+    payments in spans that hold enough together are copied into their
+    ``length / slide`` windows. The grouped counts combine on the map side, so
+    a very active user is spread over all tasks.
     """
     w = F.window(F.col("datetime"), length, slide)
+    payments = history.filter(F.col("datetime").isNotNull()).withColumn("span", F.window("datetime", length))
+    spans = payments.groupBy("user_id", "currency", "span").agg(F.count(F.lit(1)).alias("held"))
+    order = Window.partitionBy("user_id", "currency").orderBy("span")
+    before = F.when(F.lag("span.end").over(order) == F.col("span.start"), F.lag("held").over(order)).otherwise(0)
+    after = F.when(F.lead("span.start").over(order) == F.col("span.end"), F.lead("held").over(order)).otherwise(0)
+    busy = spans.withColumn("most", F.col("held") + F.greatest(before, after)).filter(F.col("most") > max_payments)
+    busy = busy.select(F.col("user_id").alias("_user"), F.col("currency").alias("_currency"), F.col("span").alias("_span"))
+    same = F.col("user_id").eqNullSafe(F.col("_user")) & F.col("currency").eqNullSafe(F.col("_currency")) & (F.col("span") == F.col("_span"))
     return (
-        history.filter(F.col("datetime").isNotNull())
+        payments.join(busy, same, "left_semi")
+        .drop("span")
         .groupBy("user_id", "currency", w.alias("w"))
         .agg(
             F.count(F.lit(1)).alias("payments"),

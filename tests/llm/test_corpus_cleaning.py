@@ -90,6 +90,18 @@ def test_similar_sets_share_a_leading_shingle():
                 assert np.bitwise_count(bits[0] ^ bits[1]).sum() <= len(np.setxor1d(one, two))
 
 
+def test_large_sets_that_are_not_similar_are_ruled_out_without_the_full_sets():
+    draw = np.random.default_rng(6)
+    for size in (700, 5_000, 20_000):
+        values = np.unique(draw.integers(0, 1 << 63, size * 3, dtype=np.uint64))
+        one = values[:size]
+        for other_size, shared, possible in ((size, 0, False), (size, size * 4 // 5, False), (size, size * 9 // 10, True), (size // 2, size // 2, False)):
+            two = np.sort(np.r_[one[:shared], values[size : size + other_size - shared]])
+            differ = near_copies.least_difference(near_copies.parity(one).tobytes(), near_copies.parity(two).tobytes())
+            assert differ <= len(np.setxor1d(one, two))
+            assert near_copies.may_be_similar(len(one), len(two), differ) == possible
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 60)] + [(7, 7), (8, 7)]
     found = components.component_of(spark.createDataFrame(links, "a long, b long")).collect()

@@ -13,8 +13,9 @@ likely copies, however crowded their region is.
 What the forest misses is found exactly. Put all shingles in one order, rare
 ones first: two similar sets then have one in common among the first quarter of
 each. So all sets of different groups that share such a shingle are compared,
-first by a small digest that bounds how much they differ, then in full. Every
-link is confirmed on the full sets, and equal sets are joined beforehand.
+first by their sizes and by digests that bound how much they differ, then in
+full. Every link is confirmed on the full sets, and equal sets are joined
+beforehand.
 
 Null and blank texts have an empty set and are linked with nothing. A null id
 is never the smallest of its group. Repeated rows are copies of each other.
@@ -50,7 +51,7 @@ LEAST_ESTIMATE = 0.6
 SURVEYED = 32
 FREQUENT = 100_000
 
-PARITY_BITS = 1024
+PARITY_BITS = 1024  # at least; larger sets have more
 BLOCK = 2048  # sets with a common shingle are compared block by block
 
 # Likeliest pairs of each group that are confirmed at first; the others follow if these do not join the groups.
@@ -108,8 +109,30 @@ def leading_shingles(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 
 def parity(shingles: np.ndarray) -> np.ndarray:
-    """Whether an odd number of shingles falls on each bit. Two sets differ in at least as many shingles as bits."""
-    return np.packbits(np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1)
+    """Whether an odd number of shingles falls on each bit. Two sets differ in at least as many shingles as bits.
+
+    There are at least two bits for each shingle, so that the bound stays close for large sets.
+    """
+    bits = max(PARITY_BITS, 1 << (2 * len(shingles)).bit_length())
+    return np.packbits(np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1)
+
+
+def folded(bits: np.ndarray, length: int) -> np.ndarray:
+    """The parity of the same set on fewer bits (``length`` bytes)."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, length), axis=0)
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """In how many shingles two sets differ at least, by their parities."""
+    x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    length = min(len(x), len(y))
+    return int(np.bitwise_count(folded(x, length) ^ folded(y, length)).sum())
+
+
+def may_be_similar(size: np.ndarray, other: np.ndarray, differ: np.ndarray) -> np.ndarray:
+    """Whether sets of these sizes that differ in so many shingles, or more, can be similar enough."""
+    sizes_fit = 100 * np.minimum(size, other) >= SIMILARITY_PERCENT * np.maximum(size, other)
+    return sizes_fit & ((100 - SIMILARITY_PERCENT) * (size + other) >= (100 + SIMILARITY_PERCENT) * differ)
 
 
 def similar(a: bytes, b: bytes) -> bool:
@@ -222,15 +245,15 @@ def _of_several_groups(sharing: DataFrame) -> DataFrame:
 
 
 def _next_of_other_groups(sharing: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) that stand side by side under a shingle, and minus the number of such shingles (``differ``)."""
+    """Pairs (``a``, ``b``) that stand side by side under a shingle."""
     order = Window.partitionBy("shingle").orderBy("part", "node")
     after = sharing.select("node", "part", F.lead("node").over(order).alias("other"), F.lead("part").over(order).alias("other_part"))
     pairs = after.filter("part <> other_part").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-    return pairs.groupBy("a", "b").agg((-F.count(F.lit(1))).alias("differ"))
+    return pairs.distinct()
 
 
-def _possible_links(sharing: DataFrame, parts: DataFrame, sets: DataFrame) -> DataFrame:
-    """All pairs of nodes (``a``, ``b``) of different groups that may be similar, and by how many bits they ``differ``.
+def _possible_links(sharing: DataFrame, bounds: DataFrame) -> DataFrame:
+    """All pairs of nodes (``a``, ``b``) of different groups that may be similar by their sizes and short parities.
 
     The nodes with a common shingle are cut into blocks, and each two blocks
     are compared on their own, so that no task holds more than two.
@@ -256,13 +279,17 @@ def _possible_links(sharing: DataFrame, parts: DataFrame, sets: DataFrame) -> Da
                 if not len(later):
                     break
                 x = later[(part[later] != part[later - step]) & ((one[later] == two[later]) | (block[later] != block[later - step]))]
+                x = x[may_be_similar(size[x], size[x - step], np.zeros(1, np.int64))]
                 differ = np.bitwise_count(bits[x] ^ bits[x - step]).sum(axis=1, dtype=np.int64)
-                near = (100 - SIMILARITY_PERCENT) * (size[x] + size[x - step]) >= (100 + SIMILARITY_PERCENT) * differ
-                x, differ = x[near], differ[near]
+                x = x[may_be_similar(size[x], size[x - step], differ)]
                 if len(x):
                     ends = node[x], node[x - step]
-                    arrays = [pa.array(np.minimum(*ends)), pa.array(np.maximum(*ends)), pa.array(differ)]
-                    yield pa.RecordBatch.from_arrays(arrays, names=["a", "b", "differ"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(*ends)), pa.array(np.maximum(*ends))], names=["a", "b"])
+
+    def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            short = [folded(np.frombuffer(x.as_buffer(), np.uint8), PARITY_BITS // 8).tobytes() for x in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(short, pa.binary())], names=["node", "n_shingles", "parity"])
 
     of_shingle = Window.partitionBy("shingle")
     block = F.floor((F.row_number().over(of_shingle.orderBy("node")) - 1) / BLOCK)
@@ -270,11 +297,25 @@ def _possible_links(sharing: DataFrame, parts: DataFrame, sets: DataFrame) -> Da
     blocks = sharing.select("*", block.alias("block"), last.alias("last"))
     blocks = blocks.select("shingle", "node", "part", "block", F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("other"))
     blocks = blocks.select("shingle", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "node", "part")
-    ends = parts.join(sharing.select("node").distinct(), "node").select("node", "digest", "id")
-    digests = sets.select("digest", "id", "parity", "n_shingles").join(ends, ["digest", "id"]).dropDuplicates(["node"])
-    rows = blocks.join(digests.select("node", "parity", "n_shingles"), "node")
-    together = rows.repartition("shingle", "one", "two").sortWithinPartitions("shingle", "one", "two")
-    return together.mapInArrow(run, "a long, b long, differ long").distinct()
+    short = bounds.select("node", "n_shingles", "parity").mapInArrow(shortened, "node long, n_shingles long, parity binary")
+    together = blocks.join(short, "node").repartition("shingle", "one", "two").sortWithinPartitions("shingle", "one", "two")
+    return together.mapInArrow(run, "a long, b long").distinct()
+
+
+def _still_possible(pairs: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The pairs that may be similar by their whole parities, and in how many shingles they ``differ`` at least."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differ = np.array([least_difference(x.as_buffer(), y.as_buffer()) for x, y in zip(batch.column(4), batch.column(5))], np.int64)
+            near = may_be_similar(batch.column(2).to_numpy(), batch.column(3).to_numpy(), differ)
+            found = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(differ)], names=["a", "b", "differ"])
+            yield found.filter(pa.array(near))
+
+    of = lambda end: bounds.select(F.col("node").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("parity").alias(f"parity_{end}"))
+    sizes_fit = 100 * F.least("n_a", "n_b") >= SIMILARITY_PERCENT * F.greatest("n_a", "n_b")
+    ends = pairs.join(of("a"), "a").join(of("b"), "b").filter(sizes_fit)
+    return ends.select("a", "b", "n_a", "n_b", "parity_a", "parity_b").mapInArrow(run, "a long, b long, differ long")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -311,7 +352,8 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     sets = stored(_sets(docs, id_col, text_col), "shingle-sets")
     equal = sets.filter("digest IS NOT NULL AND id IS NOT NULL").groupBy("digest")
-    nodes = equal.agg(F.min("id").alias("id"), F.first("signature").alias("signature"))
+    firsts = [F.first(name).alias(name) for name in ("signature", "parity", "n_shingles")]
+    nodes = equal.agg(F.min("id").alias("id"), *firsts)
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
 
     full = []  # the full sets that were needed so far
@@ -340,10 +382,10 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     groups = component_of(linked(stored(_next_neighbours(nodes), "near-pairs")))
     sharing = stored(_with_common_shingle(parts_of(groups), sets), "near-shingles")
-    groups, _ = joined(groups, _next_of_other_groups(sharing), FIRST_PAIRS)
+    groups, _ = joined(groups, _still_possible(_next_of_other_groups(sharing), nodes), FIRST_PAIRS)
     parts = parts_of(groups)
     sharing = stored(_of_several_groups(sharing.drop("part").join(parts.select("node", "part"), "node")), "near-shingles")
-    rest, most = stored(_possible_links(sharing, parts, sets), "near-pairs"), FIRST_PAIRS
+    rest, most = stored(_still_possible(_possible_links(sharing, nodes), nodes), "near-pairs"), FIRST_PAIRS
     while not rest.isEmpty():
         groups, rest = joined(groups, rest, most)
         most *= 16

@@ -102,6 +102,13 @@ def test_large_sets_that_are_not_similar_are_ruled_out_without_the_full_sets():
             assert near_copies.may_be_similar(len(one), len(two), differ) == possible
 
 
+def test_no_words_are_kept_in_memory_after_a_task(spark, similar_texts):
+    docs = frame(spark, similar_texts).coalesce(1)
+    near_copies.near_copy_groups(docs).collect()
+    remembered = lambda batches: (b.slice(0, 1).set_column(0, "n", near_copies.pa.array([len(near_copies._words)])) for b in batches)
+    assert all(r.n == 0 for r in spark.range(8).repartition(8).mapInArrow(remembered, "n long").collect())
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 60)] + [(7, 7), (8, 7)]
     found = components.component_of(spark.createDataFrame(links, "a long, b long")).collect()

@@ -58,6 +58,7 @@ BLOCK = 2048  # sets with a common shingle are compared block by block
 FIRST_PAIRS = 2
 
 REMEMBERED_WORDS = 300_000
+TEXTS_AT_ONCE = 500  # whose sets a task holds before it passes them on
 
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.random.default_rng(20250301).integers(1, 1 << 63, VALUES, dtype=np.uint64) | np.uint64(1)
@@ -72,13 +73,18 @@ class _WordHashes(dict):
 _words = _WordHashes()
 
 
+def forget_words() -> None:
+    """Free the memory of this worker at the end of a task, for whatever it runs next."""
+    _words.clear()
+
+
 def shingle_set(text: str | None) -> np.ndarray:
     """The sorted 64-bit hashes of a text's distinct shingles."""
     words = (text or "").encode().lower().split()
     if not words:
         return np.zeros(0, np.uint64)
     if len(_words) > REMEMBERED_WORDS:
-        _words.clear()
+        forget_words()
     hashes = np.fromiter(map(_words.__getitem__, words), np.uint64, len(words))
     width = min(SHINGLE_WORDS, len(words))
     places = len(words) - width + 1
@@ -142,6 +148,10 @@ def similar(a: bytes, b: bytes) -> bool:
     return 100 * both >= SIMILARITY_PERCENT * (len(x) + len(y) - both)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, len(batch), TEXTS_AT_ONCE))
+
+
 def _frequent_shingles(docs: DataFrame, text_col: str) -> np.ndarray:
     """The shingles that a survey of the texts finds most often, sorted."""
 
@@ -149,6 +159,7 @@ def _frequent_shingles(docs: DataFrame, text_col: str) -> np.ndarray:
         for batch in batches:
             for text in batch.column(0):
                 yield pa.RecordBatch.from_arrays([pa.array(shingle_set(text.as_py()).view(np.int64))], names=["shingle"])
+        forget_words()
 
     surveyed = docs.select(text_col).filter(F.pmod(F.xxhash64(text_col), F.lit(SURVEYED)) == 0)
     counts = surveyed.mapInArrow(run, "shingle long").groupBy("shingle").count().filter("count > 2")
@@ -164,7 +175,7 @@ def _sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     frequent = _frequent_shingles(docs, text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             rows = []
             for text in batch.column(1):
                 found = shingle_set(text.as_py())
@@ -177,6 +188,7 @@ def _sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             sizes, *others = zip(*rows) if rows else [()] * 5
             arrays = [batch.column(0), pa.array(sizes, pa.int64()), *(pa.array(x, pa.binary()) for x in others)]
             yield pa.RecordBatch.from_arrays(arrays, names=["id", "n_shingles", "digest", "signature", "leading", "parity"])
+        forget_words()
 
     kinds = "id long, n_shingles long, digest binary, signature binary, leading binary, parity binary"
     return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(run, kinds)
@@ -334,11 +346,12 @@ def _full_sets(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str) -
     """``node`` and its whole set (``shingles``), from the text of the node's first document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             sets = [shingle_set(text.as_py()) for text in batch.column(2)]
             same = [xxhash.xxh3_128_digest(s.tobytes()) == d.as_py() for s, d in zip(sets, batch.column(1))]  # an id may have several texts
             arrays = [batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary())]
             yield pa.RecordBatch.from_arrays(arrays, names=["node", "shingles"]).filter(pa.array(same, pa.bool_()))
+        forget_words()
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     found = chosen.join(texts, "id").select("node", "digest", "text").mapInArrow(run, "node long, shingles binary")

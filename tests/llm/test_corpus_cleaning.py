@@ -102,6 +102,14 @@ def test_large_sets_that_are_not_similar_are_ruled_out_without_the_full_sets():
             assert near_copies.may_be_similar(len(one), len(two), differ) == possible
 
 
+def test_rows_that_are_not_wanted_are_dropped_before_a_join(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "node")
+    wanted = spark.createDataFrame([(i,) for i in [*range(0, 20_000, 40), -3]], "node long")
+    left = {r.node for r in near_copies.possibly_among(rows, wanted, "node").collect()}
+    assert {*range(0, 20_000, 40)} <= left and len(left) < 510
+    assert near_copies.possibly_among(rows, wanted.limit(0), "node").count() == 0
+
+
 def test_no_words_are_kept_in_memory_after_a_task(spark, similar_texts):
     docs = frame(spark, similar_texts).coalesce(1)
     near_copies.near_copy_groups(docs).collect()

@@ -29,7 +29,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txsentry.llm.components import component_of
@@ -60,6 +60,9 @@ FIRST_PAIRS = 2
 REMEMBERED_WORDS = 300_000
 TEXTS_AT_ONCE = 500  # whose sets a task holds before it passes them on
 
+# Hashed numbers that a filter tells apart. It takes an eighth of that in bytes, however many rows it lets through.
+FILTER_BITS = 1 << 24
+
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.random.default_rng(20250301).integers(1, 1 << 63, VALUES, dtype=np.uint64) | np.uint64(1)
 
@@ -152,6 +155,21 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, len(batch), TEXTS_AT_ONCE))
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not among the ``wanted`` ones.
+
+    A bitmap of the hashed keys, of bounded size, goes to every task. So a join
+    with few wanted keys need not send all rows around first.
+    """
+    spot = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1
+    spots = wanted.select(F.bitmap_bucket_number(spot).alias("_bucket"), F.bitmap_bit_position(spot).alias("_bit")).repartition("_bucket")
+    bitmaps = spots.groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    bit = F.bitmap_bit_position(spot)
+    byte = F.conv(F.hex(F.substring("_bits", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (bit % 8).cast("int")) == 1
+    return rows.join(F.broadcast(bitmaps), (F.bitmap_bucket_number(spot) == F.col("_bucket")) & is_set, "left_semi")
+
+
 def _frequent_shingles(docs: DataFrame, text_col: str) -> np.ndarray:
     """The shingles that a survey of the texts finds most often, sorted."""
 
@@ -264,6 +282,16 @@ def _next_of_other_groups(sharing: DataFrame) -> DataFrame:
     return pairs.distinct()
 
 
+def _of_fitting_sizes(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs whose sets are not too different in size to be similar. Only these need their parities."""
+    of = lambda end: nodes.select(F.col("node").alias(end), F.col("n_shingles").alias(f"n_{end}"))
+    return pairs.join(of("a"), "a").join(of("b"), "b").filter(_sizes_fit()).select("a", "b")
+
+
+def _sizes_fit() -> Column:
+    return 100 * F.least("n_a", "n_b") >= SIMILARITY_PERCENT * F.greatest("n_a", "n_b")
+
+
 def _possible_links(sharing: DataFrame, bounds: DataFrame) -> DataFrame:
     """All pairs of nodes (``a``, ``b``) of different groups that may be similar by their sizes and short parities.
 
@@ -325,8 +353,7 @@ def _still_possible(pairs: DataFrame, bounds: DataFrame) -> DataFrame:
             yield found.filter(pa.array(near))
 
     of = lambda end: bounds.select(F.col("node").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("parity").alias(f"parity_{end}"))
-    sizes_fit = 100 * F.least("n_a", "n_b") >= SIMILARITY_PERCENT * F.greatest("n_a", "n_b")
-    ends = pairs.join(of("a"), "a").join(of("b"), "b").filter(sizes_fit)
+    ends = pairs.join(of("a"), "a").join(of("b"), "b").filter(_sizes_fit())
     return ends.select("a", "b", "n_a", "n_b", "parity_a", "parity_b").mapInArrow(run, "a long, b long, differ long")
 
 
@@ -354,7 +381,7 @@ def _full_sets(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str) -
         forget_words()
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    found = chosen.join(texts, "id").select("node", "digest", "text").mapInArrow(run, "node long, shingles binary")
+    found = chosen.join(possibly_among(texts, chosen, "id"), "id").select("node", "digest", "text").mapInArrow(run, "node long, shingles binary")
     return found.dropDuplicates(["node"])
 
 
@@ -372,12 +399,11 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     full = []  # the full sets that were needed so far
 
     def linked(pairs: DataFrame) -> DataFrame:
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        for known in full:
-            ends = ends.join(known.select("node"), "node", "left_anti")
-        chosen = stored(nodes.join(ends, "node").select("node", "digest", "id"), "near-nodes")
+        ends = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "near-nodes")
+        new = reduce(lambda left, known: left.join(known.select("node"), "node", "left_anti"), full, ends)
+        chosen = stored(nodes.select("node", "digest", "id").join(new, "node"), "near-nodes")
         full.append(stored(_full_sets(docs, chosen, id_col, text_col), "near-sets"))
-        return stored(_confirmed(pairs, reduce(DataFrame.unionByName, full)), "near-links")
+        return stored(_confirmed(pairs, possibly_among(reduce(DataFrame.unionByName, full), ends, "node")), "near-links")
 
     def parts_of(groups: DataFrame) -> DataFrame:
         return nodes.join(groups, "node", "left").select("node", "digest", "id", F.coalesce("component", "node").alias("part"))
@@ -395,7 +421,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     groups = component_of(linked(stored(_next_neighbours(nodes), "near-pairs")))
     sharing = stored(_with_common_shingle(parts_of(groups), sets), "near-shingles")
-    groups, _ = joined(groups, _still_possible(_next_of_other_groups(sharing), nodes), FIRST_PAIRS)
+    groups, _ = joined(groups, _still_possible(_of_fitting_sizes(_next_of_other_groups(sharing), nodes), nodes), FIRST_PAIRS)
     parts = parts_of(groups)
     sharing = stored(_of_several_groups(sharing.drop("part").join(parts.select("node", "part"), "node")), "near-shingles")
     rest, most = stored(_still_possible(_possible_links(sharing, nodes), nodes), "near-pairs"), FIRST_PAIRS

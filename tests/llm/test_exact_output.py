@@ -85,6 +85,17 @@ def test_encoding_equals_whole_text_encoding(docs):
         assert r.token_starts == reference.decode_with_offsets(r.token_ids)[1]
 
 
+def test_marks_after_a_known_word_cost_no_new_merging(monkeypatch):
+    encoder = byte_bpe.Encoder(JSON)
+    text = " stone, stone! stone%%% größer. größer?)"
+    expected = array("I", encoder.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    encoder.encode(" stone größer")
+    merged, merge = [], encoder._merged
+    monkeypatch.setattr(encoder, "_merged", lambda piece: merged.append(piece) or merge(piece))
+    assert encoder.encode(text) == expected
+    assert merged == [",", "!", "%%%", ".", "?)"]
+
+
 def test_token_files(spark, docs, scratch, monkeypatch):
     monkeypatch.setattr(token_files, "FILE_BYTES", 500)
     token_files.write_token_files(docs, scratch + "/tokens", JSON)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import re
+import string
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -116,19 +117,26 @@ class Encoder:
     def _piece(self, piece: str) -> bytes:
         ids = self.known.get(piece)
         if ids is None:
-            mapped = piece.encode().decode("latin-1").translate(self.characters)
-            ids = self._merged(mapped)
+            ids = self._merged(self._mapped(piece))
             if len(piece) <= REMEMBERED_LENGTH:
                 self.known[piece] = ids
         return ids
 
+    def _mapped(self, piece: str) -> str:
+        return piece.encode().decode("latin-1").translate(self.characters)
+
     def _merged(self, mapped: str) -> bytes:
         return array("I", [token.id for token in self.tokenizer.model.tokenize(mapped)]).tobytes()
 
     def _after_space(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():  # one piece, whose letters stand for themselves
+        letters = word.rstrip(string.punctuation)
+        if not letters.isalpha() or max(letters) >= "ɐ":
+            return self._word(" " + word)
+        if len(letters) < len(word):  # the marks after the letters are a piece of their own
+            return self.spaced[letters] + self._piece(word[len(letters) :])
+        if word.isascii():  # these letters stand for themselves
             return self._merged(self.characters[0x20] + word)
-        return self._word(" " + word)
+        return self._merged(self._mapped(" " + word))
 
     def _word(self, word: str) -> bytes:
         if max(word) < "ɐ":  # letters and digits that every Unicode version agrees on

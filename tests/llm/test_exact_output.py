@@ -9,6 +9,7 @@ import zlib
 from array import array
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -96,6 +97,17 @@ def test_marks_after_a_known_word_cost_no_new_merging(monkeypatch):
     assert merged == [",", "!", "%%%", ".", "?)"]
 
 
+def test_words_are_merged_once_however_many_there_are(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_WORDS", 3)
+    encoder = byte_bpe.Encoder(JSON)
+    lines = ["So red blue green gold\nred pink", "So gold, green blue\nred red", "So pink gold green. blue red,"] * 3
+    expected = [array("I", encoder.tokenizer.encode(t, add_special_tokens=False).ids).tobytes() for t in lines]
+    merged, merge = [], encoder._merged
+    monkeypatch.setattr(encoder, "_merged", lambda piece: merged.append(piece) or merge(piece))
+    assert encoder.encode_all(pa.array(lines)) == expected
+    assert len(merged) == len(set(merged))
+
+
 def test_token_files(spark, docs, scratch, monkeypatch):
     monkeypatch.setattr(token_files, "FILE_BYTES", 500)
     token_files.write_token_files(docs, scratch + "/tokens", JSON)

@@ -6,8 +6,9 @@ characters and lets the library's BPE model merge them; decoding maps the
 tokens' characters back to bytes. A character may be split over several
 tokens, so decoding joins all bytes first and never decodes token by token.
 
-Documents go through Python in Arrow batches. Most words recur, so each task
-remembers the ids of recent words (a bounded number of them).
+Documents go through Python in Arrow batches. Most words recur, so each
+different word of a batch is encoded once, and the words of recent batches are
+remembered (a bounded number of them).
 
 A null text encodes as an empty one. Repeated rows are encoded alike.
 """
@@ -23,6 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,11 +37,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Unicode's white space, which \s means in the pattern.
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 
-# Words remembered by a Python worker before it starts anew, and the length of those worth it.
-REMEMBERED_WORDS = 200_000
+# New words after which a Python worker forgets older ones before it goes on, and the length of those worth remembering.
+REMEMBERED_WORDS = 50_000
 REMEMBERED_LENGTH = 40
 
-# Texts that a task encodes before it passes them on.
+# Bytes of text that a task encodes together, and texts that it then passes on at once.
+BYTES_AT_ONCE = 6 << 20
 TEXTS_AT_ONCE = 256
 
 
@@ -80,24 +83,28 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-class _RunOfSpace(Exception):
-    """A text has white space right after a space, so words can't be cut at single spaces."""
+class _Recent(dict):
+    """Ids of recent words, encoded when first asked for.
 
-
-class _Spaced(dict):
-    """Ids of words that follow a space, by the word without it."""
+    ``forget`` drops the words that nobody asked for since it was last called.
+    """
 
     def __init__(self, encode: Callable[[str], bytes]):
         self.encode = encode
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace():
-            raise _RunOfSpace
-        ids = self.encode(word)
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.encode(word)
         if len(word) <= REMEMBERED_LENGTH:
             self[word] = ids
         return ids
 
+    def forget(self) -> None:
+        self.older = dict(self)
+        self.clear()
+
 
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizer does for whole texts.
@@ -111,50 +118,64 @@ class Encoder:
         self.pieces = regex.compile(SPLIT_PATTERN)
         self.words = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
         self.characters = dict(enumerate(byte_characters()))
-        self.known: dict[str, bytes] = {}
-        self.spaced = _Spaced(self._after_space)
-
-    def _piece(self, piece: str) -> bytes:
-        ids = self.known.get(piece)
-        if ids is None:
-            ids = self._merged(self._mapped(piece))
-            if len(piece) <= REMEMBERED_LENGTH:
-                self.known[piece] = ids
-        return ids
+        self.merge = self.tokenizer.model.tokenize
+        self.known = _Recent(lambda piece: self._merged(self._mapped(piece)))
+        self.spaced = _Recent(self._after_space)  # by the word without its space
 
     def _mapped(self, piece: str) -> str:
         return piece.encode().decode("latin-1").translate(self.characters)
 
     def _merged(self, mapped: str) -> bytes:
-        return array("I", [token.id for token in self.tokenizer.model.tokenize(mapped)]).tobytes()
+        return array("I", [token.id for token in self.merge(mapped)]).tobytes()
 
     def _after_space(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():  # these letters stand for themselves
+            return self._merged(self.characters[0x20] + word)
+        line, _, next_line = word.partition("\n")
+        if next_line and not line[-1].isspace() and not next_line[0].isspace():  # a single line end is a piece of its own
+            return self.spaced[line] + self.known["\n"] + self._word(next_line)
         letters = word.rstrip(string.punctuation)
         if not letters.isalpha() or max(letters) >= "ɐ":
             return self._word(" " + word)
         if len(letters) < len(word):  # the marks after the letters are a piece of their own
-            return self.spaced[letters] + self._piece(word[len(letters) :])
-        if word.isascii():  # these letters stand for themselves
-            return self._merged(self.characters[0x20] + word)
+            return self.spaced[letters] + self.known[word[len(letters) :]]
         return self._merged(self._mapped(" " + word))
 
     def _word(self, word: str) -> bytes:
         if max(word) < "ɐ":  # letters and digits that every Unicode version agrees on
-            return b"".join(map(self._piece, self.pieces.findall(word)))
+            return b"".join(map(self.known.__getitem__, self.pieces.findall(word)))
         return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
+    def _spaced_word(self, word: str) -> bytes:
+        """The ids of a word with all white space before it."""
+        if word[0] == " " and not word[1:2].isspace() and len(word) > 1:
+            return self.spaced[word[1:]]
+        return self._word(word)
+
     def encode(self, text: str) -> bytes:
-        if not text:
-            return b""
+        return self.encode_all(pa.array([text], pa.string()))[0]
+
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; every different word is looked up once."""
         if len(self.known) + len(self.spaced) > REMEMBERED_WORDS:
-            self.known.clear()
-            self.spaced.clear()
-        first, *rest = text.split(" ")
-        try:
-            after = b"".join(map(self.spaced.__getitem__, rest))
-        except _RunOfSpace:
-            return b"".join(map(self._word, self.words.findall(text)))
-        return (self._word(first) if first else b"") + after
+            self.known.forget()
+            self.spaced.forget()
+        split = pc.split_pattern(texts.fill_null(""), " ")
+        ends = np.cumsum(pc.list_value_length(split).to_numpy()).tolist()
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        ids = [None if not word or word[0].isspace() else self.spaced[word] for word in words]
+        found, at = [], 0
+        for n, end in enumerate(ends):
+            first, *rest = coded.indices[at:end].to_numpy().tolist()
+            at = end
+            try:
+                after = b"".join(map(ids.__getitem__, rest))
+            except TypeError:  # white space right after a space: words can't be cut at single spaces
+                found.append(b"".join(map(self._spaced_word, self.words.findall(texts[n].as_py()))))
+            else:
+                found.append((self._word(words[first]) if words[first] else b"") + after)
+        return found
 
 
 @lru_cache(maxsize=4)
@@ -163,6 +184,16 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+def encoded_slices(batches: Iterator[pa.RecordBatch], text_at: int, path: str) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """The batches in slices, each with the ids of its texts (null: none)."""
+    encode = encoder(path).encode_all
+    for batch in batches:
+        rows = max(1, len(batch) * BYTES_AT_ONCE // max(1, batch.column(text_at).nbytes))
+        for at in range(0, len(batch), rows):
+            part = batch.slice(at, rows)
+            yield part, encode(part.column(text_at))
+
+
 @lru_cache(maxsize=4)
 def token_bytes(path: str) -> list[bytes]:
     """The bytes of each token id."""
@@ -202,14 +233,14 @@ def encode_documents(
     schema = T.StructType([f for f in docs.schema if f.name not in names] + [T.StructField(n, T.ArrayType(T.IntegerType())) for n in names])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_path).encode
-        for batch in (some.slice(at, TEXTS_AT_ONCE) for some in batches for at in range(0, len(some), TEXTS_AT_ONCE)):
-            ids = [encode(text or "") for text in batch.column(text_at).to_pylist()]
-            added = [_lists(ids)]
-            if with_offsets:
-                starts = [character_offsets(np.frombuffer(x, dtype="<u4"), tokenizer_path) for x in ids]
-                added.append(_lists([x.tobytes() for x in starts]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=schema.names)
+        for part, encoded in encoded_slices(batches, text_at, tokenizer_path):
+            for at in range(0, len(part), TEXTS_AT_ONCE):
+                ids = encoded[at : at + TEXTS_AT_ONCE]
+                added = [_lists(ids)]
+                if with_offsets:
+                    starts = [character_offsets(np.frombuffer(x, dtype="<u4"), tokenizer_path) for x in ids]
+                    added.append(_lists([x.tobytes() for x in starts]))
+                yield pa.RecordBatch.from_arrays([*part.slice(at, TEXTS_AT_ONCE).columns, *added], names=schema.names)
 
     docs = docs.drop(*names)
     text_at = docs.columns.index(text_col)

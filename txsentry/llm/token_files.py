@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txsentry.llm.byte_bpe import encoder
+from txsentry.llm.byte_bpe import encoded_slices
 
 # Magic numbers of the zstandard seekable format.
 SKIPPABLE_MAGIC = 0x184D2A5E
@@ -91,7 +91,7 @@ def write_token_files(
     """Encode every text, append ``end_id`` to each, and write the ids in ascending order of document id."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer_path).encode, struct.pack("<I", end_id)
+        end = struct.pack("<I", end_id)
         compress = zstandard.ZstdCompressor(level=1).compress
         partition, number, total = TaskContext.get().partitionId(), 0, 0
         rows: list[tuple[int, bytes, int, int]] = []
@@ -100,9 +100,9 @@ def write_token_files(
             blob = pack_file((partition, number), *map(list, zip(*rows)))
             return pa.RecordBatch.from_arrays([pa.array([blob[:-3]], type=pa.binary())], names=["file"])
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = encode(text or "") + end
+        for part, encoded in encoded_slices(batches, 1, tokenizer_path):
+            for doc_id, text_ids in zip(part.column(0).to_pylist(), encoded):
+                ids = text_ids + end
                 rows.append((NO_ID if doc_id is None else doc_id, compress(ids), len(ids), xxhash.xxh64_intdigest(ids) & 0xFFFFFFFF))
                 total += len(rows[-1][1])
                 if total >= FILE_BYTES:
